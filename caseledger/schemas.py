@@ -77,6 +77,16 @@ TABLES: dict[str, T.StructType] = {
                              + [(f.name, f.dataType) for f in US_CANDIDATE.fields]),
     "audit_report": _fields([("table_name", STR), ("check_name", STR), ("observed", LONG),
                              ("passed", T.BooleanType())]),
+    # Keyed tables maintained by the streaming jobs.
+    "place_state": _fields([("country_region", STR), ("province_state", STR), ("admin2", STR),
+                            ("last_report", TS), ("confirmed", T.DoubleType()),
+                            ("deaths", T.DoubleType()), ("recovered", T.DoubleType()),
+                            ("active", T.DoubleType())]),
+    "country_latest": _fields([("country", STR), ("as_of", TS), ("total_confirmed", LONG),
+                               ("total_deaths", LONG)]),
+    "hourly_fetch_status": _fields([("hour_start", T.TimestampType()), ("status", INT),
+                                    ("fetches", LONG), ("retries", LONG), ("batch_id", LONG)]),
+    "daily_report_counts": _fields([("day", T.DateType()), ("reports", LONG)]),
 }
 
 # The eleven tables of the warehouse proper, in creation order.

@@ -44,9 +44,9 @@ def write_objects(lines: DataFrame, root: str, object_column: str = "path",
     becomes one file whose lines keep their order.
     """
     body_columns = [c for c in lines.columns if c not in (drop_columns or [])]
-    out = (lines.withColumn("_object", F.col(object_column))
-           .repartition("_object").sortWithinPartitions("_object", order_column)
-           .select("_object", *body_columns))
-    (out.write.mode("errorifexists").partitionBy("_object")
+    out = (lines.withColumn("object", F.col(object_column))
+           .repartition("object").sortWithinPartitions("object", order_column)
+           .select("object", *body_columns))
+    (out.write.mode("errorifexists").partitionBy("object")
      .option("ignoreNullFields", str(not keep_nulls).lower())
      .json(root))
