@@ -44,8 +44,7 @@ def built_warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
 def staged_warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
     """A warehouse whose staging tables hold one full load from empty."""
     wh = new_warehouse(spark, name)
-    wh.reset_tables()
-    wh.reset_tables(["quarantine_world", "quarantine_us"])
+    wh.reset_tables(["stg_world", "stg_us", "quarantine_world", "quarantine_us"])
     refresh.load_all_feeds(wh, _feeds(spark, folder))
     return wh
 
@@ -433,3 +432,90 @@ def approx_top_places_by_reports(spark, folder):
 def outlier_daily_increments(spark, folder):
     return series.outlier_increments(_feeds(spark, folder).country_series)
 
+
+
+# -- sinks -----------------------------------------------------------------------------------
+
+def export_staging_jsonl(spark, folder):
+    """World staging written as JSON lines (every key, date as epoch millis) and read back."""
+    from caseledger.sinks.documents import export_jsonl
+    from caseledger.schemas import STG_WORLD_COUNTS
+    from pyspark.sql import types as T
+    wh = staged_warehouse(spark, folder, "export_staging_jsonl")
+    out = f"{wh.root}/export/stg_world_jsonl"
+    export_jsonl(wh.read("stg_world"), out)
+    schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("state", T.StringType())]
+                          + [T.StructField(c, T.IntegerType()) for c in STG_WORLD_COUNTS]
+                          + [T.StructField("date", T.LongType())])
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(out)
+
+
+def export_world_documents(spark, folder):
+    """World staging published as one JSON array document per country."""
+    from caseledger.sinks.documents import read_country_documents, write_country_documents
+    wh = staged_warehouse(spark, folder, "export_world_documents")
+    out = f"{wh.root}/export/world_documents"
+    write_country_documents(wh.read("stg_world"), out)
+    return read_country_documents(spark, out)
+
+
+def atomic_reload_staging(spark, folder):
+    """Reload world staging twice through validation: a full load, then a truncated one.
+
+    The full load is valid and published.  The second load carries only the
+    province feed, fails the shrink check and is not published, so the full load
+    stays visible.  One report row per attempt.
+    """
+    from caseledger.plans.reload import reload_report, staging_validator
+    feeds = _feeds(spark, folder)
+    wh = new_warehouse(spark, "atomic_reload_staging")
+    wh.reset_tables(["stg_world"])
+    tagged = ingest.world_candidates(feeds.api_documents, feeds.object_listing, feeds.province_reports,
+                                     feeds.country_series, feeds.archive_lines)
+    accepted = tagged.filter(F.col("reason").isNull())
+    attempts = [("full_load", accepted.select(*STG_WORLD_COLUMNS)),
+                ("province_only", accepted.filter(F.col("feed") == "province").select(*STG_WORLD_COLUMNS))]
+    results = []
+    for name, frame in attempts:
+        result = wh.reload("stg_world", frame, validate=staging_validator(wh, "stg_world"))
+        results.append((name, result, wh.read("stg_world").count()))
+    return reload_report(spark, results)
+
+
+def custom_feed(spark, folder):
+    """Province lines handed to a caller's clean-and-load function, here normalise and append."""
+    from caseledger.plans.custom import run_custom_feed
+    from caseledger.operators.conform import split_tagged, tag_world
+    wh = new_warehouse(spark, "custom_feed")
+    wh.reset_tables(["stg_world"])
+
+    def clean(lines: DataFrame) -> DataFrame:
+        return split_tagged(tag_world(normalize_province_report(lines)), STG_WORLD_COLUMNS)[0]
+
+    def load(rows: DataFrame) -> DataFrame:
+        wh.append("stg_world", rows)
+        return wh.read("stg_world")
+
+    return run_custom_feed(_feeds(spark, folder).province_reports, clean, load)
+
+
+# -- models ----------------------------------------------------------------------------------
+
+def fit_growth_curve_per_country(spark, folder):
+    from caseledger.models.growth import fit_growth_curves
+    return fit_growth_curves(_feeds(spark, folder).country_series)
+
+
+def reproduction_number_estimate(spark, folder):
+    from caseledger.models.reproduction import reproduction_number
+    return reproduction_number(_feeds(spark, folder).country_series)
+
+
+def forecast_country_cases(spark, folder):
+    from caseledger.models.forecast import forecast_country_cases as forecast
+    return forecast(_feeds(spark, folder).country_series)
+
+
+def cluster_country_curves(spark, folder):
+    from caseledger.models.clusters import cluster_curves
+    return cluster_curves(_feeds(spark, folder).country_series)

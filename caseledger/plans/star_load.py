@@ -18,6 +18,7 @@ ROW_COUNT_SCHEMA = "table_name string, row_count bigint"
 
 def _load_star(warehouse: Warehouse, staging: str, star: dict, fact: str, fact_keys: list[str]) -> DataFrame:
     spark = warehouse.spark
+    warehouse.create_tables([*star, fact])
     # Number staging once and keep the numbered rows, so that every dimension and
     # the fact read the same keys instead of recomputing them.
     numbered_path = f"{warehouse.root}/_work/{staging}_numbered-{uuid.uuid4().hex[:12]}"
