@@ -23,8 +23,14 @@ from caseledger.schemas import STG_US_COLUMNS, STG_WORLD_COLUMNS
 # Time given to every row of the undated world snapshot unless a caller says otherwise.
 DEFAULT_SNAPSHOT_AS_OF = "2019-05-22 00:27:53"
 
-ZERO = F.lit(0).cast("bigint")
-NO_TEXT = F.lit(None).cast("string")
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
+
+
+def _no_text() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _world(country, state, conf_cases, new_conf_cases, total_conf, act_cases, critical_cases,
@@ -55,10 +61,10 @@ def normalize_api_summary(elements: DataFrame, null_text: str | None = None) ->
     ``null_text`` optionally writes a literal text instead of NULL for the state.
     """
     c = F.col
-    state = F.lit(null_text).cast("string") if null_text is not None else NO_TEXT
+    state = F.lit(null_text).cast("string") if null_text is not None else _no_text()
     return elements.select(*_world(
         c("Country"), state, c("TotalConfirmed") - c("NewConfirmed"), c("NewConfirmed"),
-        c("TotalConfirmed"), ZERO, ZERO, c("NewDeaths"), c("TotalDeaths"), c("NewRecovered"),
+        c("TotalConfirmed"), _zero(), _zero(), c("NewDeaths"), c("TotalDeaths"), c("NewRecovered"),
         c("TotalRecovered"), parse_timestamp(c("Date"), ("iso_time",))))
 
 
@@ -70,8 +76,8 @@ def normalize_province_report(lines: DataFrame) -> DataFrame:
     """Province report lines (totals, no increments) to world staging."""
     c = F.col
     return lines.select(*_world(
-        c("country_region"), c("province_state"), _z("confirmed"), ZERO, _z("confirmed"),
-        _z("active"), ZERO, ZERO, _z("deaths"), ZERO, _z("recovered"),
+        c("country_region"), c("province_state"), _z("confirmed"), _zero(), _z("confirmed"),
+        _z("active"), _zero(), _zero(), _z("deaths"), _zero(), _z("recovered"),
         parse_timestamp(c("last_update"), ALL_FORMATS)))
 
 
@@ -80,8 +86,8 @@ def normalize_country_series(lines: DataFrame) -> DataFrame:
     c = F.col
     prior = fill_zero(whole_number(c("total_cases") - c("new_cases")))
     return lines.select(*_world(
-        c("location"), NO_TEXT, prior, _z("new_cases"), _z("total_cases"), ZERO, ZERO,
-        _z("new_deaths"), _z("total_deaths"), ZERO, ZERO,
+        c("location"), _no_text(), prior, _z("new_cases"), _z("total_cases"), _zero(), _zero(),
+        _z("new_deaths"), _z("total_deaths"), _zero(), _zero(),
         parse_timestamp(c("date"), ("iso_date",))))
 
 
@@ -103,7 +109,7 @@ def normalize_us_counts(rows: DataFrame) -> DataFrame:
     c = F.col
     return rows.select(*_us(
         parse_timestamp(c("date"), ("iso_date", "us_date")), c("state_name"), _n0("confirmed"),
-        ZERO, _n0("deaths"), ZERO, ZERO, ZERO))
+        _zero(), _n0("deaths"), _zero(), _zero(), _zero()))
 
 
 def normalize_world_snapshot(rows: DataFrame, as_of: str | datetime = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
@@ -115,7 +121,7 @@ def normalize_world_snapshot(rows: DataFrame, as_of: str | datetime = DEFAULT_SN
 
     stamp = F.lit(str(as_of)).cast("timestamp_ntz")
     return rows.select(*_world(
-        c("country"), NO_TEXT, fill_zero(n("total_cases") - fill_zero(n("new_cases"))),
+        c("country"), _no_text(), fill_zero(n("total_cases") - fill_zero(n("new_cases"))),
         fill_zero(n("new_cases")), fill_zero(n("total_cases")), fill_zero(n("active_cases")),
         fill_zero(n("serious_critical_cases")), fill_zero(n("new_deaths")),
-        fill_zero(n("total_deaths")), ZERO, fill_zero(n("total_recovered")), stamp))
+        fill_zero(n("total_deaths")), _zero(), fill_zero(n("total_recovered")), stamp))

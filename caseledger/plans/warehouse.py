@@ -118,9 +118,12 @@ class Warehouse:
     def _write(self, table: str, df: DataFrame, path: str, mode: str,
                sort_by: list[str] | None = None) -> dict[str, int]:
         observation = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
-        out = self._conformed(table, df).observe(observation, F.count(F.lit(1)).alias("rows"))
+        out = self._conformed(table, df)
         if sort_by:
+            # Range partitioning samples its input in a separate job, so the count is
+            # observed after the exchange, where only the write itself passes.
             out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         out.write.mode(mode).parquet(path)
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return {"rows": int(observation.get.get("rows", 0))}
