@@ -25,8 +25,18 @@ US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})(?: ([0-9]{1,2}):([0-9]{2})
 ALL_FORMATS = ("compact", "iso_date", "iso_time", "us_date", "us_time")
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _parts(text: Column, pattern: str, groups: int) -> Column:
+    """The capture groups of ``pattern`` as an array, from a single regex match.
+
+    Replacing the whole text by its groups joined with a separator, then splitting,
+    matches the pattern once per row instead of once per group.
+    """
+    template = "\u0001".join(f"${i}" for i in range(1, groups + 1))
+    return F.split(F.regexp_replace(text, pattern, template), "\u0001")
+
+
+def _int(parts: Column, index: int) -> Column:
+    return F.get(parts, index).try_cast("int")
 
 
 def _ntz(year, month, day, hour=None, minute=None, seconds=None) -> Column:
@@ -40,30 +50,28 @@ def _ntz(year, month, day, hour=None, minute=None, seconds=None) -> Column:
 
 
 def _iso(text: Column, with_time: bool) -> Column:
-    seconds = F.concat(F.coalesce(F.nullif(F.regexp_extract(text, ISO, 6), F.lit("")), F.lit("0")),
-                       F.substring(F.regexp_extract(text, ISO, 7), 1, 7)).try_cast("decimal(8,6)")
-    zone = F.regexp_extract(text, ISO, 8)
+    p = _parts(text, ISO, 8)
+    second = F.coalesce(F.nullif(F.get(p, 5), F.lit("")), F.lit("0"))
+    seconds = F.concat(second, F.substring(F.get(p, 6), 1, 7)).try_cast("decimal(8,6)")
+    zone = F.get(p, 7)
     digits = F.regexp_replace(zone, "[^0-9]", "")
     offset_seconds = (F.when(zone.startswith("-"), -1).otherwise(1)
                       * (F.substring(digits, 1, 2).try_cast("int") * 3600
                          + F.coalesce(F.nullif(F.substring(digits, 3, 2), F.lit("")).try_cast("int"),
                                       F.lit(0)) * 60))
-    local = _ntz(_part(text, ISO, 1), _part(text, ISO, 2), _part(text, ISO, 3),
-                 _part(text, ISO, 4), _part(text, ISO, 5), seconds)
-    shifted = F.when((zone == "") | (zone == "Z"), local).otherwise(
+    local = _ntz(_int(p, 0), _int(p, 1), _int(p, 2), _int(p, 3), _int(p, 4), seconds)
+    if not with_time:
+        return F.when(F.get(p, 3) == "", local)
+    return F.when((zone == "") | (zone == "Z"), local).otherwise(
         F.timestamp_add("SECOND", -offset_seconds, local))
-    has_time = F.regexp_extract(text, ISO, 4) != ""
-    if with_time:
-        return shifted
-    return F.when(~has_time, local)
 
 
 def _us(text: Column, with_time: bool) -> Column:
-    year = _part(text, US, 3)
+    p = _parts(text, US, 5)
+    year = _int(p, 2)
     year = F.when(year < 100, year + 2000).otherwise(year)
-    has_time = F.regexp_extract(text, US, 4) != ""
-    value = _ntz(year, _part(text, US, 1), _part(text, US, 2), _part(text, US, 4), _part(text, US, 5))
-    return value if with_time else F.when(~has_time, value)
+    value = _ntz(year, _int(p, 0), _int(p, 1), _int(p, 3), _int(p, 4))
+    return value if with_time else F.when(F.get(p, 3) == "", value)
 
 
 def parse_timestamp(text: Column, formats: tuple[str, ...] = ALL_FORMATS) -> Column:
@@ -76,7 +84,8 @@ def parse_timestamp(text: Column, formats: tuple[str, ...] = ALL_FORMATS) -> Col
     candidates = []
     if "compact" in formats:
         candidates.append(F.when(text.rlike(COMPACT), _ntz(
-            _part(text, COMPACT, 1), _part(text, COMPACT, 2), _part(text, COMPACT, 3))))
+            F.substring(text, 1, 4).try_cast("int"), F.substring(text, 5, 2).try_cast("int"),
+            F.substring(text, 7, 2).try_cast("int"))))
     if "iso_time" in formats or "iso_date" in formats:
         candidates.append(F.when(text.rlike(ISO), _iso(text, "iso_time" in formats)))
     if "us_time" in formats or "us_date" in formats:

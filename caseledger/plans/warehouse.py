@@ -60,8 +60,14 @@ class Warehouse:
 
     # -- lifecycle ----------------------------------------------------------
     def _write_empty(self, table: str, location: str) -> None:
-        empty = self.spark.createDataFrame([], self.schema(table))
-        empty.write.mode("overwrite").parquet(f"{location}/{LOAD_COLUMN}=empty")
+        """Create an empty version: only its folder, through the Hadoop file system API.
+
+        Reads give the declared schema, so an empty folder is an empty table and no
+        Spark job is needed to start a new version.
+        """
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{location}/{LOAD_COLUMN}=empty")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
     def _point(self, table: str, location: str) -> None:
         if self.exists(table):
