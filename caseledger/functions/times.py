@@ -35,6 +35,16 @@ def _parts(text: Column, pattern: str, groups: int) -> Column:
     return F.split(F.regexp_replace(text, pattern, template), "\u0001")
 
 
+def _with_parts(text: Column, pattern: str, groups: int, build) -> Column:
+    """``build(parts)`` with the groups bound once, as the variable of a lambda.
+
+    The parts are used by many sub-expressions inside conditional branches, where
+    Spark does not share common sub-expressions; binding them evaluates the regex
+    once per row.
+    """
+    return F.get(F.transform(F.array(_parts(text, pattern, groups)), build), 0)
+
+
 def _int(parts: Column, index: int) -> Column:
     return F.get(parts, index).try_cast("int")
 
@@ -50,7 +60,10 @@ def _ntz(year, month, day, hour=None, minute=None, seconds=None) -> Column:
 
 
 def _iso(text: Column, with_time: bool) -> Column:
-    p = _parts(text, ISO, 8)
+    return _with_parts(text, ISO, 8, lambda p: _iso_from_parts(p, with_time))
+
+
+def _iso_from_parts(p: Column, with_time: bool) -> Column:
     second = F.coalesce(F.nullif(F.get(p, 5), F.lit("")), F.lit("0"))
     seconds = F.concat(second, F.substring(F.get(p, 6), 1, 7)).try_cast("decimal(8,6)")
     zone = F.get(p, 7)
@@ -67,7 +80,10 @@ def _iso(text: Column, with_time: bool) -> Column:
 
 
 def _us(text: Column, with_time: bool) -> Column:
-    p = _parts(text, US, 5)
+    return _with_parts(text, US, 5, lambda p: _us_from_parts(p, with_time))
+
+
+def _us_from_parts(p: Column, with_time: bool) -> Column:
     year = _int(p, 2)
     year = F.when(year < 100, year + 2000).otherwise(year)
     value = _ntz(year, _int(p, 0), _int(p, 1), _int(p, 3), _int(p, 4))

@@ -8,9 +8,25 @@ RAW_FEEDS = ["api_documents", "object_listing", "province_reports", "state_testi
              "country_series", "archive_lines"]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than the cluster has cores.
+
+    Parquet splits by row group, so a table stored as one large row group is read by
+    a single task, and every per-row expression after it runs on one core.  Large
+    tables have far more splits than cores and pass through unchanged, with no
+    shuffle; only an under-split scan gets a round-robin exchange.  The split count
+    is known when the scan is planned, so this check runs no job.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
     """One table stored as ``<folder>/<name>.parquet``; columns are pruned by the plan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 class FeedTables:
