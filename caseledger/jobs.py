@@ -20,7 +20,7 @@ from caseledger.operators.normalize import (
 )
 from caseledger.plans import ingest, refresh, star_load
 from caseledger.plans.warehouse import Warehouse
-from caseledger.schemas import STG_US_COLUMNS, STG_WORLD_COLUMNS, WORLD_DIMENSIONS
+from caseledger.schemas import STG_US_COLUMNS, STG_WORLD_COLUMNS, US_DIMENSIONS, WORLD_DIMENSIONS
 from caseledger.session import run_folder
 from caseledger.sources import api, archives, listing
 from caseledger.sources.tables import FeedTables
@@ -519,3 +519,10 @@ def forecast_country_cases(spark, folder):
 def cluster_country_curves(spark, folder):
     from caseledger.models.clusters import cluster_curves
     return cluster_curves(_feeds(spark, folder).country_series)
+
+
+def table_row_counts(spark, folder):
+    """Row counts of both staging tables and the seven dimensions after a full load."""
+    wh = built_warehouse(spark, folder, "table_row_counts")
+    names = ["stg_world", "stg_us", *WORLD_DIMENSIONS, *US_DIMENSIONS]
+    return quality.row_counts({name: wh.read(name) for name in names})

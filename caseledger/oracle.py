@@ -617,7 +617,12 @@ SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS hour_start, status, count(*)
        count(*) FILTER (WHERE attempt > 1) AS retries
 FROM api_documents GROUP BY ALL"""
 
+TABLE_ROW_COUNTS = f"{CANDIDATE_CTES}\n" + "\nUNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in ("stg_world", "stg_us")]
+    + [f"SELECT '{t}', count(*) FROM ({DIMENSION_SQL[t]})" for t in DIMENSION_SQL])
+
 ORACLE_SQL: dict[str, str] = {
+    "table_row_counts": TABLE_ROW_COUNTS,
     "explode_envelope": EXPLODE_ENVELOPE,
     "scan_prefixes": SCAN_PREFIXES,
     "scan_recursive": SCAN_RECURSIVE,
