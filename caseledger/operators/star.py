@@ -1,6 +1,6 @@
 """Star schemas: dense surrogate keys, dimension and fact projections, reassembly.
 
-Dimensions keep the columns of the original design and add ``serial_id``, so the
+Dimensions keep their declared columns and add ``serial_id``, so the
 star is reassembled by joining on the key; joining on a date would multiply rows,
 because many places share one date.
 """

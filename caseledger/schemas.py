@@ -1,6 +1,6 @@
 """Declared schemas: the staging, dimension, fact and report tables of the warehouse.
 
-Staging and star tables keep the column names of the original warehouse design.
+Staging and star tables use the warehouse's established column names.
 Widths (``VARCHAR(n)``) and 32-bit counts are enforced by the conform step before
 any write, so stored tables only hold rows the declared types can represent.
 """
