@@ -8,17 +8,22 @@ RAW_FEEDS = ["api_documents", "object_listing", "province_reports", "state_testi
              "country_series", "archive_lines"]
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread(df: DataFrame, min_partitions: int | None = None,
+           min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Spread a scan over the cluster when it yields fewer splits than the cluster has cores.
 
     Parquet splits by row group, so a table stored as one large row group is read by
     a single task, and every per-row expression after it runs on one core.  Large
     tables have far more splits than cores and pass through unchanged, with no
-    shuffle; only an under-split scan gets a round-robin exchange.  The split count
-    is known when the scan is planned, so this check runs no job.
+    shuffle; small tables (under ``min_bytes`` on storage) are not worth an exchange.
+    The split count and size come from planning the scan, so this check runs no job.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= min_bytes and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
