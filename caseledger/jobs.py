@@ -41,14 +41,19 @@ def built_warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
     return wh
 
 
-def staged_warehouse(spark: SparkSession, folder: str, name: str) -> Warehouse:
-    """A warehouse whose staging tables hold one full load from empty."""
+def staged_warehouse(spark: SparkSession, folder: str, name: str,
+                     tables: tuple[str, ...] = ("stg_world", "stg_us")) -> Warehouse:
+    """A warehouse whose staging tables (both by default) hold one full load from empty."""
     wh = new_warehouse(spark, name)
     wh.reset_tables(["stg_world", "stg_us", "quarantine_world", "quarantine_us"])
-    refresh.load_all_feeds(wh, _feeds(spark, folder))
+    refresh.load_all_feeds(wh, _feeds(spark, folder), tables)
     return wh
 
 
+WORLD = ("stg_world",)
+US = ("stg_us",)
+
+
 # -- sources ----------------------------------------------------------------------------
 
 def explode_envelope(spark, folder):
@@ -220,11 +225,11 @@ def ingest_archive_feeds(spark, folder):
 
 
 def stage_world(spark, folder):
-    return staged_warehouse(spark, folder, "stage_world").read("stg_world")
+    return staged_warehouse(spark, folder, "stage_world", WORLD).read("stg_world")
 
 
 def stage_us(spark, folder):
-    return staged_warehouse(spark, folder, "stage_us").read("stg_us")
+    return staged_warehouse(spark, folder, "stage_us", US).read("stg_us")
 
 
 def replace_staging(spark, folder):
@@ -243,18 +248,18 @@ def replace_staging(spark, folder):
 # -- stars ----------------------------------------------------------------------------------
 
 def load_star_world(spark, folder):
-    wh = staged_warehouse(spark, folder, "load_star_world")
+    wh = staged_warehouse(spark, folder, "load_star_world", WORLD)
     return star_load.load_star_world(wh)
 
 
 def load_star_us(spark, folder):
-    wh = staged_warehouse(spark, folder, "load_star_us")
+    wh = staged_warehouse(spark, folder, "load_star_us", US)
     return star_load.load_star_us(wh)
 
 
 def _dimension_job(table: str):
     def job(spark, folder):
-        wh = staged_warehouse(spark, folder, table)
+        wh = staged_warehouse(spark, folder, table, WORLD if table in WORLD_DIMENSIONS else US)
         if table in WORLD_DIMENSIONS:
             star_load.load_star_world(wh)
         else:
@@ -275,25 +280,25 @@ dim_us_hospital = _dimension_job("dim_us_hospital")
 
 
 def fact_world(spark, folder):
-    wh = staged_warehouse(spark, folder, "fact_world")
+    wh = staged_warehouse(spark, folder, "fact_world", WORLD)
     star_load.load_star_world(wh)
     return wh.read("fact_world")
 
 
 def fact_us(spark, folder):
-    wh = staged_warehouse(spark, folder, "fact_us")
+    wh = staged_warehouse(spark, folder, "fact_us", US)
     star_load.load_star_us(wh)
     return wh.read("fact_us")
 
 
 def star_join_world(spark, folder):
-    wh = staged_warehouse(spark, folder, "star_join_world")
+    wh = staged_warehouse(spark, folder, "star_join_world", WORLD)
     star_load.load_star_world(wh)
     return star_load.star_join_world(wh)
 
 
 def star_join_us(spark, folder):
-    wh = staged_warehouse(spark, folder, "star_join_us")
+    wh = staged_warehouse(spark, folder, "star_join_us", US)
     star_load.load_star_us(wh)
     return star_load.star_join_us(wh)
 
@@ -441,7 +446,7 @@ def export_staging_jsonl(spark, folder):
     from caseledger.sinks.documents import export_jsonl
     from caseledger.schemas import STG_WORLD_COUNTS
     from pyspark.sql import types as T
-    wh = staged_warehouse(spark, folder, "export_staging_jsonl")
+    wh = staged_warehouse(spark, folder, "export_staging_jsonl", WORLD)
     out = f"{wh.root}/export/stg_world_jsonl"
     export_jsonl(wh.read("stg_world"), out)
     schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("state", T.StringType())]
@@ -453,7 +458,7 @@ def export_staging_jsonl(spark, folder):
 def export_world_documents(spark, folder):
     """World staging published as one JSON array document per country."""
     from caseledger.sinks.documents import read_country_documents, write_country_documents
-    wh = staged_warehouse(spark, folder, "export_world_documents")
+    wh = staged_warehouse(spark, folder, "export_world_documents", WORLD)
     out = f"{wh.root}/export/world_documents"
     write_country_documents(wh.read("stg_world"), out)
     return read_country_documents(spark, out)

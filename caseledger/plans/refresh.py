@@ -5,19 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caseledger.operators import quality
+from caseledger.plans import ingest
 from caseledger.plans.ingest import ingest_api_summary, ingest_archive_feeds, ingest_object_store_feeds
 from caseledger.plans.star_load import load_star_us, load_star_world
 from caseledger.plans.warehouse import Warehouse
-from caseledger.schemas import US_DIMENSIONS, WAREHOUSE_TABLES, WORLD_DIMENSIONS
+from caseledger.schemas import (
+    STG_US_COLUMNS, STG_WORLD_COLUMNS, US_DIMENSIONS, WAREHOUSE_TABLES, WORLD_DIMENSIONS,
+)
 from caseledger.sources.tables import FeedTables
 
 
-def load_all_feeds(warehouse: Warehouse, feeds: FeedTables) -> None:
-    """Run the three ingest jobs into the warehouse's staging tables."""
-    ingest_api_summary(warehouse, feeds.api_documents)
-    ingest_object_store_feeds(warehouse, feeds.object_listing, feeds.province_reports,
-                              feeds.state_testing, feeds.country_series)
-    ingest_archive_feeds(warehouse, feeds.archive_lines)
+def load_all_feeds(warehouse: Warehouse, feeds: FeedTables,
+                   tables: tuple[str, ...] = ("stg_world", "stg_us")) -> None:
+    """Load every feed of the given staging tables (both by default), as the ingest jobs do."""
+    if tables == ("stg_world", "stg_us"):
+        ingest_api_summary(warehouse, feeds.api_documents)
+        ingest_object_store_feeds(warehouse, feeds.object_listing, feeds.province_reports,
+                                  feeds.state_testing, feeds.country_series)
+        ingest_archive_feeds(warehouse, feeds.archive_lines)
+        return
+    listing = feeds.object_listing
+    world = [("api", lambda: ingest.api_candidates(feeds.api_documents)),
+             ("province", lambda: ingest.province_candidates(feeds.province_reports, listing)),
+             ("series", lambda: ingest.series_candidates(feeds.country_series, listing)),
+             ("world_snapshot", lambda: ingest.snapshot_candidates(feeds.archive_lines))]
+    us = [("testing", lambda: ingest.testing_candidates(feeds.state_testing, listing)),
+          ("us_counts", lambda: ingest.us_counts_candidates(feeds.archive_lines))]
+    if "stg_world" in tables:
+        for feed, tagged in world:
+            ingest.load_feed(warehouse, tagged(), feed, "stg_world", "quarantine_world", STG_WORLD_COLUMNS)
+    if "stg_us" in tables:
+        for feed, tagged in us:
+            ingest.load_feed(warehouse, tagged(), feed, "stg_us", "quarantine_us", STG_US_COLUMNS)
 
 
 def build_warehouse(warehouse: Warehouse, feeds: FeedTables) -> None:
