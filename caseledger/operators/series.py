@@ -284,15 +284,21 @@ def outlier_increments(series: DataFrame, lookback_days: int = 28, min_values: i
     return stats.filter(flagged).select("location", "day", "new_cases", "med", "mad")
 
 
-def approx_distinct_places(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct places per report day (HyperLogLog++).
-
-    The place is encoded as a JSON array so that NULL parts stay distinct from one
-    another before hashing.
+def approx_distinct_places(reports: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct places per report day.
+
+    By default the count is exact, from two aggregations: distinct (day, place)
+    pairs first (combined map-side), then a count per day, so no task holds more
+    than its share of pairs.  With ``rsd`` a HyperLogLog++ sketch per day is used
+    instead, whose memory is fixed per day; its error on small days can exceed
+    a few percent, because the sketch has no exact mode for small sets.
     """
-    place = F.to_json(F.array(*[F.col(c) for c in PLACE]))
-    return (parsed_reports(reports).groupBy(F.to_date("report_time").alias("day"))
-            .agg(F.approx_count_distinct(place, rsd).alias("places")))
+    days = parsed_reports(reports).withColumn("day", F.to_date("report_time"))
+    if rsd is not None:
+        place = F.to_json(F.array(*[F.col(c) for c in PLACE]))
+        return days.groupBy("day").agg(F.approx_count_distinct(place, rsd).alias("places"))
+    pairs = days.select("day", *PLACE).distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("places"))
 
 
 def approx_new_case_quantiles(series: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -61,10 +61,19 @@ def write_country_documents(stg_world: DataFrame, path: str) -> None:
                 .withColumn("_n", F.count(F.lit(1)).over(first)))
     line = F.concat(F.when(F.col("_i") == 1, F.lit("[")).otherwise(F.lit("")), record,
                     F.when(F.col("_i") == F.col("_n"), F.lit("]")).otherwise(F.lit(",")))
-    (numbered.select("_folder", "_i", line.alias("value"))
-     .repartitionByRange("_folder", "_i").sortWithinPartitions("_folder", "_i")
-     .select(F.col("_folder").alias("country"), "value")
-     .write.mode("errorifexists").partitionBy("country").text(path))
+    lines = numbered.select(F.col("_folder").alias("country"), "_i", line.alias("value"))
+    ordered = (lines.repartitionByRange("country", "_i").sortWithinPartitions("country", "_i")
+               .select("country", "value"))
+    # A planned write re-sorts by its own form of the partition column, which drops
+    # the line order; with planned writes off, the writer keeps the order it is given.
+    spark = stg_world.sparkSession
+    key = "spark.sql.optimizer.plannedWrite.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        ordered.write.mode("errorifexists").partitionBy("country").text(path)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_country_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +83,7 @@ def read_country_documents(spark: SparkSession, path: str) -> DataFrame:
     order; the result row holds it whole, as the caller asked for one document.
     """
     schema = "value string, country string"
-    parts = (spark.read.schema(schema).option("wholetext", "true").text(path)
+    parts = (spark.read.schema(schema).text(path, wholetext=True)
              .withColumn("_file", F.input_file_name()))
     docs = parts.groupBy("country").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_file", "value"))),
