@@ -31,15 +31,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep their tables under this folder, because a
-    machine-local temporary folder is not visible to other executors.
+    machine-local temporary folder is not visible to other executors.  When the
+    session names no checkpoint folder, a ``caseledger-work`` folder under the
+    session's SQL warehouse location (``spark.sql.warehouse.dir``, where the
+    cluster keeps its tables) is used instead.
     """
     conf_value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     folder = conf_value or current
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    if current is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/caseledger-work"
     return folder.rstrip("/")
 
 
