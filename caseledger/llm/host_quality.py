@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from caseledger.llm.columns import add_text_columns
@@ -26,6 +26,7 @@ REPEATED_LINES = 0.3
 SPARE_LINES = 5
 CAPITALS = 0.5
 STRICT_HOST_RATE = 0.3
+HEAVIEST_PRIOR = 1000
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
@@ -92,28 +93,29 @@ def host_rates(docs: DataFrame, host: str = "source", text: str = "text") -> Dat
     """One row per host (null is one): documents, failures, and the shrunk failure rate ``host_rate``.
 
     The beta prior has the mean of all documents and the weight that the spread between hosts
-    supports, by the method of moments; with a single host or no spread it is as heavy as the
-    host's own documents at least.
+    supports, by the method of moments, up to ``HEAVIEST_PRIOR`` documents.
     """
     bad = F.col("base_failed") | (F.col("strain") > 1)
     hosts = (_with_strain(docs.select(F.col(host).alias("host"), F.col(text).alias("text")), "text")
              .groupBy("host").agg(F.count("*").alias("host_documents"), F.sum(bad.cast("long")).alias("host_failures")))
+    rates = hosts.checkpoint()
     rate = F.col("host_failures") / F.col("host_documents")
-    spread = hosts.agg(
-        F.count("*").alias("n"), F.sum("host_documents").alias("all"), F.sum("host_failures").alias("bad"),
+    total = rates.agg(
+        F.count("*").alias("hosts"), F.sum("host_documents").alias("documents"), F.sum("host_failures").alias("bad"),
         F.sum(F.col("host_failures") * rate).alias("bad_rate"),
-        F.sum(F.col("host_documents").cast("double") * F.col("host_documents")).alias("squares"))
-    mean = F.col("bad") / F.col("all")
+        F.sum(F.col("host_documents").cast("double") * F.col("host_documents")).alias("squares")).first()
+    mean, weight = _beta_prior(total) if total.hosts else (0.0, 1.0)
+    return rates.withColumn("host_rate", (F.col("host_failures") + mean * weight)
+                            / (F.col("host_documents") + weight))
+
+
+def _beta_prior(total: Row) -> tuple[float, float]:
+    """Mean and weight of the beta prior that matches the mean and the spread of the hosts' rates."""
+    mean = total.bad / total.documents
     within = mean * (1 - mean)
-    between = F.col("bad_rate") - F.col("all") * mean * mean - (F.col("n") - 1) * within
-    variance = F.greatest(between / F.greatest(F.col("all") - F.col("squares") / F.col("all"), F.lit(1.0)),
-                          within / 1000)
-    prior = spread.select(mean.alias("prior_rate"),
-                          F.when(within > 0, within / variance).otherwise(1.0).alias("prior_weight"))
-    shrunk = ((F.col("host_failures") + F.col("prior_rate") * F.col("prior_weight"))
-              / (F.col("host_documents") + F.col("prior_weight")))
-    # The prior is a single row.
-    return hosts.join(F.broadcast(prior)).withColumn("host_rate", shrunk)
+    spread = total.bad_rate - total.documents * mean * mean - (total.hosts - 1) * within
+    variance = max(spread / max(total.documents - total.squares / total.documents, 1.0), within / HEAVIEST_PRIOR)
+    return mean, within / variance if variance else 1.0
 
 
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:

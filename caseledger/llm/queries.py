@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import host_quality, mixing
+from caseledger.llm import decontamination, host_quality, mixing, personal_data
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
 
 
+def _span_list(spans, kinds: tuple[str, ...]):
+    """Spans as ``kind:start:end``, by start and then in the order of ``kinds``, joined by commas."""
+    order = F.array(*map(F.lit, kinds))
+    placed = F.transform(spans, lambda span: F.struct(
+        span["start"], F.array_position(order, span["kind"]),
+        F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("shown")))
+    return F.array_join(F.transform(F.array_sort(placed), lambda span: span["shown"]), ",")
+
+
+def _span_counts(spans, kinds: tuple[str, ...]) -> list:
+    found = F.transform(spans, lambda span: span["kind"])
+    return [(F.size(found) - F.size(F.array_remove(found, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+
+
 def host_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document, and whether it is kept under its host's rules."""
     return host_quality.judge_documents(_documents(spark, folder)).select(
@@ -23,3 +37,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes whose sources meet their target weights."""
     return mixing.mix_sources(_documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and in how many items."""
+    found = decontamination.find_benchmark_text(_documents(spark, folder).select("doc_id", "text"),
+                                                spark.read.parquet(f"{folder}/benchmark.parquet"))
+    names = F.array_join(F.array_sort("items"), ",")
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+                        (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by pattern, a digest of their spans, and all spans."""
+    found = personal_data.find_personal_data(_documents(spark, folder).select("doc_id", "text"))
+    kinds = personal_data.KINDS
+    return found.select(
+        "doc_id", *_span_counts(F.col("pattern_spans"), kinds),
+        F.sha2(_span_list(F.col("pattern_spans"), kinds), 256).alias("base_sha256"),
+        _span_list(F.concat("pattern_spans", "added_spans"), kinds).alias("spans"))
