@@ -7,9 +7,12 @@ as Parquet under the session's shared checkpoint folder and hands it to the next
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caseledger.llm.decontamination import remove_benchmark_text
 from caseledger.llm.host_quality import keep_good_documents
 from caseledger.llm.mixing import mix_sources
+from caseledger.llm.personal_data import mask_personal_data
 from caseledger.session import run_folder
 
 
@@ -18,6 +21,21 @@ def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return keep_good_documents(docs)
 
 
+def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without passages of benchmark items."""
+    return _recount(remove_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+
+
+def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with personal data masked."""
+    return _recount(mask_personal_data(docs))
+
+
+def _recount(docs: DataFrame) -> DataFrame:
+    """``n_chars`` after a change of the text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how often."""
     return mix_sources(docs).where("copies > 0")
@@ -25,6 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("filter_quality", filter_quality),
+    ("remove_benchmarks", remove_benchmarks),
+    ("mask_personal_data", mask_people),
     ("mix_sources", mix),
 ]
 
