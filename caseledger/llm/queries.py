@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import decontamination, host_quality, mixing, personal_data
+from caseledger.llm import decontamination, host_quality, licences, mixing, personal_data, secrets, url_filter
+
+#: Verdict, host and path prefix.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+             ("block", "net/fr/")]
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +61,27 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *_span_counts(F.col("pattern_spans"), kinds),
         F.sha2(_span_list(F.col("pattern_spans"), kinds), 256).alias("base_sha256"),
         _span_list(F.concat("pattern_spans", "added_spans"), kinds).alias("spans"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices of every document: how many, and the licence, line and likeness of each."""
+    found = licences.find_licences(_documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", F.size("licences").cast("long").alias("n_notices"),
+                        F.array_distinct("licences.licence").alias("names"), "licences")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by its aliases."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    judged = url_filter.judge_urls(pages, URL_RULES, targets=(url_filter.declared_target(F.col("html")),))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of their spans, and all spans."""
+    found = secrets.find_secrets(_documents(spark, folder).select("doc_id", "text"))
+    kinds = tuple(kind for kind, *_ in secrets.STRONG)
+    return found.select(
+        "doc_id", *_span_counts(F.col("pattern_spans"), kinds),
+        F.sha2(_span_list(F.col("pattern_spans"), kinds), 256).alias("base_sha256"),
+        _span_list(F.concat("pattern_spans", "added_spans"), secrets.KINDS).alias("spans"))
