@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from caseledger.llm.words import text_slices
 
 
-def add_text_columns(docs: DataFrame, column: str, compute: Callable[[pa.Array], dict], added: str) -> DataFrame:
+def add_text_columns(docs: DataFrame, column: str, compute: Callable[[pa.Array], dict], added: str,
+                     keep_text: bool = True) -> DataFrame:
     """``docs`` with the columns ``added`` (a DDL string), computed by ``compute`` from slices of texts.
 
     ``compute`` gets an Arrow array of a few megabytes of whole texts and returns an array for
@@ -21,7 +22,8 @@ def add_text_columns(docs: DataFrame, column: str, compute: Callable[[pa.Array],
     """
     fields = StructType.fromDDL(added)
     names = {name.lower() for name in fields.names}
-    kept = [field.name for field in docs.schema if field.name.lower() not in names]
+    kept = [field.name for field in docs.schema if field.name.lower() not in names
+            and (keep_text or field.name != column)]
     read = docs.select(F.col(f"`{column}`").alias("_text"), *[F.col(f"`{name}`") for name in kept])
     types = {field.name: to_arrow_type(field.dataType) for field in fields}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import decontamination, host_quality, licences, mixing, personal_data, secrets, url_filter
+from caseledger.llm import decontamination, host_quality, licences, mixing, personal_data, secrets, similarity_join, url_filter
 
 #: Verdict, host and path prefix.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -85,3 +85,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *_span_counts(F.col("pattern_spans"), kinds),
         F.sha2(_span_list(F.col("pattern_spans"), kinds), 256).alias("base_sha256"),
         _span_list(F.concat("pattern_spans", "added_spans"), secrets.KINDS).alias("spans"))
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest document."""
+    return similarity_join.similar_documents(_documents(spark, folder))
