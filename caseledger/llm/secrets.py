@@ -18,8 +18,8 @@ _VALUE = r"[A-Za-z0-9+/_.=-]+"
 #: Kind, pattern, group that holds the value, and the value's least length.
 STRONG = [
     ("assign", rf"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?({_VALUE})""", 1, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 #: Parts of credentials.  A random secret mixes small letters, capitals and digits; a short one is named as such.
 PARTS = [
