@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import decontamination, host_quality, licences, mixing, personal_data, secrets, similarity_join, url_filter
+from caseledger.llm import (decontamination, host_quality, interpolation, licences, mixing, personal_data, secrets,
+                            similarity_join, url_filter)
 
 #: Verdict, host and path prefix.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -90,3 +91,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest document."""
     return similarity_join.similar_documents(_documents(spark, folder))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is under a model of the others; a fifth of the documents is kept out of the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = interpolation.score_documents(_documents(spark, folder), ~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
