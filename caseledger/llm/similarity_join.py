@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 
 from caseledger.llm.columns import add_text_columns
 from caseledger.llm.components import connected_components
-from caseledger.llm.words import mix, shingles, split_words, text_bytes
+from caseledger.llm.words import mix, shingles, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 ORDERS = 3
 #: A token in this many documents counts as frequent, and at most ``MOST_FREQUENT`` do: as the counts rise, so does
-#: the bar, which bounds the list that every task holds to 8 MB.
-FREQUENT = 16
-MOST_FREQUENT = 1 << 20
+#: the bar, which bounds the list that every task holds to 32 MB.
+FREQUENT = 2
+MOST_FREQUENT = 1 << 22
 
 
 def token_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -58,7 +58,7 @@ def set_name(tokens: np.ndarray) -> int | None:
 def prefix(tokens: np.ndarray, frequent: np.ndarray, order: int, percent: int) -> np.ndarray:
     """The first tokens under an order, as many as two alike sets can't both do without."""
     length = len(tokens) - (percent * len(tokens) + 99) // 100 + 1
-    places = mix(tokens + np.uint64(order) * np.uint64(0x9E3779B97F4A7C15)) if order else tokens
+    places = mix(tokens + np.uint64(order * 0x9E3779B97F4A7C15 % (1 << 64))) if order else tokens
     if len(frequent):
         late = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
         places = (places >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63))
@@ -82,8 +82,6 @@ def _frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
 
 def _sliced(run):
     """``run`` over batches cut into slices of a few megabytes of text."""
-    from caseledger.llm.words import text_slices
-
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return run(batch.slice(first, end - first) for batch in batches
                    for first, end in text_slices(batch.column(0)))
