@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +38,10 @@ def add_text_columns(docs: DataFrame, column: str, compute: Callable[[pa.Array],
                 yield pa.RecordBatch.from_arrays(part, names=kept + fields.names)
 
     return read.mapInArrow(run, StructType([docs.schema[name] for name in kept] + fields.fields))
+
+
+def fetch_numbers(rows: DataFrame) -> list[np.ndarray]:
+    """The number columns of a small table as arrays, without a Python object for each value."""
+    table = rows.toArrow()
+    return [column.combine_chunks().to_numpy(zero_copy_only=False) if column.num_chunks else np.zeros(0, np.int64)
+            for column in table.columns]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns
+from caseledger.llm.columns import add_text_columns, fetch_numbers
 from caseledger.llm.components import connected_components
 from caseledger.llm.words import mix, shingles, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
@@ -76,8 +76,8 @@ def _frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
     counted = (docs.select("text").mapInArrow(_sliced(leading), "token bigint").groupBy("token").count()
                .where(F.col("count") >= FREQUENT).checkpoint())
     total = counted.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first().n
-    found = counted.where(F.col("count") >= max(FREQUENT, total / MOST_FREQUENT)).select("token").toPandas()
-    return np.sort(found["token"].to_numpy(np.int64).view(np.uint64))
+    tokens, = fetch_numbers(counted.where(F.col("count") >= max(FREQUENT, total / MOST_FREQUENT)).select("token"))
+    return np.sort(tokens.view(np.uint64))
 
 
 def _sliced(run):
