@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns
+from caseledger.llm.columns import add_text_columns, fetch_numbers
 from caseledger.llm.packing import look_up, pack, pack_sorted, summed, unpack, unpack_sorted
 from caseledger.llm.words import mix, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
@@ -107,10 +107,15 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 def _least_count(counts: DataFrame, most: int) -> float:
     """The least count for which at most ``most`` rows reach it, to a quarter octave."""
-    octaves = counts.groupBy(F.floor(F.log2("n") * 4).alias("step")).count().toPandas().sort_values("step")
-    above = octaves["count"][::-1].cumsum()[::-1]
-    fitting = octaves["step"][above <= most]
-    return 2 ** (fitting.min() / 4) if len(fitting) else np.inf
+    return _least_of(*fetch_numbers(counts.groupBy(F.floor(F.log2("n") * 4).alias("step")).count()), most)
+
+
+def _least_of(steps: np.ndarray, times: np.ndarray, most: int) -> float:
+    """The least count of the lowest quarter octave from which on there are at most ``most`` counts."""
+    order = np.argsort(steps)
+    above = np.cumsum(times[order][::-1])[::-1]
+    fitting = steps[order][above <= most]
+    return 2 ** (int(fitting[0]) / 4) if len(fitting) else np.inf
 
 
 def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
@@ -185,8 +190,8 @@ def _learn_weights(pairs: DataFrame, counts, total: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([cells.view(np.int64), times], names=["cell", "times"])
 
     cells = (pairs.select("keys", "n", "partial").mapInArrow(run, "cell bigint, times bigint")
-             .groupBy("cell").agg(F.sum("times").alias("times")).toPandas())
-    cell, times = cells["cell"].to_numpy(np.int64), cells["times"].to_numpy(np.float64)
+             .groupBy("cell").agg(F.sum("times").alias("times")))
+    cell, times = fetch_numbers(cells)
     bucket, steps = cell >> 24, np.stack([(cell >> 12) & 4095, cell & 4095]) - 1024
     ratios = np.concatenate([np.where(steps > -30 * _STEPS_PER_OCTAVE, 2.0 ** (steps / _STEPS_PER_OCTAVE), 0),
                              np.ones((1, len(cell)))])
@@ -291,10 +296,9 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     counts = written(_count_words(learned), "words")
     total, partial, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("partial"), F.lit(0)),
                                        F.count("*")).first()
-    frequent = (counts.where((F.col("n") >= _least_count(counts, MOST_WORDS)) & (F.col("word") != 0)).toPandas()
-                .sort_values("word", key=lambda word: word.to_numpy(np.int64).view(np.uint64)))
-    words = Words(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64),
-                  frequent["partial"].to_numpy(np.int64))
+    frequent = fetch_numbers(counts.where((F.col("n") >= _least_count(counts, MOST_WORDS)) & (F.col("word") != 0)))
+    order = np.argsort(frequent[0].view(np.uint64))
+    words = Words(frequent[0].view(np.uint64)[order], frequent[1][order], frequent[2][order])
     ends = counts.where("word = 0").select("n", "partial").first() or (0, 0)
 
     def by_number(known: np.ndarray, all_tokens: int, ends: int) -> np.ndarray:
@@ -353,10 +357,8 @@ def _frequent_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 yield pa.RecordBatch.from_arrays([step, times], names=["step", "times"])
 
     octaves = (pairs.select("n").mapInArrow(steps, "step bigint, times bigint").groupBy("step")
-               .agg(F.sum("times").alias("times")).toPandas().sort_values("step"))
-    above = octaves["times"][::-1].cumsum()[::-1]
-    fitting = octaves["step"][above <= MOST_PAIRS]
-    least = 2 ** (int(fitting.min()) / 4) if len(fitting) else np.inf
+               .agg(F.sum("times").alias("times")))
+    least = _least_of(*fetch_numbers(octaves), MOST_PAIRS)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -365,5 +367,6 @@ def _frequent_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 yield pa.RecordBatch.from_arrays([unpack_sorted(keys)[n >= least].view(np.int64), n[n >= least]],
                                                  names=["pair", "n"])
 
-    top = pairs.select("keys", "n").mapInArrow(choose, "pair bigint, n bigint").toPandas().sort_values("pair")
-    return top["pair"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    top, n = fetch_numbers(pairs.select("keys", "n").mapInArrow(choose, "pair bigint, n bigint"))
+    order = np.argsort(top)
+    return top[order].view(np.uint64), n[order]
