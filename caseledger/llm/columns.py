@@ -45,3 +45,13 @@ def fetch_numbers(rows: DataFrame) -> list[np.ndarray]:
     table = rows.toArrow()
     return [column.combine_chunks().to_numpy(zero_copy_only=False) if column.num_chunks else np.zeros(0, np.int64)
             for column in table.columns]
+
+
+_KINDS = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+
+
+def typed_batch(schema: str, *columns) -> pa.RecordBatch:
+    """Columns of plain values as a batch with the fields of ``schema``, such as ``part int, keys binary``."""
+    names, kinds = zip(*[field.split() for field in schema.split(", ")])
+    return pa.RecordBatch.from_arrays([pa.array(values, _KINDS[kind]) for values, kind in zip(columns, kinds)],
+                                      names=names)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns, fetch_numbers
+from caseledger.llm.columns import add_text_columns, fetch_numbers, typed_batch
 from caseledger.llm.packing import look_up, pack, pack_sorted, summed, unpack, unpack_sorted
 from caseledger.llm.words import mix, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
@@ -126,7 +126,7 @@ def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
         keys = np.concatenate([keys for keys, _ in found])
         keys, n, partial = summed(keys, np.ones(len(keys), np.int64), np.concatenate([kept for _, kept in found]))
         rows = [(number, pack_sorted(keys[at]), pack(n[at]), pack(partial[at])) for number, at in _by_part(keys, parts)]
-        yield _record(rows, schema)
+        yield typed_batch(schema, *zip(*rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -146,21 +146,13 @@ def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
         parts = [[read(value.as_py()) for value in group[name]]
                  for name, read in (("keys", unpack_sorted), ("n", unpack), ("partial", unpack))]
         keys, n, partial = summed(*map(np.concatenate, parts))
-        return pa.Table.from_batches([_record([(group["part"][0].as_py(), pack_sorted(keys), pack(n), pack(partial))],
-                                              schema)])
+        return pa.Table.from_batches([typed_batch(schema, [group["part"][0].as_py()], [pack_sorted(keys)], [pack(n)],
+                                                  [pack(partial)])])
 
     return (docs.select("text", F.col("counted").cast("int")).mapInArrow(run, schema)
             .groupBy("part").applyInArrow(add, schema))
 
 
-def _record(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
-    fields = [field.split() for field in schema.split(", ")]
-    columns = list(zip(*rows)) if rows else [[] for _ in fields]
-    return pa.RecordBatch.from_arrays([pa.array(values, kinds[kind]) for values, (_, kind) in zip(columns, fields)],
-                                      names=[name for name, _ in fields])
-
-
 def _estimates(keys: np.ndarray, pairs: np.ndarray, counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of each pair's first word, and the pair, word and uniform estimates of its second."""
     before = counts[(keys >> np.uint64(20)).astype(np.int64)]
@@ -223,13 +215,14 @@ def _score(docs: DataFrame, pairs: DataFrame, model, parts: int) -> DataFrame:
         done = np.bincount(rows[known], _log_odds(keys[known], model.value.pair_counts[places[known]], model.value),
                            len(names))
         batch = int(names[:1].view(np.int64)[0])  # the same if the task runs again
-        yield _record([(batch % parts, batch, pack(names), b"", b"", done.tobytes())], schema)
+        yield typed_batch(schema, [batch % parts], [batch], [pack(names)], [b""], [b""], [done.tobytes()])
         rows, keys = rows[~known], keys[~known]
         sent = []
         for number, at in _by_part(keys, parts):
             own, lengths = np.unique(rows[at], return_counts=True)
             sent.append((number, batch, pack(names[own]), pack(lengths), pack(keys[at]), b""))
-        yield _record(sent, schema)
+        if sent:
+            yield typed_batch(schema, *zip(*sent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -260,7 +253,7 @@ def _score(docs: DataFrame, pairs: DataFrame, model, parts: int) -> DataFrame:
                 seen[found] = counts[places[found]]
                 scores = np.add.reduceat(_log_odds(keys, seen, model.value), np.cumsum(lengths) - lengths)
             rows.append((row["batch"], row["names"], scores.tobytes()))
-        return pa.Table.from_batches([_record(rows, answer)])
+        return pa.Table.from_batches([typed_batch(answer, *(zip(*rows) if rows else [[]] * 3))])
 
     def add(group: pa.Table) -> pa.Table:
         names = np.concatenate([unpack(value.as_py()) for value in group["names"]])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.llm import (decontamination, host_quality, interpolation, licences, mixing, personal_data, secrets,
-                            similarity_join, url_filter)
+                            similarity_join, substring_dedup, url_filter)
 
 #: Verdict, host and path prefix.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -99,3 +99,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = interpolation.score_documents(_documents(spark, folder), ~held_out)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier ones already have, and a digest of what is left."""
+    left = substring_dedup.remove_repeats(_documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
