@@ -47,6 +47,19 @@ def fetch_numbers(rows: DataFrame) -> list[np.ndarray]:
             for column in table.columns]
 
 
+def least_count(counts: DataFrame, most: int) -> float:
+    """The least count ``n``, to a quarter octave, that at most ``most`` rows reach."""
+    return least_of(*fetch_numbers(counts.groupBy(F.floor(F.log2("n") * 4).alias("step")).count()), most)
+
+
+def least_of(steps: np.ndarray, times: np.ndarray, most: int) -> float:
+    """The least count of the lowest quarter octave from which on there are at most ``most`` counts."""
+    order = np.argsort(steps)
+    above = np.cumsum(times[order][::-1])[::-1]
+    fitting = steps[order][above <= most]
+    return 2 ** (int(fitting[0]) / 4) if len(fitting) else np.inf
+
+
 _KINDS = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
 
 

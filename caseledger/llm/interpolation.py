@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns, fetch_numbers, typed_batch
+from caseledger.llm.columns import add_text_columns, fetch_numbers, least_count, least_of, typed_batch
 from caseledger.llm.packing import look_up, pack, pack_sorted, summed, unpack, unpack_sorted
 from caseledger.llm.words import mix, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
@@ -105,19 +105,6 @@ def _count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("partial").alias("partial")))
 
 
-def _least_count(counts: DataFrame, most: int) -> float:
-    """The least count for which at most ``most`` rows reach it, to a quarter octave."""
-    return _least_of(*fetch_numbers(counts.groupBy(F.floor(F.log2("n") * 4).alias("step")).count()), most)
-
-
-def _least_of(steps: np.ndarray, times: np.ndarray, most: int) -> float:
-    """The least count of the lowest quarter octave from which on there are at most ``most`` counts."""
-    order = np.argsort(steps)
-    above = np.cumsum(times[order][::-1])[::-1]
-    fitting = steps[order][above <= most]
-    return 2 ** (int(fitting[0]) / 4) if len(fitting) else np.inf
-
-
 def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
     """(part, keys, n, partial): packed pair counts of the training documents, as for words."""
     schema = "part int, keys binary, n binary, partial binary"
@@ -289,7 +276,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     counts = written(_count_words(learned), "words")
     total, partial, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("partial"), F.lit(0)),
                                        F.count("*")).first()
-    frequent = fetch_numbers(counts.where((F.col("n") >= _least_count(counts, MOST_WORDS)) & (F.col("word") != 0)))
+    frequent = fetch_numbers(counts.where((F.col("n") >= least_count(counts, MOST_WORDS)) & (F.col("word") != 0)))
     order = np.argsort(frequent[0].view(np.uint64))
     words = Words(frequent[0].view(np.uint64)[order], frequent[1][order], frequent[2][order])
     ends = counts.where("word = 0").select("n", "partial").first() or (0, 0)
@@ -351,7 +338,7 @@ def _frequent_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     octaves = (pairs.select("n").mapInArrow(steps, "step bigint, times bigint").groupBy("step")
                .agg(F.sum("times").alias("times")))
-    least = _least_of(*fetch_numbers(octaves), MOST_PAIRS)
+    least = least_of(*fetch_numbers(octaves), MOST_PAIRS)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

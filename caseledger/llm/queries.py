@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseledger.llm import (decontamination, host_quality, interpolation, licences, mixing, personal_data, secrets,
                             similarity_join, substring_dedup, url_filter)
+from caseledger.session import share_library
 
 #: Verdict, host and path prefix.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -14,6 +15,7 @@ URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    share_library(spark)
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
 
 

@@ -13,7 +13,7 @@ meet under every one of several orders before its sets are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns, fetch_numbers
+from caseledger.llm.columns import add_text_columns, fetch_numbers, least_count
 from caseledger.llm.components import connected_components
 from caseledger.llm.words import mix, shingles, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
@@ -75,8 +75,8 @@ def _frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
 
     counted = (docs.select("text").mapInArrow(_sliced(leading), "token bigint").groupBy("token").count()
                .where(F.col("count") >= FREQUENT).checkpoint())
-    total = counted.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first().n
-    tokens, = fetch_numbers(counted.where(F.col("count") >= max(FREQUENT, total / MOST_FREQUENT)).select("token"))
+    least = least_count(counted.select(F.col("count").alias("n")), MOST_FREQUENT)
+    tokens, = fetch_numbers(counted.where(F.col("count") >= least).select("token"))
     return np.sort(tokens.view(np.uint64))
 
 
@@ -89,23 +89,34 @@ def _sliced(run):
 
 
 def _once_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(token, name, size) for the prefix of every set, once for a task however many copies it has."""
+    """The rows, but each name (the first column) once for a task however many copies it has."""
     seen = np.zeros(0, np.int64)
     for batch in batches:
         names = batch.column(0).to_numpy()
         first = np.unique(names, return_index=True)[1]
         new = np.sort(first[~np.isin(names[first], seen)])
         seen = np.union1d(seen, names[new])
-        part = batch.take(pa.array(new))
-        lengths = np.diff(part.column(2).offsets.to_numpy())
-        yield pa.RecordBatch.from_arrays(
-            [part.column(2).flatten(), pa.array(np.repeat(names[new], lengths)),
-             pa.array(np.repeat(part.column(1).to_numpy(), lengths))], names=["token", "name", "size"])
+        yield batch.take(pa.array(new))
 
 
-def _shared(prefixes: DataFrame) -> DataFrame:
-    """The rows (token, name, size) of ``prefixes`` (name, size, prefix) whose token occurs in another set's too."""
-    each = prefixes.mapInArrow(_once_each, "token bigint, name bigint, size bigint")
+def _shared(sets: DataFrame, choose: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """(token, name, size) for the tokens of ``sets`` (name, size, tokens) that another set has too.
+
+    ``choose`` picks a set's tokens; without it all count.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _once_each(batches):
+            names, sizes, tokens = batch.columns
+            if choose:
+                chosen = [choose(part.values.to_numpy().view(np.uint64)) for part in tokens]
+                lengths = [len(part) for part in chosen]
+                flat = np.concatenate([np.zeros(0, np.uint64), *chosen]).view(np.int64)
+            else:
+                lengths, flat = np.diff(tokens.offsets.to_numpy()), tokens.flatten()
+            yield pa.RecordBatch.from_arrays([flat, np.repeat(names.to_numpy(), lengths),
+                                              np.repeat(sizes.to_numpy(), lengths)], names=["token", "name", "size"])
+
+    each = sets.mapInArrow(spread, "token bigint, name bigint, size bigint")
     group = Window.partitionBy("token")
     return (each.withColumns({"low": F.min("name").over(group), "high": F.max("name").over(group)})
             .where("low < high").drop("low", "high").distinct())
@@ -158,28 +169,27 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_name"))
     frequent = spark.sparkContext.broadcast(_frequent_tokens(docs, words))
 
-    def describe(texts: pa.Array, orders: range) -> dict:
+    def first_tokens(tokens: np.ndarray, order: int) -> np.ndarray:
+        return prefix(tokens, frequent.value, order, percent)
+
+    def describe(texts: pa.Array, whole: bool) -> dict:
         sets = token_sets(texts, words)
         return {"name": [set_name(tokens) for tokens in sets], "size": [len(tokens) for tokens in sets],
-                "tokens": [tokens.view(np.int64) for tokens in sets] if orders.start else None,
-                **{f"prefix{order}": [prefix(tokens, frequent.value, order, percent).view(np.int64) if len(tokens)
-                                      else tokens.view(np.int64) for tokens in sets] for order in orders}}
+                "tokens": [(tokens if whole or not len(tokens) else first_tokens(tokens, 0)).view(np.int64)
+                           for tokens in sets]}
 
-    named = written(add_text_columns(docs, "text", partial(describe, orders=range(1)),
-                                     "name bigint, size bigint, prefix0 array<bigint>", keep_text=False), "named")
-    postings = [written(_shared(named.where("size > 0").select("name", "size", "prefix0")), "postings0")]
+    columns = "name bigint, size bigint, tokens array<bigint>"
+    named = written(add_text_columns(docs, "text", partial(describe, whole=False), columns, keep_text=False), "named")
+    postings = [written(_shared(named.where("size > 0").select("name", "size", "tokens")), "postings0")]
     # Only sets that share a token under the first order are read again and held whole.
     wanted = (named.join(postings[0].select(F.col("name").alias("_met")).distinct(), F.col("name") == F.col("_met"))
               .groupBy("name").agg(F.min(F.struct("key", "text_name")).alias("one"))
               .select(F.col("one.key").alias("_key"), F.col("one.text_name").alias("_text_name")))
     met = docs.join(wanted, F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_name") == F.col("_text_name")))
-    later = range(1, ORDERS)
-    sets = written(add_text_columns(met.select("text"), "text", partial(describe, orders=later),
-                                    "name bigint, size bigint, tokens array<bigint>, "
-                                    + ", ".join(f"prefix{order} array<bigint>" for order in later), keep_text=False)
-                   .dropDuplicates(["name"]), "sets")
-    postings += [written(_shared(sets.select("name", "size", f"prefix{order}")), f"postings{order}")
-                 for order in later]
+    sets = written(add_text_columns(met.select("text"), "text", partial(describe, whole=True), columns, keep_text=False)
+                   .mapInArrow(_once_each, columns), "sets")
+    postings += [written(_shared(sets, partial(first_tokens, order=order)), f"postings{order}")
+                 for order in range(1, ORDERS)]
 
     smallest = F.min(F.struct("name", "size")).over(Window.partitionBy("token"))
     first = (postings[0].withColumn("low", smallest)
