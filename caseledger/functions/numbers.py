@@ -10,19 +10,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A count written as an optional sign, digits, then an optional decimal fraction and
-# an optional exponent.  Anything else (separators, words, NaN, blanks) is junk.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# an optional exponent.  Anything else (separators, words, NaN, blanks, line ends) is junk.
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_number(text: Column) -> Column:
     """Text to a nullable bigint, truncated toward zero; junk gives NULL.
 
-    ``decimal(38,9)`` is the exact intermediate: it accepts a fraction and an
-    exponent, and rejects ``NaN`` or ``12d`` that a cast to double would take.
+    The fraction is cut off as text, so no rounding can carry into the number.  Only
+    a number with an exponent goes through a decimal.
     """
     text = text.cast("string")
-    return F.when(text.rlike(NUMBER_PATTERN),
-                  text.try_cast("decimal(38,9)").try_cast("bigint"))
+    plain = F.regexp_extract(text, r"^[+-]?[0-9]+", 0).try_cast("bigint")
+    scaled = text.try_cast("decimal(38,18)").try_cast("bigint")
+    return F.when(text.rlike(NUMBER_PATTERN), F.when(text.rlike("[eE]"), scaled).otherwise(plain))
 
 
 def whole_number(value: Column) -> Column:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 # One CSV field that starts the line or follows a comma: either a double-quoted run in
 # which a doubled quote stands for one quote, or any text up to the next comma.  The
 # comma is matched by look-behind so that an empty field never swallows the next one.
-CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# The quoted run never gives back what it matched, so a field of any length needs no stack.
+CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    body = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    body = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     return F.nullif(F.when(quoted, body).otherwise(field), F.lit(""))
 
 

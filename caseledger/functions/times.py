@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 #   iso_time  yyyy-MM-dd then T or space, HH:mm, optional :ss and fraction, optional Z or offset
 #   us_date   M/d/yy or M/d/yyyy
 #   us_time   M/d/yy or M/d/yyyy then a space and H:mm
-COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
+COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
 ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
        r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(\.[0-9]+)?)?"
-       r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
-US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})(?: ([0-9]{1,2}):([0-9]{2}))?$"
+       r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z")
+US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})(?: ([0-9]{1,2}):([0-9]{2}))?\z"
 
 ALL_FORMATS = ("compact", "iso_date", "iso_time", "us_date", "us_time")
 

@@ -468,7 +468,7 @@ def atomic_reload_staging(spark, folder):
     """Reload world staging twice through validation: a full load, then a truncated one.
 
     The full load is valid and published.  The second load carries only the
-    province feed, fails the shrink check and is not published, so the full load
+    province feed, so the others are missing and it is not published: the full load
     stays visible.  One report row per attempt.
     """
     from caseledger.plans.reload import reload_report, staging_validator
@@ -477,9 +477,8 @@ def atomic_reload_staging(spark, folder):
     wh.reset_tables(["stg_world"])
     tagged = ingest.world_candidates(feeds.api_documents, feeds.object_listing, feeds.province_reports,
                                      feeds.country_series, feeds.archive_lines)
-    accepted = tagged.filter(F.col("reason").isNull())
-    attempts = [("full_load", accepted.select(*STG_WORLD_COLUMNS)),
-                ("province_only", accepted.filter(F.col("feed") == "province").select(*STG_WORLD_COLUMNS))]
+    accepted = tagged.filter(F.col("reason").isNull()).select(*STG_WORLD_COLUMNS, F.col("feed").alias("load_id"))
+    attempts = [("full_load", accepted), ("province_only", accepted.filter(F.col("load_id") == "province"))]
     results = []
     for name, frame in attempts:
         result = wh.reload("stg_world", frame, validate=staging_validator(wh, "stg_world"))
@@ -488,17 +487,20 @@ def atomic_reload_staging(spark, folder):
 
 
 def custom_feed(spark, folder):
-    """Province lines handed to a caller's clean-and-load function, here normalise and append."""
+    """Province lines handed to a caller's clean-and-load function, here normalise and append.
+
+    Rows that staging cannot hold go to quarantine with their reason.
+    """
     from caseledger.plans.custom import run_custom_feed
-    from caseledger.operators.conform import split_tagged, tag_world
+    from caseledger.operators.conform import tag_world
     wh = new_warehouse(spark, "custom_feed")
-    wh.reset_tables(["stg_world"])
+    wh.reset_tables(["stg_world", "quarantine_world"])
 
     def clean(lines: DataFrame) -> DataFrame:
-        return split_tagged(tag_world(normalize_province_report(lines)), STG_WORLD_COLUMNS)[0]
+        return tag_world(normalize_province_report(lines)).withColumn("feed", F.lit("province"))
 
-    def load(rows: DataFrame) -> DataFrame:
-        wh.append("stg_world", rows)
+    def load(tagged: DataFrame) -> DataFrame:
+        ingest.load_feed(wh, tagged, "province", "stg_world", "quarantine_world", STG_WORLD_COLUMNS)
         return wh.read("stg_world")
 
     return run_custom_feed(_feeds(spark, folder).province_reports, clean, load)
@@ -531,3 +533,16 @@ def table_row_counts(spark, folder):
     wh = built_warehouse(spark, folder, "table_row_counts")
     names = ["stg_world", "stg_us", *WORLD_DIMENSIONS, *US_DIMENSIONS]
     return quality.row_counts({name: wh.read(name) for name in names})
+
+
+def preview_staging(spark, folder):
+    """Both staging tables after a load, in one stated order with row positions."""
+    from caseledger.plans.review import preview_staging as preview
+    wh = staged_warehouse(spark, folder, "preview_staging")
+    return preview({name: wh.read(name) for name in ("stg_world", "stg_us")})
+
+
+def quarantine_summary(spark, folder):
+    """Rows that each ingest job rejects, by feed and reason."""
+    from caseledger.plans.review import quarantine_summary as summary
+    return summary(_feeds(spark, folder))

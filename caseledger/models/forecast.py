@@ -1,8 +1,9 @@
 """Seven-day forecasts of new cases, trained with MLlib across every location's history.
 
-One linear model per horizon (direct multi-horizon forecasting) on log-scaled
-features of the recent incidence.  Training is a distributed least-squares fit over
-all locations' history; forecasts start from each location's last day.
+One linear model per horizon (direct multi-horizon forecasting) on averages of the
+recent incidence.  Training is a distributed least-squares fit over all countries'
+history, in which a day weighs less the more cases a country has, so that large
+countries don't decide alone.  Forecasts start from each country's last day.
 """
 
 from __future__ import annotations
@@ -19,26 +20,27 @@ FEATURES = ["lvl_0", "avg_7", "avg_7_lag7", "avg_7_lag14", "avg_28"]
 
 
 def forecast_features(series: DataFrame) -> DataFrame:
-    """Per location and day: log1p features of the recent incidence, and future targets."""
+    """Per location and day: averages of the recent incidence, and future targets."""
     inc = daily_incidence(series)
     by_day = Window.partitionBy("location").orderBy("day")
 
     def trailing_mean(days: int, lag: int = 0):
         return F.avg("incidence").over(by_day.rowsBetween(-(days - 1) - lag, -lag))
 
-    out = inc.select(
+    # A country with a short history is forecast from what there is.
+    recent = trailing_mean(7)
+    return inc.select(
         "location", "day", "incidence",
-        F.log1p("incidence").alias("lvl_0"),
-        F.log1p(trailing_mean(7)).alias("avg_7"),
-        F.log1p(trailing_mean(7, 7)).alias("avg_7_lag7"),
-        F.log1p(trailing_mean(7, 14)).alias("avg_7_lag14"),
-        F.log1p(trailing_mean(28)).alias("avg_28"),
-        F.row_number().over(by_day).alias("_age"),
-        *[F.log1p(F.lead("incidence", h).over(by_day)).alias(f"target_{h}") for h in range(1, HORIZONS + 1)])
-    return out.filter(F.col("_age") > 28).drop("_age")
+        F.col("incidence").alias("lvl_0"),
+        recent.alias("avg_7"),
+        F.coalesce(trailing_mean(7, 7), recent).alias("avg_7_lag7"),
+        F.coalesce(trailing_mean(7, 14), trailing_mean(7, 7), recent).alias("avg_7_lag14"),
+        trailing_mean(28).alias("avg_28"),
+        (1 / (1 + trailing_mean(28))).alias("weight"),
+        *[F.lead("incidence", h).over(by_day).alias(f"target_{h}") for h in range(1, HORIZONS + 1)])
 
 
-def train(features: DataFrame, reg_param: float = 0.01):
+def train(features: DataFrame, reg_param: float = 1e-6):
     """One fitted model per horizon, trained on the rows whose target is known."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     rows = assembler.transform(features)
@@ -46,7 +48,7 @@ def train(features: DataFrame, reg_param: float = 0.01):
     for h in range(1, HORIZONS + 1):
         target = f"target_{h}"
         lr = LinearRegression(featuresCol="features", labelCol=target, regParam=reg_param,
-                              elasticNetParam=0.0, solver="normal")
+                              elasticNetParam=0.0, solver="normal", fitIntercept=False, weightCol="weight")
         models[h] = lr.fit(rows.filter(F.col(target).isNotNull()))
     return models
 
@@ -60,7 +62,7 @@ def predict(models, origins: DataFrame) -> DataFrame:
         scored = model.transform(rows).select(
             "location", F.col("day").alias("origin_day"), F.date_add("day", h).alias("day"),
             F.lit(h).alias("horizon"),
-            F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_new_cases"))
+            F.greatest("prediction", F.lit(0.0)).alias("predicted_new_cases"))
         parts.append(scored)
     out = parts[0]
     for part in parts[1:]:
@@ -70,7 +72,7 @@ def predict(models, origins: DataFrame) -> DataFrame:
 
 def forecast_country_cases(series: DataFrame) -> DataFrame:
     """Forecast the seven days after each location's last reported day."""
-    features = forecast_features(series).cache()
+    features = forecast_features(series).checkpoint()
     models = train(features)
     last = features.groupBy("location").agg(F.max("day").alias("day"))
     origins = features.join(last, on=["location", "day"], how="left_semi")

@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from caseledger.operators.series import day_totals
+from caseledger.operators.series import countries, day_totals
 
 FIT_SCHEMA = ("location string, n_days int, capacity double, growth_rate double, midpoint date, "
-              "rmse double, iterations int, converged boolean")
+              "rmse double, iterations int, status string")
 
 
 def fit_logistic(days: np.ndarray, totals: np.ndarray, max_iter: int = 200, tol: float = 1e-9):
@@ -59,12 +59,17 @@ def fit_logistic(days: np.ndarray, totals: np.ndarray, max_iter: int = 200, tol:
 
 
 def fit_growth_curves(series: DataFrame, min_days: int = 14) -> DataFrame:
-    """One logistic fit per location from its daily totals (grouped, Arrow-batched)."""
+    """One row per country with a logistic fit of its daily totals (grouped, Arrow-batched).
+
+    ``status`` is ``converged``, ``stopped`` at the most iterations, or ``short``: fewer
+    than ``min_days`` days, too few to fit, so the parameters are NULL.
+    """
 
     def per_location(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
         if len(pdf) < min_days:
-            return pd.DataFrame(columns=FIT_SCHEMA_COLUMNS)
+            return pd.DataFrame([{"location": pdf["location"].iloc[0], "n_days": len(pdf), "midpoint": None,
+                                  "status": "short"}], columns=FIT_SCHEMA_COLUMNS)
         day0 = pdf["day"].iloc[0]
         t = np.array([(d - day0).days for d in pdf["day"]], dtype="float64")
         k, r, t0, rmse, iters, ok = fit_logistic(t, pdf["total_cases"].to_numpy(dtype="float64"))
@@ -72,9 +77,9 @@ def fit_growth_curves(series: DataFrame, min_days: int = 14) -> DataFrame:
         return pd.DataFrame([{
             "location": pdf["location"].iloc[0], "n_days": len(pdf), "capacity": float(k),
             "growth_rate": float(r), "midpoint": pd.Timestamp(midpoint).date(), "rmse": rmse,
-            "iterations": int(iters), "converged": bool(ok)}])
+            "iterations": int(iters), "status": "converged" if ok else "stopped"}])
 
-    return day_totals(series).groupBy("location").applyInPandas(per_location, FIT_SCHEMA)
+    return day_totals(countries(series)).groupBy("location").applyInPandas(per_location, FIT_SCHEMA)
 
 
 FIT_SCHEMA_COLUMNS = [part.split()[0] for part in FIT_SCHEMA.split(", ")]

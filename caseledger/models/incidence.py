@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.operators.series import gap_fill
+from caseledger.operators.series import countries, day_totals
 
 
 def daily_incidence(series: DataFrame) -> DataFrame:
-    """``location, day, total_cases, incidence``: one row per calendar day per location.
+    """``location, day, total_cases, incidence``: one row per calendar day per country.
 
-    Totals are carried over gaps, and the incidence is the day's rise of the total,
-    with downward corrections counted as 0 new cases.
+    A rise between two reported totals is spread evenly over the days it covers, and
+    downward corrections count as 0 new cases.  A country's first day has 0.
     """
-    w = Window.partitionBy("location").orderBy("day")
-    filled = gap_fill(series)
-    rise = F.col("total_cases") - F.lag("total_cases").over(w)
-    return filled.select("location", "day", "total_cases",
-                         F.greatest(F.coalesce(rise, F.lit(0)), F.lit(0)).cast("double").alias("incidence"))
+    by_day = Window.partitionBy("location").orderBy("day")
+    steps = (day_totals(countries(series))
+             .withColumns({"_before": F.lag("day").over(by_day), "_total": F.lag("total_cases").over(by_day)}))
+    days = F.coalesce(F.datediff("day", "_before"), F.lit(1))
+    rise = F.greatest(F.coalesce(F.col("total_cases") - F.col("_total"), F.lit(0)), F.lit(0)) / days
+    first = F.coalesce(F.date_add("_before", 1), F.col("day"))
+    return steps.select("location", F.explode(F.sequence(first, "day")).alias("day"),
+                        "total_cases", rise.cast("double").alias("incidence"))

@@ -33,6 +33,11 @@ def series_day(series: DataFrame) -> Column:
     return F.to_date(parse_timestamp(F.col("date"), ("iso_date",)))
 
 
+def countries(series: DataFrame) -> DataFrame:
+    """The series without its aggregates, such as the world."""
+    return series.filter(_not_aggregate(F.col("iso_code")))
+
+
 def day_totals(series: DataFrame) -> DataFrame:
     """``location, day, total_cases``: greatest non-null total per location and day."""
     return (series.select("location", series_day(series).alias("day"), "total_cases")
@@ -104,8 +109,8 @@ def case_fatality(series: DataFrame) -> DataFrame:
 
 def cases_per_million(series: DataFrame) -> DataFrame:
     rows = series.filter(_not_aggregate(F.col("iso_code")))
-    population = rows.groupBy("location").agg(F.max("population").alias("population"))
-    latest = latest_totals(series).join(population, on="location", how="left")
+    population = rows.groupBy(F.col("location").alias("_place")).agg(F.max("population").alias("population"))
+    latest = latest_totals(series).join(population, F.col("location").eqNullSafe(F.col("_place")), "left")
     return latest.select("location", "latest_day", "total_cases", "population",
                          F.when(F.col("population") != 0,
                                 F.col("total_cases") * 1_000_000 / F.col("population"))
@@ -115,25 +120,24 @@ def cases_per_million(series: DataFrame) -> DataFrame:
 def weekly_by_continent(series: DataFrame) -> DataFrame:
     """New cases of each continent's locations summed by week starting Monday."""
     continent = (series.filter(F.col("continent").isNotNull())
-                 .groupBy("location").agg(F.max("continent").alias("continent")))
+                 .groupBy(F.col("location").alias("_place")).agg(F.max("continent").alias("continent")))
     base = daily_new_cases(series).filter(F.col("new_cases").isNotNull())
-    joined = base.join(continent, on="location", how="inner")
+    joined = base.join(continent, F.col("location").eqNullSafe(F.col("_place")))
     return (joined.groupBy("continent", F.to_date(F.date_trunc("week", F.col("day"))).alias("week_start"))
             .agg(F.sum("new_cases").alias("new_cases"),
-                 F.count_distinct("location").alias("locations")))
+                 F.count_distinct(F.struct("location")).alias("locations")))
 
 
 def gap_fill(series: DataFrame) -> DataFrame:
-    """Every calendar day between a location's first and last total, carrying totals."""
-    totals = day_totals(series)
-    spans = totals.groupBy("location").agg(F.min("day").alias("a"), F.max("day").alias("b"))
-    days = spans.select("location", F.explode(F.sequence("a", "b")).alias("day"))
-    w = (Window.partitionBy("location").orderBy("day")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = days.join(totals, on=["location", "day"], how="left")
-    return joined.select("location", "day",
-                         F.last("total_cases", ignorenulls=True).over(w).alias("total_cases"),
-                         F.col("total_cases").isNull().alias("filled"))
+    """Every calendar day between a location's first and last total, carrying totals.
+
+    Each total stands for its own day and the days up to the next one.
+    """
+    until = F.date_sub(F.lead("day").over(Window.partitionBy("location").orderBy("day")), 1)
+    held = day_totals(series).withColumn("_until", F.coalesce(until, F.col("day")))
+    return (held.select("location", F.explode(F.sequence("day", "_until")).alias("_day"), "total_cases", "day")
+            .select("location", F.col("_day").alias("day"), "total_cases",
+                    (F.col("_day") != F.col("day")).alias("filled")))
 
 
 def negative_corrections(series: DataFrame) -> DataFrame:

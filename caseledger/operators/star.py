@@ -32,50 +32,38 @@ US_STAR = {
 }
 US_FACT_KEYS = ["date_conf", "date_death", "date_hosp"]
 
-# Numbering parameters.  The bucket count is fixed, not taken from the cluster, so
-# the same input gets the same keys on any cluster.
-KEY_BUCKETS = 1024
-# Copies of one row above this count are numbered in chunks spread over tasks.
+# Distinct rows that are numbered together, and copies of one row that a task expands.
+BUCKET_ROWS = 1 << 18
 CHUNK_ROWS = 1 << 20
 
 
-def surrogate_key(df: DataFrame, key: str = "serial_id", buckets: int = KEY_BUCKETS,
+def surrogate_key(df: DataFrame, key: str = "serial_id", bucket_rows: int = BUCKET_ROWS,
                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Number the rows of ``df`` densely from 0 to n-1, repeatably over the same input.
 
-    1. Identical rows are combined with their multiplicity (map-side partial
-       aggregation, so a row repeated a billion times costs one entry per task).
-    2. Distinct rows are hashed into a fixed number of buckets; each bucket's rows
-       are ordered by all columns and given running offsets inside the bucket.
-    3. The bucket totals (one row per bucket, a bounded table) get global offsets
-       and are broadcast back.
-    4. Each distinct row expands to its copies.  Rows with many copies are first
-       split into chunks and redistributed, so no task expands a hot row alone.
+    1. Identical rows are combined with their number of copies and written once, so the
+       input is read a single time.
+    2. Distinct rows are hashed into buckets, more of them the more rows there are; each
+       bucket's rows are ordered by all columns and get running offsets.
+    3. The bucket totals, one row per bucket, get global offsets.
+    4. Each row's copies are dealt over tasks in chunks and expanded.
     """
     columns = df.columns
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
+    buckets = counted.count() // bucket_rows + 1
     counted = counted.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
     in_bucket = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in columns]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = counted.withColumn("_local", F.sum("_copies").over(in_bucket) - F.col("_copies"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     totals = counted.groupBy("_bucket").agg(F.sum("_copies").alias("_total"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select("_bucket", (F.sum("_total").over(running) - F.col("_total")).alias("_offset"))
-    started = (local.join(F.broadcast(offsets), on="_bucket")
-               .withColumn("_start", F.col("_offset") + F.col("_local")))
-
-    small = started.filter(F.col("_copies") <= chunk_rows)
-    small_rows = small.select(*columns, F.explode(F.sequence(
-        F.col("_start"), F.col("_start") + F.col("_copies") - 1)).alias(key))
-
-    big = started.filter(F.col("_copies") > chunk_rows)
-    chunks = big.select(*columns, "_start", "_copies", F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.ceil(F.col("_copies") / chunk_rows) - 1)).alias("_chunk"))
-    chunks = chunks.repartition(F.xxhash64(*columns, F.col("_chunk")))
-    chunk_start = F.col("_start") + F.col("_chunk") * chunk_rows
-    chunk_end = F.least(chunk_start + chunk_rows, F.col("_start") + F.col("_copies")) - 1
-    big_rows = chunks.select(*columns, F.explode(F.sequence(chunk_start, chunk_end)).alias(key))
-    return small_rows.unionByName(big_rows)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    started = (counted.withColumn("_local", F.coalesce(F.sum("_copies").over(in_bucket), F.lit(0)))
+               .join(offsets, on="_bucket").withColumn("_start", F.col("_offset") + F.col("_local")))
+    chunks = started.select(*columns, F.explode(F.sequence(
+        F.col("_start"), F.col("_start") + F.col("_copies") - 1, F.lit(chunk_rows).cast("bigint"))).alias("_from"),
+        (F.col("_start") + F.col("_copies") - 1).alias("_last")).repartition("_from")
+    return chunks.select(*columns, F.explode(F.sequence(
+        "_from", F.least(F.col("_from") + chunk_rows - 1, "_last"))).alias(key))
 
 
 def project_dimension(numbered: DataFrame, mapping: list[tuple[str, str]], key: str = "serial_id") -> DataFrame:

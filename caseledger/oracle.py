@@ -488,7 +488,7 @@ pop AS (SELECT location, max(population) AS population FROM country_series
         WHERE NOT coalesce(starts_with(iso_code, 'OWID_'), false) GROUP BY location)
 SELECT l.location, l.latest_day, l.total_cases, p.population,
        CASE WHEN p.population <> 0 THEN l.total_cases * 1000000.0 / p.population END AS per_million
-FROM latest l LEFT JOIN pop p ON l.location = p.location"""
+FROM latest l LEFT JOIN pop p ON l.location IS NOT DISTINCT FROM p.location"""
 
 CASE_FATALITY = f"""WITH per_day AS (
   SELECT location, CAST({_ts('date', ('iso_date',))} AS DATE) AS day,
@@ -505,8 +505,8 @@ WEEKLY_BY_CONTINENT = f"""WITH {DAY_TOTALS.strip()},
 cont AS (SELECT location, max(continent) AS continent FROM country_series
          WHERE continent IS NOT NULL GROUP BY location)
 SELECT c.continent, CAST(date_trunc('week', d.day) AS DATE) AS week_start,
-       CAST(sum(d.new_cases) AS BIGINT) AS new_cases, count(DISTINCT d.location) AS locations
-FROM daily d JOIN cont c ON d.location = c.location
+       CAST(sum(d.new_cases) AS BIGINT) AS new_cases, count(DISTINCT [d.location]) AS locations
+FROM daily d JOIN cont c ON d.location IS NOT DISTINCT FROM c.location
 WHERE d.new_cases IS NOT NULL GROUP BY ALL"""
 
 GAP_FILL = f"""WITH {DAY_TOTALS.strip()},
@@ -516,7 +516,7 @@ SELECT d.location, d.day,
        last_value(t.total_cases IGNORE NULLS) OVER (PARTITION BY d.location ORDER BY d.day
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_cases,
        t.total_cases IS NULL AS filled
-FROM days d LEFT JOIN day_totals t ON d.location = t.location AND d.day = t.day"""
+FROM days d LEFT JOIN day_totals t ON d.location IS NOT DISTINCT FROM t.location AND d.day = t.day"""
 
 DOUBLING_TIME = f"""WITH {DAY_TOTALS.strip()},
 halves AS (

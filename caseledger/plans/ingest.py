@@ -8,6 +8,7 @@ rejected, so the quarantine write runs only when a feed actually rejected rows.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from caseledger.operators.normalize import (
     normalize_province_report, normalize_state_testing, normalize_us_counts,
     normalize_world_snapshot,
 )
+from caseledger.plans.together import run_together
 from caseledger.plans.warehouse import LOAD_COLUMN, Warehouse
 from caseledger.schemas import STG_US_COLUMNS, STG_WORLD_COLUMNS
 from caseledger.sources.api import explode_envelope
@@ -98,26 +100,26 @@ def ingest_api_summary(warehouse: Warehouse, api_documents: DataFrame) -> DataFr
 def ingest_object_store_feeds(warehouse: Warehouse, listing: DataFrame, province_reports: DataFrame,
                               state_testing: DataFrame, country_series: DataFrame) -> DataFrame:
     """Route bucket objects to the province, testing and series feeds and load them."""
-    results = [
-        load_feed(warehouse, province_candidates(province_reports, listing), "province", "stg_world",
-                  "quarantine_world", STG_WORLD_COLUMNS),
-        load_feed(warehouse, testing_candidates(state_testing, listing), "testing", "stg_us",
-                  "quarantine_us", STG_US_COLUMNS),
-        load_feed(warehouse, series_candidates(country_series, listing), "series", "stg_world",
-                  "quarantine_world", STG_WORLD_COLUMNS),
-    ]
+    results = run_together([
+        partial(load_feed, warehouse, province_candidates(province_reports, listing), "province", "stg_world",
+                "quarantine_world", STG_WORLD_COLUMNS),
+        partial(load_feed, warehouse, testing_candidates(state_testing, listing), "testing", "stg_us",
+                "quarantine_us", STG_US_COLUMNS),
+        partial(load_feed, warehouse, series_candidates(country_series, listing), "series", "stg_world",
+                "quarantine_world", STG_WORLD_COLUMNS),
+    ])
     return _report(warehouse.spark, results)
 
 
 def ingest_archive_feeds(warehouse: Warehouse, archive_lines: DataFrame,
                          as_of: str = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
     """Parse archived CSV members by header and load US counts and the world snapshot."""
-    results = [
-        load_feed(warehouse, us_counts_candidates(archive_lines), "us_counts", "stg_us",
-                  "quarantine_us", STG_US_COLUMNS),
-        load_feed(warehouse, snapshot_candidates(archive_lines, as_of), "world_snapshot", "stg_world",
-                  "quarantine_world", STG_WORLD_COLUMNS),
-    ]
+    results = run_together([
+        partial(load_feed, warehouse, us_counts_candidates(archive_lines), "us_counts", "stg_us",
+                "quarantine_us", STG_US_COLUMNS),
+        partial(load_feed, warehouse, snapshot_candidates(archive_lines, as_of), "world_snapshot", "stg_world",
+                "quarantine_world", STG_WORLD_COLUMNS),
+    ])
     return _report(warehouse.spark, results)
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from caseledger.operators import quality
 from caseledger.plans import ingest
 from caseledger.plans.ingest import ingest_api_summary, ingest_archive_feeds, ingest_object_store_feeds
 from caseledger.plans.star_load import load_star_us, load_star_world
+from caseledger.plans.together import run_together
 from caseledger.plans.warehouse import Warehouse
 from caseledger.schemas import (
     STG_US_COLUMNS, STG_WORLD_COLUMNS, US_DIMENSIONS, WAREHOUSE_TABLES, WORLD_DIMENSIONS,
@@ -19,10 +22,11 @@ def load_all_feeds(warehouse: Warehouse, feeds: FeedTables,
                    tables: tuple[str, ...] = ("stg_world", "stg_us")) -> None:
     """Load every feed of the given staging tables (both by default), as the ingest jobs do."""
     if tables == ("stg_world", "stg_us"):
-        ingest_api_summary(warehouse, feeds.api_documents)
-        ingest_object_store_feeds(warehouse, feeds.object_listing, feeds.province_reports,
-                                  feeds.state_testing, feeds.country_series)
-        ingest_archive_feeds(warehouse, feeds.archive_lines)
+        run_together([
+            partial(ingest_api_summary, warehouse, feeds.api_documents),
+            partial(ingest_object_store_feeds, warehouse, feeds.object_listing, feeds.province_reports,
+                    feeds.state_testing, feeds.country_series),
+            partial(ingest_archive_feeds, warehouse, feeds.archive_lines)])
         return
     listing = feeds.object_listing
     world = [("api", lambda: ingest.api_candidates(feeds.api_documents)),
@@ -31,20 +35,21 @@ def load_all_feeds(warehouse: Warehouse, feeds: FeedTables,
              ("world_snapshot", lambda: ingest.snapshot_candidates(feeds.archive_lines))]
     us = [("testing", lambda: ingest.testing_candidates(feeds.state_testing, listing)),
           ("us_counts", lambda: ingest.us_counts_candidates(feeds.archive_lines))]
+    loads = []
     if "stg_world" in tables:
-        for feed, tagged in world:
-            ingest.load_feed(warehouse, tagged(), feed, "stg_world", "quarantine_world", STG_WORLD_COLUMNS)
+        loads += [partial(ingest.load_feed, warehouse, tagged(), feed, "stg_world", "quarantine_world",
+                          STG_WORLD_COLUMNS) for feed, tagged in world]
     if "stg_us" in tables:
-        for feed, tagged in us:
-            ingest.load_feed(warehouse, tagged(), feed, "stg_us", "quarantine_us", STG_US_COLUMNS)
+        loads += [partial(ingest.load_feed, warehouse, tagged(), feed, "stg_us", "quarantine_us", STG_US_COLUMNS)
+                  for feed, tagged in us]
+    run_together(loads)
 
 
 def build_warehouse(warehouse: Warehouse, feeds: FeedTables) -> None:
     """Reset every table, ingest every feed and load both stars."""
     warehouse.reset_tables(WAREHOUSE_TABLES + ["quarantine_world", "quarantine_us"])
     load_all_feeds(warehouse, feeds)
-    load_star_world(warehouse)
-    load_star_us(warehouse)
+    run_together([partial(load_star_world, warehouse), partial(load_star_us, warehouse)])
 
 
 def audit_warehouse(warehouse: Warehouse) -> DataFrame:

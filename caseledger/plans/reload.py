@@ -7,31 +7,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.plans.warehouse import Warehouse
+from caseledger.plans.warehouse import LOAD_COLUMN, Warehouse
 
 REPORT_SCHEMA = "attempt string, published boolean, problems string, rows_written bigint, rows_visible bigint"
 
 
-def staging_validator(warehouse: Warehouse, table: str, max_shrink: float = 0.5,
+def staging_validator(warehouse: Warehouse, table: str,
                       max_null_dates: float = 0.05) -> Callable[[DataFrame], list[str]]:
     """Checks a new version against the current one before it is published.
 
     * the version has rows;
-    * it has at least ``1 - max_shrink`` of the current row count (a truncated feed
-      must not replace a full table);
+    * every load of the current version (one per feed) has at least as many rows in
+      the new one: feeds only grow, so a shorter or missing feed was cut off;
     * at most ``max_null_dates`` of its rows lack a date.
     """
+    def rows_by_load(rows: DataFrame) -> dict[str, tuple[int, int]]:
+        counted = rows.groupBy(LOAD_COLUMN).agg(F.count(F.lit(1)), F.count_if(F.col("date").isNull()))
+        return {load: (rows, undated) for load, rows, undated in counted.collect()}
+
     def validate(candidate: DataFrame) -> list[str]:
-        current = warehouse.read(table).count()
-        stats = candidate.agg(F.count(F.lit(1)).alias("n"),
-                              F.count_if(F.col("date").isNull()).alias("nulls")).first()
-        problems = []
-        if stats["n"] == 0:
-            problems.append("empty")
-        if current and stats["n"] < (1 - max_shrink) * current:
-            problems.append(f"shrinks from {current} to {stats['n']} rows")
-        if stats["n"] and stats["nulls"] > max_null_dates * stats["n"]:
-            problems.append(f"{stats['nulls']} rows without a date")
+        current, new = rows_by_load(warehouse.read(table, with_load_id=True)), rows_by_load(candidate)
+        total, undated = (sum(counts[i] for counts in new.values()) for i in (0, 1))
+        problems = [] if total else ["empty"]
+        for load, (rows, _) in sorted(current.items()):
+            if new.get(load, (0, 0))[0] < rows:
+                problems.append(f"{load} shrinks from {rows} to {new.get(load, (0, 0))[0]} rows")
+        if undated > max_null_dates * total:
+            problems.append(f"{undated} rows without a date")
         return problems
     return validate
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from caseledger.operators.star import (
     US_FACT_KEYS, US_REASSEMBLY, US_STAR, WORLD_FACT_KEYS, WORLD_REASSEMBLY, WORLD_STAR,
     project_dimension, project_fact, reassemble, surrogate_key,
 )
+from caseledger.plans.together import run_together
 from caseledger.plans.warehouse import Warehouse
 
 ROW_COUNT_SCHEMA = "table_name string, row_count bigint"
@@ -24,11 +26,9 @@ def _load_star(warehouse: Warehouse, staging: str, star: dict, fact: str, fact_k
     numbered_path = f"{warehouse.root}/_work/{staging}_numbered-{uuid.uuid4().hex[:12]}"
     surrogate_key(warehouse.read(staging)).write.mode("errorifexists").parquet(numbered_path)
     numbered = spark.read.parquet(numbered_path)
-    counts = []
-    for table, mapping in star.items():
-        counts.append((table, warehouse.append(table, project_dimension(numbered, mapping))["rows"]))
-    written = warehouse.append(fact, project_fact(numbered, fact_keys), sort_by=["serial_id"])
-    counts.append((fact, written["rows"]))
+    loads = [partial(warehouse.append, table, project_dimension(numbered, mapping)) for table, mapping in star.items()]
+    loads.append(partial(warehouse.append, fact, project_fact(numbered, fact_keys), sort_by=["serial_id"]))
+    counts = [(table, written["rows"]) for table, written in zip([*star, fact], run_together(loads))]
     return spark.createDataFrame(counts, ROW_COUNT_SCHEMA)
 
 

@@ -107,8 +107,8 @@ class Warehouse:
         return df.select(*self.schema(table).fieldNames())
 
     # -- writes -------------------------------------------------------------
-    def _conformed(self, table: str, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields])
+    def _conformed(self, table: str, df: DataFrame, *more: str) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields], *more)
 
     def append(self, table: str, df: DataFrame, load_id: str | None = None,
                sort_by: list[str] | None = None) -> dict[str, int]:
@@ -122,15 +122,16 @@ class Warehouse:
         return self._write(table, df, f"{self.location(table)}/{LOAD_COLUMN}={load_id}", "overwrite")
 
     def _write(self, table: str, df: DataFrame, path: str, mode: str,
-               sort_by: list[str] | None = None) -> dict[str, int]:
+               sort_by: list[str] | None = None, by_load: bool = False) -> dict[str, int]:
         observation = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
-        out = self._conformed(table, df)
+        loads = [LOAD_COLUMN] if by_load else []
+        out = self._conformed(table, df, *loads)
         if sort_by:
             # Range partitioning samples its input in a separate job, so the count is
             # observed after the exchange, where only the write itself passes.
             out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-        out.write.mode(mode).parquet(path)
+        out.write.mode(mode).partitionBy(*loads).parquet(path)
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return {"rows": int(observation.get.get("rows", 0))}
 
@@ -143,16 +144,20 @@ class Warehouse:
                sort_by: list[str] | None = None) -> dict:
         """Write a whole new version, validate it, and publish it only if valid.
 
-        ``validate`` gets the new version as a DataFrame and returns a list of
+        With a ``load_id`` column in ``df``, each load gets its own folder.
+        ``validate`` gets the new version with its ``load_id`` and returns a list of
         problems; when the list is empty the catalog pointer moves to the new
         version, otherwise the old version stays visible and the new one is left
         unpublished.
         """
         location = self._new_generation(table)
         self._write_empty(table, location)
-        written = self._write(table, df, f"{location}/{LOAD_COLUMN}=full", "errorifexists", sort_by)
+        if LOAD_COLUMN in df.columns:
+            written = self._write(table, df, location, "append", sort_by, by_load=True)
+        else:
+            written = self._write(table, df, f"{location}/{LOAD_COLUMN}=full", "errorifexists", sort_by)
         schema = T.StructType(self.schema(table).fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-        candidate = self.spark.read.schema(schema).parquet(location).select(*self.schema(table).fieldNames())
+        candidate = self.spark.read.schema(schema).parquet(location)
         problems = validate(candidate) if validate else []
         if not problems:
             self._point(table, location)

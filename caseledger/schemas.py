@@ -85,8 +85,9 @@ TABLES: dict[str, T.StructType] = {
     "country_latest": _fields([("country", STR), ("as_of", TS), ("total_confirmed", LONG),
                                ("total_deaths", LONG)]),
     "hourly_fetch_status": _fields([("hour_start", T.TimestampType()), ("status", INT),
-                                    ("fetches", LONG), ("retries", LONG), ("batch_id", LONG)]),
-    "daily_report_counts": _fields([("day", T.DateType()), ("reports", LONG)]),
+                                    ("fetches", LONG), ("retries", LONG)]),
+    "daily_report_counts": _fields([("day", T.DateType()), ("reports", LONG),
+                                    ("last_report", T.TimestampNTZType())]),
 }
 
 # The eleven tables of the warehouse proper, in creation order.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,20 +33,29 @@ def build_session(app_name: str = "caseledger", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and keep their tables under this folder, because a
-    machine-local temporary folder is not visible to other executors.  When the
-    session names no checkpoint folder, a ``caseledger-work`` folder under the
-    session's SQL warehouse location (``spark.sql.warehouse.dir``, where the
-    cluster keeps its tables) is used instead.
+    Jobs cut lineage and keep their tables under this folder, because a machine-local
+    folder is not visible to other executors.  A session that names none is refused.
     """
-    conf_value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    folder = conf_value or current
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/caseledger-work"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return folder.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/caseledger/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def share_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once for a session, so that their Python workers can import it."""
+    context = spark.sparkContext
+    if getattr(context, "_caseledger_shared", False):
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="caseledger-library-")) / "caseledger.zip"
+    with zipfile.ZipFile(archive, "w") as packed:
+        for source in sorted(package.rglob("*.py")):
+            packed.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    context._caseledger_shared = True

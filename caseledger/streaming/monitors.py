@@ -1,18 +1,18 @@
 """Streaming monitors and keyed upserts over the API fetch log and province reports.
 
 Every job runs with ``availableNow``: it processes what has landed, checkpoints,
-and stops.  Results are merged into keyed warehouse tables inside ``foreachBatch``;
-each merge is a max over a total order, so replaying a batch after a failure
-leaves the table unchanged.
+and stops.  Latest states are merged into keyed warehouse tables inside
+``foreachBatch`` as a max over a total order, and counts are written as a load for
+each batch, so replaying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseledger.functions.times import ALL_FORMATS, parse_timestamp
+from caseledger.functions.times import ALL_FORMATS, parse_timestamp, utc_hour
 from caseledger.operators.series import PLACE
 from caseledger.plans.warehouse import Warehouse
 from caseledger.sources.api import explode_envelope
@@ -64,27 +64,23 @@ def _merge_greatest(warehouse: Warehouse, table: str, updates: DataFrame, keys:
 
 # -- hourly fetch outcomes ------------------------------------------------------------------
 
-def hourly_fetch_status(warehouse: Warehouse, landing: str, checkpoint: str,
-                        lateness: str = "1 hour") -> DataFrame:
+def hourly_fetch_status(warehouse: Warehouse, landing: str, checkpoint: str) -> DataFrame:
     """Fetch outcomes per UTC hour and status, maintained as fetches stream in.
 
-    A watermark closes each hour once ``lateness`` has passed; its state is then
-    dropped, so state stays bounded by the open hours.  Every batch upserts the
-    hours it changed, the latest batch winning per key.
+    Every batch writes its own counts as one load, which a replay of the batch replaces.
+    An hour is the sum of its loads, so a fetch counts however late it lands.
     """
     warehouse.create_tables(["hourly_fetch_status"])
-    counts = (fetch_stream(warehouse.spark, landing)
-              .withWatermark("fetched_at", lateness)
-              .groupBy(F.window("fetched_at", "1 hour"), "status")
-              .agg(F.count(F.lit(1)).alias("fetches"), F.count_if(F.col("attempt") > 1).alias("retries"))
-              .select(F.col("window.start").alias("hour_start"), "status", "fetches", "retries"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _merge_greatest(warehouse, "hourly_fetch_status", updates, ["hour_start", "status"], ["batch_id"])
+        counts = (batch.filter(F.col("fetched_at").isNotNull())
+                  .groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"), "status")
+                  .agg(F.count(F.lit(1)).alias("fetches"), F.count_if(F.col("attempt") > 1).alias("retries")))
+        warehouse.write_batch("hourly_fetch_status", counts, f"batch-{batch_id:08d}")
 
-    _run(counts, "hourly_fetch_status", checkpoint, "update", handle)
-    return warehouse.read("hourly_fetch_status").drop("batch_id")
+    _run(fetch_stream(warehouse.spark, landing), "hourly_fetch_status", checkpoint, "append", handle)
+    return (warehouse.read("hourly_fetch_status").groupBy("hour_start", "status")
+            .agg(F.sum("fetches").alias("fetches"), F.sum("retries").alias("retries")))
 
 
 # -- latest totals per country ----------------------------------------------------------------
@@ -141,36 +137,27 @@ def upsert_place_state(warehouse: Warehouse, landing: str, checkpoint: str) -> D
 
 # -- report counts per day, finalised by a watermark --------------------------------------------
 
-def _event_time(ntz: Column) -> Column:
-    """A timestamp without zone as the instant it names in UTC (for event-time windows)."""
-    seconds = (F.unix_date(F.to_date(ntz)).cast("bigint") * 86400 + F.hour(ntz) * 3600
-               + F.minute(ntz) * 60 + F.second(ntz))
-    return F.timestamp_seconds(seconds)
-
-
 def daily_report_counts(warehouse: Warehouse, landing: str, checkpoint: str,
                         lateness: str = "3 days") -> DataFrame:
-    """Province reports per report day, each day emitted once no late data can arrive.
+    """``day, reports, final``: province reports per report day.
 
-    Append mode with a watermark: a day is final once the greatest report time
-    seen is ``lateness`` past its end.  Reports older than the watermark are late
-    and dropped by design; days still open when the stream stops are emitted by a
-    later run once newer data advances the watermark.
+    The watermark trails the greatest report time seen by ``lateness``.  A day is final
+    once the watermark has passed its end.  Reports that come later still are added to
+    their day, which is then issued again, so the counts always sum to all reports.
     """
     warehouse.create_tables(["daily_report_counts"])
     lines = landed_lines(warehouse.spark, landing)
-    events = (lines.filter(feed_of_path(F.col("path")) == "province")
-              .withColumn("report_time", parse_timestamp(F.col("last_update"), ALL_FORMATS))
-              .filter(F.col("report_time").isNotNull())
-              .withColumn("event_time", _event_time(F.col("report_time"))))
-    counts = (events.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 day"))
-              .agg(F.count(F.lit(1)).alias("reports"))
-              .select(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400)
-                                            .cast("int")).alias("day"), "reports"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        warehouse.write_batch("daily_report_counts", batch, f"batch-{batch_id:08d}")
-
-    _run(counts, "daily_report_counts", checkpoint, "append", handle)
-    return warehouse.read("daily_report_counts")
+        counts = (batch.withColumn("report_time", parse_timestamp(F.col("last_update"), ALL_FORMATS))
+                  .filter(F.col("report_time").isNotNull())
+                  .groupBy(F.to_date("report_time").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("reports"), F.max("report_time").alias("last_report")))
+        warehouse.write_batch("daily_report_counts", counts, f"batch-{batch_id:08d}")
+
+    _run(lines.filter(feed_of_path(F.col("path")) == "province"), "daily_report_counts", checkpoint, "append", handle)
+    loads = warehouse.read("daily_report_counts")
+    newest = loads.agg(F.max("last_report")).first()[0]
+    watermark = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}")
+    return (loads.groupBy("day").agg(F.sum("reports").alias("reports"))
+            .withColumn("final", F.date_add("day", 1).cast("timestamp_ntz") <= watermark))

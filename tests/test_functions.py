@@ -59,3 +59,15 @@ def test_csv_fields_quotes_and_empties(spark):
 def test_trim_unicode_white_space(spark):
     got = _one_column(spark, ["  Oster ", "  a b  ", "x"], trim_unicode)
     assert got == ["Oster", "a b", "x"]
+
+
+def test_numbers_are_cut_not_rounded_and_line_ends_are_junk(spark):
+    values = ["12.9999999999", "0.9999999999", "-7.99999999999999", "12\n", "1.5e3", "9.99e0"]
+    assert _one_column(spark, values, parse_number) == [12, 0, -7, None, 1500, 9]
+    assert _one_column(spark, ["3/22/20\n", "20200405\n", "2020-04-05\n"], parse_timestamp) == [None] * 3
+
+
+def test_quoted_fields_of_any_length_are_split(spark):
+    long, doubled = "x" * 100_000, '""' * 50_000
+    rows = _one_column(spark, [f'"{long}",b', f'a,"{doubled}"', '"a\nb",,"c"""'], csv_fields)
+    assert rows == [[long, "b"], ["a", '"' * 50_000], ["a\nb", None, 'c"']]

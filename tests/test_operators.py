@@ -78,10 +78,10 @@ def test_surrogate_key_is_dense_and_repeatable(spark):
     base = spark.range(0, 500).select((F.col("id") % 37).alias("a"), (F.col("id") % 5).alias("b"))
     skewed = base.unionByName(spark.range(0, 300).select(F.lit(1).cast("bigint").alias("a"),
                                                          F.lit(1).cast("bigint").alias("b")))
-    first = surrogate_key(skewed, buckets=16, chunk_rows=7)
+    first = surrogate_key(skewed, bucket_rows=4, chunk_rows=7)
     ids = sorted(r.serial_id for r in first.collect())
     assert ids == list(range(800))
-    again = surrogate_key(skewed.repartition(13), buckets=16, chunk_rows=7)
+    again = surrogate_key(skewed.repartition(13), bucket_rows=4, chunk_rows=7)
     key = lambda r: (r.a, r.b, r.serial_id)
     assert sorted(map(key, first.collect())) == sorted(map(key, again.collect()))
 
