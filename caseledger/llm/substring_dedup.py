@@ -34,8 +34,8 @@ LENGTH = 50
 RUN = 16
 FILTER_BITS = 28
 #: Text bytes that are gathered before they are sent, and that one part answers for.
-BATCH_BYTES = 24 << 20
-PART_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: No byte of UTF-8 text, so it can't be part of a match.
 _BREAK = np.uint8(0xFF)
 
@@ -271,7 +271,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                        F.xxhash64(key, text).alias("name"))
     known = docs.where("key IS NOT NULL AND text IS NOT NULL")
     total = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
-    parts_log = min(max(int(total) // (4 * PART_BYTES), 1).bit_length() - 1, FILTER_BITS - 8)
+    parts_log = min(max(int(total) // (16 * PART_BYTES), 1).bit_length() - 1, FILTER_BITS - 8)
     repeated = spark.sparkContext.broadcast(_repeated_groups(known, length, parts_log))
     _send_pieces(known, repeated, length, int(total) // PART_BYTES + 1).write.parquet(f"{folder}/pieces")
     sent = spark.read.parquet(f"{folder}/pieces")
