@@ -33,7 +33,8 @@ LENGTH = 50
 #: Bytes of the runs whose hashes name groups.
 RUN = 16
 FILTER_BITS = 28
-#: Text bytes that are gathered before they are sent, and that one part answers for.
+#: Text bytes that are searched at once, that are gathered before they are sent, and that one part answers for.
+SLICE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 PART_BYTES = 4 << 20
 #: No byte of UTF-8 text, so it can't be part of a match.
@@ -67,7 +68,7 @@ def _pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _batches(docs: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[pa.Array]]]:
     """Texts in slices of a few megabytes with their other columns."""
     for batch in docs:
-        for first, end in text_slices(batch.column(0)):
+        for first, end in text_slices(batch.column(0), SLICE_BYTES):
             yield batch.column(0).slice(first, end - first), [column.slice(first, end - first)
                                                               for column in batch.columns[1:]]
 
@@ -253,7 +254,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans.append(len(begins or ()))
             yield pa.RecordBatch.from_arrays(
                 [*others, pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(kept, pa.binary())], names=[*batch.schema.names[3:], "n_bytes", "n_removed", "n_spans", "kept"])
+                 pa.array(kept, pa.binary())],
+                names=[*batch.schema.names[3:], "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -271,7 +273,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                        F.xxhash64(key, text).alias("name"))
     known = docs.where("key IS NOT NULL AND text IS NOT NULL")
     total = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
-    parts_log = min(max(int(total) // (16 * PART_BYTES), 1).bit_length() - 1, FILTER_BITS - 8)
+    parts_log = min(max(int(total) // (4 * PART_BYTES), 1).bit_length() - 1, FILTER_BITS - 8)
     repeated = spark.sparkContext.broadcast(_repeated_groups(known, length, parts_log))
     _send_pieces(known, repeated, length, int(total) // PART_BYTES + 1).write.parquet(f"{folder}/pieces")
     sent = spark.read.parquet(f"{folder}/pieces")
