@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _to_smallest(links: DataFrame) -> DataFrame:
     """(node, other, low) for every link: ``low`` is the smallest of the node and its neighbours."""
     low = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-    return (links.select(F.col("a").alias("_node"), F.col("b").alias("other")).join(low, F.col("_node") == F.col("node"))
+    return (links.select(F.col("a").alias("_node"), F.col("b").alias("other"))
+            .join(low, F.col("_node") == F.col("node"))
             .select("node", "other", F.least("node", "low").alias("low")))
 
 

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns, fetch_numbers, least_count, least_of, typed_batch
+from caseledger.llm.columns import add_text_columns, fetch_numbers, least_count, typed_batch
+from caseledger.llm.counting import by_part, most_frequent
 from caseledger.llm.packing import look_up, pack, pack_sorted, summed, unpack, unpack_sorted
-from caseledger.llm.words import mix, split_words, text_bytes, text_slices
+from caseledger.llm.words import split_words, text_bytes, text_slices
 from caseledger.session import run_folder
 
 #: Bounds on what every task holds of the word and pair counts, about 50 MB together.
@@ -82,15 +83,6 @@ def _pair_keys(rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (before.astype(np.uint64) << np.uint64(20)) | numbers.astype(np.uint64)
 
 
-def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each part, which keys belong to it, in their order."""
-    part = (mix(keys) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    return ((number, order[cuts[number]:cuts[number + 1]]) for number in range(parts)
-            if cuts[number] < cuts[number + 1])
-
-
 def _count_words(docs: DataFrame) -> DataFrame:
     """(word, n, partial): training tokens of every word, and how many of them aren't held out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +104,7 @@ def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
     def flush(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         keys = np.concatenate([keys for keys, _ in found])
         keys, n, partial = summed(keys, np.ones(len(keys), np.int64), np.concatenate([kept for _, kept in found]))
-        rows = [(number, pack_sorted(keys[at]), pack(n[at]), pack(partial[at])) for number, at in _by_part(keys, parts)]
+        rows = [(number, pack_sorted(keys[at]), pack(n[at]), pack(partial[at])) for number, at in by_part(keys, parts)]
         yield typed_batch(schema, *zip(*rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +197,7 @@ def _score(docs: DataFrame, pairs: DataFrame, model, parts: int) -> DataFrame:
         yield typed_batch(schema, [batch % parts], [batch], [pack(names)], [b""], [b""], [done.tobytes()])
         rows, keys = rows[~known], keys[~known]
         sent = []
-        for number, at in _by_part(keys, parts):
+        for number, at in by_part(keys, parts):
             own, lengths = np.unique(rows[at], return_counts=True)
             sent.append((number, batch, pack(names[own]), pack(lengths), pack(keys[at]), b""))
         if sent:
@@ -288,7 +280,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     parts = int(total) // PART_WORDS + 1
     pairs = written(_count_pairs(learned, shared_words, parts), "pairs")
     weights = _learn_weights(pairs, spark.sparkContext.broadcast(by_number(words.partial, partial, ends[1])), partial)
-    top, top_counts = _frequent_pairs(pairs)
+    top, top_counts = most_frequent(pairs, MOST_PAIRS)
     model = spark.sparkContext.broadcast(Model(words, by_number(words.counts, total, ends[0]), total,
                                                weights, top, top_counts))
     scores = _score(docs, pairs, model, parts)
@@ -326,27 +318,3 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("logs") + rare_logs - F.col("n_tokens") * all_tokens).alias("base_score"),
                     (F.col("score") / F.col("copies") + rare_logs - F.size("rare") * all_rare).alias("score")))
-
-
-def _frequent_pairs(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent pairs in ascending order and their counts."""
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in batch.column(0).to_pylist():
-                step, times = np.unique((np.log2(unpack(n)) * 4).astype(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([step, times], names=["step", "times"])
-
-    octaves = (pairs.select("n").mapInArrow(steps, "step bigint, times bigint").groupBy("step")
-               .agg(F.sum("times").alias("times")))
-    least = least_of(*fetch_numbers(octaves), MOST_PAIRS)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                n = unpack(n).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([unpack_sorted(keys)[n >= least].view(np.int64), n[n >= least]],
-                                                 names=["pair", "n"])
-
-    top, n = fetch_numbers(pairs.select("keys", "n").mapInArrow(choose, "pair bigint, n bigint"))
-    order = np.argsort(top)
-    return top[order].view(np.uint64), n[order]

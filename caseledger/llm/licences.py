@@ -32,7 +32,8 @@ TEMPLATES = [
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
@@ -42,7 +43,8 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                     "License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                      "License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -89,7 +91,8 @@ def find_licences(docs: DataFrame, text: str = "text", templates: list[tuple[str
         words = F.filter(F.split(F.lower(line["text"]), "[^a-z0-9]+"), lambda word: word != "")
         return _with(words, lambda words: _with(_bigrams(words), lambda pairs: rate(pairs, line)))
 
-    lines = F.transform(F.split(F.col(text), "\n"), lambda line, at: F.struct((at + 1).alias("line"), line.alias("text")))
+    lines = F.transform(F.split(F.col(text), "\n"),
+                        lambda line, at: F.struct((at + 1).alias("line"), line.alias("text")))
     whole = F.when(F.col(text).contains("\n"), F.array(F.struct(F.lit(0).alias("line"), F.col(text).alias("text"))))
     sized = F.filter(F.concat(lines, F.coalesce(whole, F.array().cast("array<struct<line:int,text:string>>"))),
                      lambda line: F.regexp_count(line["text"], F.lit("[A-Za-z0-9]+")).between(fewest, most))

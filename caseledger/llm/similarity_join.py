@@ -21,18 +21,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns, fetch_numbers, least_count
+from caseledger.llm.columns import add_text_columns
 from caseledger.llm.components import connected_components
+from caseledger.llm.counting import COUNTED, add_counts, count_keys, most_frequent
+from caseledger.llm.packing import look_up
 from caseledger.llm.words import mix, shingles, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 ORDERS = 3
-#: A token in this many documents counts as frequent, and at most ``MOST_FREQUENT`` do: as the counts rise, so does
-#: the bar, which bounds the list that every task holds to 32 MB.
-FREQUENT = 2
+#: Tokens that come last in every order: those of two documents or more, or if they are too many, the most frequent.
+#: The bound keeps the list that every task holds to 32 MB.
 MOST_FREQUENT = 1 << 22
+#: Low bits of a token's hash that its count leaves out.
+SHORTENED = np.uint64(24)
+#: Text bytes whose tokens are counted together.
+PART_BYTES = 24 << 20
 
 
 def token_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -60,32 +65,31 @@ def prefix(tokens: np.ndarray, frequent: np.ndarray, order: int, percent: int) -
     length = len(tokens) - (percent * len(tokens) + 99) // 100 + 1
     places = mix(tokens + np.uint64(order * 0x9E3779B97F4A7C15 % (1 << 64))) if order else tokens
     if len(frequent):
-        late = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+        late = look_up(tokens >> SHORTENED, frequent)[1]
         places = (places >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63))
     return tokens[np.argpartition(places, length - 1)[:length]] if length < len(tokens) else tokens
 
 
 def _frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
-    """Tokens of many documents, counted among the third of each set that prefixes are taken from."""
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shortened hashes of tokens that occur in many documents, counted over all of them."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
+    parts = int(size) // PART_BYTES + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            tokens = [tokens[:len(tokens) // 3 + 1] for tokens in token_sets(batch.column(0), words)]
-            yield pa.RecordBatch.from_arrays([np.concatenate([np.zeros(0, np.uint64), *tokens]).view(np.int64)],
-                                             names=["token"])
-
-    counted = (docs.select("text").mapInArrow(_sliced(leading), "token bigint").groupBy("token").count()
-               .where(F.col("count") >= FREQUENT).checkpoint())
-    least = least_count(counted.select(F.col("count").alias("n")), MOST_FREQUENT)
-    tokens, = fetch_numbers(counted.where(F.col("count") >= least).select("token"))
-    return np.sort(tokens.view(np.uint64))
-
-
-def _sliced(run):
-    """``run`` over batches cut into slices of a few megabytes of text."""
-    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return run(batch.slice(first, end - first) for batch in batches
-                   for first, end in text_slices(batch.column(0)))
-    return over
+            for first, end in text_slices(batch.column(0)):
+                texts = batch.column(0).slice(first, end - first)
+                found += [tokens >> SHORTENED for tokens in token_sets(texts, words)]
+                held += text_bytes(texts)[1][-1]
+                if held >= PART_BYTES:
+                    yield from count_keys(found, parts)
+                    found, held = [], 0
+        yield from count_keys(found, parts)
+
+    counted = (docs.select("text").mapInArrow(count, COUNTED).groupBy("part").applyInArrow(add_counts, COUNTED)
+               .checkpoint())
+    return most_frequent(counted, MOST_FREQUENT)[0]
 
 
 def _once_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

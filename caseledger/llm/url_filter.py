@@ -78,7 +78,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
                                                      F.xxhash64(redirect_target(target)).alias("b"))
               for target in targets]
     aliases = connected_components(reduce(DataFrame.union, edges))
-    decided = (nodes.select(F.xxhash64(url).alias("_node"), ruled["verdict"].alias("_ruled")).where("_ruled IS NOT NULL")
+    decided = (nodes.select(F.xxhash64(url).alias("_node"), ruled["verdict"].alias("_ruled"))
+               .where("_ruled IS NOT NULL")
                .join(aliases, F.col("_node") == F.col("node"))
                .groupBy(F.col("component").alias("_decided"))
                .agg(F.bool_or(F.col("_ruled") == "allow").alias("_allowed")))
