@@ -16,6 +16,7 @@ together:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,8 +136,9 @@ def _send_pieces(docs: DataFrame, repeated, length: int, parts: int) -> DataFram
         cuts = np.searchsorted(part[lowest], np.arange(parts + 1))
         for own in np.flatnonzero(np.diff(cuts)):
             low, high = lowest[cuts[own]:cuts[own + 1]], highest[cuts[own]:cuts[own + 1]]
-            yield typed_batch(schema, [own], [batch], [data[_ranges(start[low], end[low] - start[low])].tobytes()],
-                              [pack(end[low] - start[low])], [pack(key[low])], [pack(key[high])], [cuts[own]])
+            text = zlib.compress(data[_ranges(start[low], end[low] - start[low])].tobytes(), 1)
+            yield typed_batch(schema, [own], [batch], [text], [pack(end[low] - start[low])], [pack(key[low])],
+                              [pack(key[high])], [cuts[own]])
         yield typed_batch(schema, [-1], [batch], [pack(name)], [pack(within)], [pack(number)], [pack(key)], [0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +171,7 @@ def _ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _compare(pieces: pa.Table, length: int) -> pa.Table:
     """For each batch, the ranges of string starts in its pieces that a smaller document than some of its own has."""
     columns = {name: pieces[name].to_pylist() for name in pieces.column_names}
-    data = np.frombuffer(b"".join(columns["text"]), np.uint8)
+    data = np.frombuffer(b"".join(map(zlib.decompress, columns["text"])), np.uint8)
     sizes, low, high = (np.concatenate([unpack(value) for value in columns[name]]) for name in ("sizes", "low", "high"))
     sizes = sizes.astype(np.int64)
     start = np.cumsum(sizes) - sizes
