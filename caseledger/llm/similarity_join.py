@@ -154,15 +154,8 @@ def _meetings(postings: DataFrame, components: DataFrame, percent: int) -> DataF
             .select(F.col("one.name").alias("a"), F.col("two.name").alias("b")).distinct())
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
-                      percent: int = PERCENT) -> DataFrame:
-    """(key, n_shingles, component_id) for every row of ``docs``.
-
-    Texts are alike if their sets of ``words``-word shingles, A-Z taken as a-z, have a Jaccard similarity of
-    ``percent`` or more; a text with fewer words has all of them as its one shingle.  ``component_id`` is the smallest
-    key that links lead to, the row's own included.  Null texts and those without words have no shingles and no links.
-    Repeated rows and keys stay apart as rows.  Null keys are never the smallest.  An empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """(key, text_name, size, component) for every row; equal sets and linked ones share a component."""
     spark = docs.sparkSession
     folder = run_folder(spark, "similar")
 
@@ -205,10 +198,38 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = links.union(written(_alike(rest, sets, percent), "more_links"))
     components = connected_components(links)
 
-    placed = (named.join(components, F.col("name") == F.col("node"), "left")
-              .select("key", "size", F.coalesce("component", "name").alias("component")))
+    return (named.join(components, F.col("name") == F.col("node"), "left")
+            .select("key", "text_name", "size", F.coalesce("component", "name").alias("component")))
+
+
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
+                      percent: int = PERCENT) -> DataFrame:
+    """(key, n_shingles, component_id) for every row of ``docs``.
+
+    Texts are alike if their sets of ``words``-word shingles, A-Z taken as a-z, have a Jaccard similarity of
+    ``percent`` or more; a text with fewer words has all of them as its one shingle.  ``component_id`` is the smallest
+    key that links lead to, the row's own included.  Null texts and those without words have no shingles and no links.
+    Repeated rows and keys stay apart as rows.  Null keys are never the smallest.  An empty table gives an empty result.
+    """
+    placed = _grouped(docs, key, text, words, percent)
     lowest = (placed.where("component IS NOT NULL").groupBy(F.col("component").alias("_component"))
               .agg(F.min("key").alias("lowest")))
     return (placed.join(lowest, F.col("component") == F.col("_component"), "left")
             .select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
                     F.coalesce("lowest", "key").alias("component_id")))
+
+
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
+                     percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each group that links connect: the one with the smallest key.
+
+    Rows that agree in key and text are one document.  A null key comes after all others.  Texts without words are in
+    no group and stay.
+    """
+    placed = _grouped(docs, key, text, words, percent).where("component IS NOT NULL").checkpoint()
+    order = F.struct(F.col("key").isNull(), "key", "text_name")
+    kept = placed.groupBy(F.col("component").alias("_component")).agg(F.min(order).alias("_kept"))
+    dropped = (placed.join(kept, F.col("component") == F.col("_component")).where(order != F.col("_kept"))
+               .select(F.xxhash64("key", "text_name").alias("_row")).distinct())
+    return (docs.withColumn("_row", F.xxhash64(F.col(key), F.xxhash64(text))).join(dropped, "_row", "left_anti")
+            .dropDuplicates(["_row"]).drop("_row"))

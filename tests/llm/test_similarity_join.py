@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from caseledger.llm.similarity_join import similar_documents
+from caseledger.llm.similarity_join import drop_near_copies, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,3 +64,19 @@ def test_components_equal_a_comparison_of_all_pairs(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [row for row in made_up_rows(3) if row != (3, "one two three")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {}
+    for row in similar_documents(docs).collect():
+        if row.n_shingles and row.component_id is not None:
+            groups.setdefault(row.component_id, set()).add(row.doc_id)
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    found = [(row.doc_id, row.text) for row in kept.collect()]
+    assert len(found) == len(set(found)) and set(found) <= set(rows)
+    with_words = [key for key, text in found if shingle_set(text)]
+    assert len(with_words) == len({lowest for _, _, lowest in components(rows)} - {"900", "901", "902"})
+    assert {900, 901, 902} <= {key for key, _ in found} and set(groups) <= set(with_words)
