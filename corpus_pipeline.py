@@ -13,7 +13,8 @@ from caseledger.llm.decontamination import remove_benchmark_text
 from caseledger.llm.host_quality import keep_good_documents
 from caseledger.llm.mixing import mix_sources
 from caseledger.llm.personal_data import mask_personal_data
-from caseledger.session import run_folder
+from caseledger.llm.similarity_join import drop_near_copies
+from caseledger.session import run_folder, share_library
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -21,6 +22,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return keep_good_documents(docs)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return drop_near_copies(docs)
+
+
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of benchmark items."""
     return _recount(remove_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
@@ -43,6 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("filter_quality", filter_quality),
+    ("drop_near_copies", keep_one_copy),
     ("remove_benchmarks", remove_benchmarks),
     ("mask_personal_data", mask_people),
     ("mix_sources", mix),
@@ -51,6 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder`` and return the mixed corpus."""
+    share_library(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     target = run_folder(spark, "corpus")
     for place, (name, stage) in enumerate(STAGES, 1):
