@@ -14,6 +14,18 @@ from pyspark.sql.types import StructType
 from caseledger.llm.words import text_slices
 
 
+#: Rows of an Arrow batch of texts; Spark's own 10,000 long texts can take more memory than a worker has.
+BATCH_ROWS = 1000
+
+
+def bound_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session's Arrow batches bounded to ``BATCH_ROWS`` rows."""
+    setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= BATCH_ROWS:
+        conf.set(setting, BATCH_ROWS)
+    return docs
+
+
 def add_text_columns(docs: DataFrame, column: str, compute: Callable[[pa.Array], dict], added: str,
                      keep_text: bool = True) -> DataFrame:
     """``docs`` with the columns ``added`` (a DDL string), computed by ``compute`` from slices of texts.
@@ -25,7 +37,7 @@ def add_text_columns(docs: DataFrame, column: str, compute: Callable[[pa.Array],
     names = {name.lower() for name in fields.names}
     kept = [field.name for field in docs.schema if field.name.lower() not in names
             and (keep_text or field.name != column)]
-    read = docs.select(F.col(f"`{column}`").alias("_text"), *[F.col(f"`{name}`") for name in kept])
+    read = bound_batches(docs).select(F.col(f"`{column}`").alias("_text"), *[F.col(f"`{name}`") for name in kept])
     types = {field.name: to_arrow_type(field.dataType) for field in fields}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns, fetch_numbers, least_count, typed_batch
+from caseledger.llm.columns import add_text_columns, bound_batches, fetch_numbers, least_count, typed_batch
 from caseledger.llm.counting import by_part, most_frequent
 from caseledger.llm.packing import look_up, pack, pack_sorted, summed, unpack, unpack_sorted
 from caseledger.llm.words import split_words, text_bytes, text_slices
@@ -262,8 +262,9 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
         return spark.read.parquet(f"{folder}/{name}")
 
     # One in eight training texts is held out while the weights are learned.
-    docs = docs.select(F.col(text).alias("text"), F.col(key).alias("key"), F.xxhash64(key, text).alias("name"),
-                       F.coalesce(training, F.lit(True)).alias("learn"), (F.xxhash64(text) % 8 != 0).alias("counted"))
+    docs = bound_batches(docs).select(
+        F.col(text).alias("text"), F.col(key).alias("key"), F.xxhash64(key, text).alias("name"),
+        F.coalesce(training, F.lit(True)).alias("learn"), (F.xxhash64(text) % 8 != 0).alias("counted"))
     learned = docs.where("learn")
     counts = written(_count_words(learned), "words")
     total, partial, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("partial"), F.lit(0)),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import add_text_columns
+from caseledger.llm.columns import add_text_columns, bound_batches
 from caseledger.llm.components import connected_components
 from caseledger.llm.counting import COUNTED, add_counts, count_keys, most_frequent
 from caseledger.llm.packing import look_up
@@ -163,7 +163,8 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_name"))
+    docs = bound_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"),
+                                      F.xxhash64(text).alias("text_name"))
     frequent = spark.sparkContext.broadcast(_frequent_tokens(docs, words))
 
     def first_tokens(tokens: np.ndarray, order: int) -> np.ndarray:

@@ -24,11 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.llm.columns import typed_batch
+from caseledger.llm.columns import bound_batches, typed_batch
 from caseledger.llm.packing import pack, pack_sorted, summed, unpack, unpack_sorted
 from caseledger.llm.suffixes import shares_prefix, sort_suffixes
 from caseledger.llm.words import mix, span_keys, text_bytes, text_slices
-from caseledger.session import run_folder
 
 LENGTH = 50
 #: Bytes of the runs whose hashes name groups.
@@ -115,7 +114,7 @@ def _repeated_groups(docs: DataFrame, length: int, parts_log: int) -> np.ndarray
 
 
 def _send_pieces(docs: DataFrame, repeated, length: int, parts: int) -> DataFrame:
-    """Pieces of repeated groups by part, and for each batch (part -1) which documents have them where.
+    """Pieces of repeated groups by part, and for each batch (a part below 0) which documents have them where.
 
     Both kinds number a batch's different pieces alike.  Keys travel as unsigned numbers of the same order.
     """
@@ -126,7 +125,7 @@ def _send_pieces(docs: DataFrame, repeated, length: int, parts: int) -> DataFram
         if not len(start):
             return
         data, part = np.concatenate(texts), group % np.uint64(parts)
-        batch = int(mix(name[:1] + np.uint64(len(name))).view(np.int64)[0])  # the same if the task runs again
+        batch = int(mix(name).sum(dtype=np.uint64).astype(np.int64))  # the same if the task runs again
         content = span_keys(data, start, end)
         order = np.lexsort((key, content, part))
         new = np.flatnonzero(np.concatenate([[True], content[order][1:] != content[order][:-1]]))
@@ -139,7 +138,8 @@ def _send_pieces(docs: DataFrame, repeated, length: int, parts: int) -> DataFram
             text = zlib.compress(data[_ranges(start[low], end[low] - start[low])].tobytes(), 1)
             yield typed_batch(schema, [own], [batch], [text], [pack(end[low] - start[low])], [pack(key[low])],
                               [pack(key[high])], [cuts[own]])
-        yield typed_batch(schema, [-1], [batch], [pack(name)], [pack(within)], [pack(number)], [pack(key)], [0])
+        yield typed_batch(schema, [-1 - batch % (1 << 30)], [batch], [pack(name)], [pack(within)], [pack(number)],
+                          [pack(key)], [0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, kept, size = [], [], 0
@@ -168,8 +168,19 @@ def _ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+FOUND = "batch bigint, answer boolean, one binary, two binary, three binary, four binary"
+
+
 def _compare(pieces: pa.Table, length: int) -> pa.Table:
-    """For each batch, the ranges of string starts in its pieces that a smaller document than some of its own has."""
+    """For each batch, the ranges of string starts in its pieces that a smaller document than some of its own has.
+
+    A range has the piece's number, first and last start, and the smallest key.  The places of a batch's pieces pass
+    through.
+    """
+    if pieces["part"][0].as_py() < 0:
+        columns = [pieces[name] for name in ("text", "sizes", "low", "high")]
+        return pa.table([pieces["batch"], pa.array([False] * len(pieces)), *columns],
+                        names=[field.split()[0] for field in FOUND.split(", ")])
     columns = {name: pieces[name].to_pylist() for name in pieces.column_names}
     data = np.frombuffer(b"".join(map(zlib.decompress, columns["text"])), np.uint8)
     sizes, low, high = (np.concatenate([unpack(value) for value in columns[name]]) for name in ("sizes", "low", "high"))
@@ -208,19 +219,22 @@ def _compare(pieces: pa.Table, length: int) -> pa.Table:
     number = np.arange(len(kind)) + np.repeat(np.array(columns["first"]) - np.cumsum(lengths) + lengths, lengths)
     bounds = np.searchsorted(piece, np.append(0, np.cumsum(lengths)))
     begin = begins[of[first[run]]]
-    return pa.table({"batch": pa.array(columns["batch"], pa.int64()), **{
+    return pa.table({"batch": pa.array(columns["batch"], pa.int64()), "answer": [True] * len(lengths), **{
         name: [pack(values[low:high]) for low, high in zip(bounds[:-1], bounds[1:])]
-        for name, values in (("number", number[piece]), ("from", first[run] - begin), ("to", last[run] - begin),
-                             ("owner", least[first[run]]))}})
+        for name, values in (("one", number[piece]), ("two", first[run] - begin), ("three", last[run] - begin),
+                             ("four", least[first[run]]))}})
 
 
-def _resolve(places: pa.Table, answers: pa.Table, length: int) -> pa.Table:
+def _resolve(found: pa.Table, length: int) -> pa.Table:
     """(name, starts, ends) of what each document of a batch has from smaller documents."""
-    name, within, number, key = (np.concatenate([unpack(value.as_py()) for value in places[column]])
-                                 for column in ("text", "sizes", "low", "high"))
-    answered, begin, end, owner = (
-        np.concatenate([np.zeros(0, np.uint64), *[unpack(value.as_py()) for value in answers[column]]])
-        for column in ("number", "from", "to", "owner"))
+    answers = found["answer"].to_pylist()
+
+    def joined(column: str, answer: bool) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.uint64), *[unpack(value.as_py()) for value, kind
+                                                         in zip(found[column], answers) if kind == answer]])
+
+    name, within, number, key = (joined(column, False) for column in ("one", "two", "three", "four"))
+    answered, begin, end, owner = (joined(column, True) for column in ("one", "two", "three", "four"))
     order = np.argsort(answered, kind="stable")
     low, high = (np.searchsorted(answered[order], number, side=side) for side in ("left", "right"))
     at, run = np.repeat(np.arange(len(number)), high - low), order[_ranges(low, high - low)]
@@ -270,21 +284,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     empty result.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "repeats")
-    docs = docs.select(F.col(text).alias("text"), F.col(key).cast("long").alias("key"),
-                       F.xxhash64(key, text).alias("name"))
+    docs = bound_batches(docs).select(F.col(text).alias("text"), F.col(key).cast("long").alias("key"),
+                                      F.xxhash64(key, text).alias("name"))
     known = docs.where("key IS NOT NULL AND text IS NOT NULL")
     total = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
     parts_log = min(max(int(total) // (4 * PART_BYTES), 1).bit_length() - 1, FILTER_BITS - 8)
     repeated = spark.sparkContext.broadcast(_repeated_groups(known, length, parts_log))
-    _send_pieces(known, repeated, length, int(total) // PART_BYTES + 1).write.parquet(f"{folder}/pieces")
-    sent = spark.read.parquet(f"{folder}/pieces")
-    answers = (sent.where("part >= 0").groupBy("part")
-               .applyInArrow(lambda pieces: _compare(pieces, length),
-                             "batch bigint, number binary, from binary, to binary, owner binary"))
-    spans = (sent.where("part < 0").groupBy("batch").cogroup(answers.groupBy("batch"))
-             .applyInArrow(lambda places, answers: _resolve(places, answers, length),
-                           "name bigint, starts array<bigint>, ends array<bigint>")
+    spans = (_send_pieces(known, repeated, length, int(total) // PART_BYTES + 1)
+             .groupBy("part").applyInArrow(lambda pieces: _compare(pieces, length), FOUND)
+             .groupBy("batch").applyInArrow(lambda found: _resolve(found, length),
+                                            "name bigint, starts array<bigint>, ends array<bigint>")
              .dropDuplicates(["name"]).select(F.col("name").alias("_name"), "starts", "ends"))
     return (docs.join(spans, F.col("name") == F.col("_name"), "left").select("text", "starts", "ends", "key")
             .mapInArrow(_cut, "key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
