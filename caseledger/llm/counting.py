@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from caseledger.llm.packing import pack, pack_sorted, summed, unpack, unpack_sor
 from caseledger.llm.words import mix
 
 COUNTED = "part int, keys binary, n binary"
+FILTER_BYTES = 1 << 25
 
 
 def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -42,8 +44,8 @@ def add_counts(part: pa.Table) -> pa.Table:
                                               [pack(n[n > 1])])])
 
 
-def most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent keys of packed parts (keys, n), at most ``most``, in ascending order, and their counts."""
+def _least_count(counted: DataFrame, most: int) -> float:
+    """The least count, to a quarter octave, that at most ``most`` keys of packed parts reach."""
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in batch.column(0).to_pylist():
@@ -52,7 +54,12 @@ def most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
 
     octaves = (counted.select("n").mapInArrow(steps, "step bigint, times bigint").groupBy("step")
                .agg(F.sum("times").alias("times")))
-    least = least_of(*fetch_numbers(octaves), most)
+    return least_of(*fetch_numbers(octaves), most)
+
+
+def most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent keys of packed parts (keys, n), at most ``most``, in ascending order, and their counts."""
+    least = _least_count(counted, most)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,3 +71,37 @@ def most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     top, n = fetch_numbers(counted.select("keys", "n").mapInArrow(choose, "key bigint, n bigint"))
     order = np.argsort(top)
     return top[order].view(np.uint64), n[order]
+
+
+class KeyFilter(NamedTuple):
+    """A set of keys as bits, of a fixed size whatever the corpus; a few other keys seem to be in it."""
+
+    bits: np.ndarray
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key is in the set."""
+        part, place = _filter_places(keys, len(self.bits))
+        return (self.bits[part, place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _filter_places(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    width = np.uint64((FILTER_BYTES // parts + 1) * 8)
+    return (mix(keys) % np.uint64(parts)).astype(np.int64), (mix(~keys) % width).astype(np.int64)
+
+
+def frequent_keys(counted: DataFrame, parts: int) -> KeyFilter:
+    """The keys of packed parts; if they would fill over an eighth of the bits, only the most frequent."""
+    least = _least_count(counted, FILTER_BYTES)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, keys, n in zip(*[column.to_pylist() for column in batch.columns]):
+                bits = np.zeros(FILTER_BYTES // parts + 1, np.uint8)
+                place = _filter_places(unpack_sorted(keys)[unpack(n) >= least], parts)[1]
+                np.bitwise_or.at(bits, place >> 3, (128 >> (place & 7)).astype(np.uint8))
+                yield typed_batch("part int, bits binary", [part], [bits.tobytes()])
+
+    bits = np.zeros((parts, FILTER_BYTES // parts + 1), np.uint8)
+    for row in counted.select("part", "keys", "n").mapInArrow(mark, "part int, bits binary").collect():
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return KeyFilter(bits)

@@ -23,17 +23,13 @@ from pyspark.sql import functions as F
 
 from caseledger.llm.columns import add_text_columns, bound_batches
 from caseledger.llm.components import connected_components
-from caseledger.llm.counting import COUNTED, add_counts, count_keys, most_frequent
-from caseledger.llm.packing import look_up
+from caseledger.llm.counting import COUNTED, KeyFilter, add_counts, count_keys, frequent_keys
 from caseledger.llm.words import mix, shingles, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 ORDERS = 3
-#: Tokens that come last in every order: those of two documents or more, or if they are too many, the most frequent.
-#: The bound keeps the list that every task holds to 32 MB.
-MOST_FREQUENT = 1 << 22
 #: Low bits of a token's hash that its count leaves out.
 SHORTENED = np.uint64(24)
 #: Text bytes whose tokens are counted together.
@@ -60,18 +56,16 @@ def set_name(tokens: np.ndarray) -> int | None:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-def prefix(tokens: np.ndarray, frequent: np.ndarray, order: int, percent: int) -> np.ndarray:
+def prefix(tokens: np.ndarray, frequent: KeyFilter, order: int, percent: int) -> np.ndarray:
     """The first tokens under an order, as many as two alike sets can't both do without."""
     length = len(tokens) - (percent * len(tokens) + 99) // 100 + 1
     places = mix(tokens + np.uint64(order * 0x9E3779B97F4A7C15 % (1 << 64))) if order else tokens
-    if len(frequent):
-        late = look_up(tokens >> SHORTENED, frequent)[1]
-        places = (places >> np.uint64(1)) | (late.astype(np.uint64) << np.uint64(63))
+    places = (places >> np.uint64(1)) | (frequent.has(tokens >> SHORTENED).astype(np.uint64) << np.uint64(63))
     return tokens[np.argpartition(places, length - 1)[:length]] if length < len(tokens) else tokens
 
 
-def _frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
-    """The shortened hashes of tokens that occur in many documents, counted over all of them."""
+def _frequent_tokens(docs: DataFrame, words: int) -> KeyFilter:
+    """The shortened hashes of tokens that several documents have, counted over all of them."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
     parts = int(size) // PART_BYTES + 1
 
@@ -89,7 +83,7 @@ def _frequent_tokens(docs: DataFrame, words: int) -> np.ndarray:
 
     counted = (docs.select("text").mapInArrow(count, COUNTED).groupBy("part").applyInArrow(add_counts, COUNTED)
                .checkpoint())
-    return most_frequent(counted, MOST_FREQUENT)[0]
+    return frequent_keys(counted, parts)
 
 
 def _once_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
