@@ -62,7 +62,8 @@ def _pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     group = low[starts]
     first = np.concatenate([[True], (group[1:] != group[:-1]) | (starts[1:] != starts[:-1] + 1)])
     places = np.flatnonzero(first)
-    return data, offsets, starts[places], starts[np.append(places[1:], len(starts)) - 1], group[places]
+    # Smallest hashes are small numbers; mixed again, they spread evenly over parts and bits.
+    return data, offsets, starts[places], starts[np.append(places[1:], len(starts)) - 1], mix(group[places])
 
 
 def _batches(docs: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[pa.Array]]]:
