@@ -33,7 +33,7 @@ ORDERS = 3
 #: Low bits of a token's hash that its count leaves out.
 SHORTENED = np.uint64(24)
 #: Text bytes whose tokens are counted together.
-PART_BYTES = 24 << 20
+PART_BYTES = 8 << 20
 
 
 def token_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
