@@ -72,6 +72,6 @@ def test_notices_are_found_by_likeness(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("licences", F.lit("clash"))
     found = {r.doc_id: [(n.licence, n.line) for n in r.licences] for r in find_licences(docs).collect()}
-    assert found == {1: [("Apache-2.0", 2)], 2: [("GPL-3.0", 1)], 3: [("CC-BY-NC-4.0", 2), ("CC-BY-NC-4.0", 0)], 4: [], 5: [], 6: [],
-                     None: [("MIT", 2)]}
+    assert found == {1: [("Apache-2.0", 2)], 2: [("GPL-3.0", 1)], 3: [("CC-BY-NC-4.0", 2), ("CC-BY-NC-4.0", 0)],
+                     4: [], 5: [], 6: [], None: [("MIT", 2)]}
     assert find_licences(docs.limit(0)).count() == 0
