@@ -9,6 +9,8 @@ by the number of raw lines, however skewed the feed is.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,12 +167,17 @@ def doubling_time(series: DataFrame, min_total: int = 100) -> DataFrame:
         totals = pdf["total_cases"].to_numpy(dtype="float64")
         days = pdf["day"].to_numpy()
         half_idx = np.full(len(pdf), -1)
-        for i in range(len(pdf)):
-            if totals[i] < min_total:
-                continue
-            hits = np.nonzero(totals[:i] <= totals[i] / 2)[0]
-            if hits.size:
-                half_idx[i] = hits[-1]
+        # Earlier days that a later day with no more cases does not stand in for: their
+        # totals rise, so the latest one at or below half is found by bisection.
+        standing, at = [], []
+        for i, total in enumerate(totals.tolist()):
+            place = bisect_right(standing, total / 2)
+            if total >= min_total and place:
+                half_idx[i] = at[place - 1]
+            keep_to = bisect_left(standing, total)
+            del standing[keep_to:], at[keep_to:]
+            standing.append(total)
+            at.append(i)
         keep = totals >= min_total
         out = pdf.loc[keep, ["location", "day", "total_cases"]].copy()
         idx = half_idx[keep]

@@ -99,13 +99,14 @@ def fetch_one(url: str, transport: Transport, max_attempts: int, wait_seconds: f
 
 def fetch_json(urls: DataFrame, url_column: str = "url", max_attempts: int = 3,
                wait_seconds: float = 5.0, timeout: float = 30.0,
-               transport: Transport | None = None, partitions: int | None = None) -> DataFrame:
+               transport: Transport | None = None, partitions: int | None = None,
+               strict: bool = True) -> DataFrame:
     """Fetch the document at every URL of a table, spread over the executors.
 
     Returns ``(url, status, attempts, body, error)``: a body for status 200, an error
     text otherwise.  A 429 is retried after ``wait_seconds`` up to ``max_attempts``
-    tries; any other status fails the URL at once.  Failures are rows, so one bad URL
-    never fails the job.
+    tries; any other status fails the URL at once.  A failed URL fails the job, unless
+    ``strict`` is off: then failures stay as rows.
     """
     send = transport or urllib_transport
 
@@ -118,4 +119,8 @@ def fetch_json(urls: DataFrame, url_column: str = "url", max_attempts: int = 3,
     source = urls.select(F.col(url_column).alias(url_column))
     if partitions:
         source = source.repartition(partitions)
-    return source.mapInPandas(fetch_partition, FETCH_SCHEMA)
+    fetched = source.mapInPandas(fetch_partition, FETCH_SCHEMA)
+    if not strict:
+        return fetched
+    failure = F.raise_error(F.concat_ws(" ", F.lit("fetching"), "url", F.lit("failed:"), "error"))
+    return fetched.withColumn("body", F.when(F.col("error").isNotNull(), failure).otherwise(F.col("body")))

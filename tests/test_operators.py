@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from caseledger.operators import quality
 from caseledger.operators.star import surrogate_key
-from caseledger.sources.api import explode_envelope, fetch_one
+from caseledger.sources.api import explode_envelope, fetch_json, fetch_one
 from caseledger.sources.archives import scan_csv_by_header, union_by_name
 from caseledger.sources.listing import route_by_path
 
@@ -103,3 +104,15 @@ def test_fetch_retries_rate_limits_then_fails_other_errors():
     failed = fetch_one("server-error", transport, 3, 5.0, 1.0, sleep=waits.append)
     assert (failed["status"], failed["attempts"]) == (500, 1)
     assert waits == [5.0, 5.0, 5.0]
+
+
+def test_failed_fetch_fails_the_job_unless_told_otherwise(spark):
+    urls = spark.createDataFrame([("good",), ("gone",)], "url string")
+
+    def transport(url, timeout):
+        return (200, "{}") if url == "good" else (404, None)
+
+    kept = fetch_json(urls, transport=transport, strict=False).collect()
+    assert {(row.url, row.status) for row in kept} == {("good", 200), ("gone", 404)}
+    with pytest.raises(Exception, match="gone"):
+        fetch_json(urls, transport=transport).collect()
