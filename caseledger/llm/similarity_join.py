@@ -6,9 +6,9 @@ meet under every one of several orders before its sets are compared.
 
 * Texts with equal sets count as one set from the start, so copies cost nothing.
 * Frequent tokens come last in every order; which tokens are frequent is counted over all documents.
-* Sets that share a token are first compared with one of them.  Those it is alike to form a component,
-  and only sets of different components are compared further.  Large groups of near copies therefore
-  need about one comparison for each member.
+* Sets that share a token are first compared with one of them, then with another.  Alike ones form a
+  component, and only sets of different components are compared further.  Large groups of near copies
+  therefore need a few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from caseledger.session import run_folder
 SHINGLE_WORDS = 5
 PERCENT = 80
 ORDERS = 3
+#: Sets of each token that the others are compared with before all remaining pairs are.
+PIVOTS = 4
 #: Low bits of a token's hash that its count leaves out.
 SHORTENED = np.uint64(24)
 #: Text bytes whose tokens are counted together.
@@ -134,10 +136,24 @@ def _close(one: Column, two: Column, percent: int) -> Column:
     return (100 * F.least(one, two) >= percent * F.greatest(one, two))
 
 
+def _placed(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """``postings`` with each set's component."""
+    return (postings.join(components, F.col("name") == F.col("node"), "left")
+            .select("token", "name", "size", F.coalesce("component", "name").alias("component")))
+
+
+def _meetings_with_one(postings: DataFrame, components: DataFrame, step: int, percent: int) -> DataFrame:
+    """For each token, the pairs of one of its sets, another at every step, with those of other components."""
+    drawn = F.struct(F.xxhash64(F.lit(step), "name"), "name", "size", "component")
+    one = F.min(drawn).over(Window.partitionBy("token"))
+    return (_placed(postings, components).withColumn("one", one)
+            .where((F.col("one.component") != F.col("component")) & _close(F.col("one.size"), F.col("size"), percent))
+            .select(F.least("one.name", "name").alias("a"), F.greatest("one.name", "name").alias("b")).distinct())
+
+
 def _meetings(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different components that share a token of ``postings``."""
-    placed = (postings.join(components, F.col("name") == F.col("node"), "left")
-              .select("token", "name", "size", F.coalesce("component", "name").alias("component")))
+    placed = _placed(postings, components)
     mixed = (placed.groupBy(F.col("token").alias("_token"))
              .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
     placed = placed.join(mixed, F.col("token") == F.col("_token")).select("token", "name", "size", "component")
@@ -183,12 +199,12 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
     postings += [written(_shared(sets, partial(first_tokens, order=order)), f"postings{order}")
                  for order in range(1, ORDERS)]
 
-    smallest = F.min(F.struct("name", "size")).over(Window.partitionBy("token"))
-    first = (postings[0].withColumn("low", smallest)
-             .where((F.col("low.name") < F.col("name")) & _close(F.col("low.size"), F.col("size"), percent))
-             .select(F.col("low.name").alias("a"), F.col("name").alias("b")).distinct())
-    links = written(_alike(first, sets, percent), "links")
+    links = spark.createDataFrame([], "a bigint, b bigint")
     components = connected_components(links)
+    for step in range(PIVOTS):
+        pairs = _meetings_with_one(postings[0], components, step, percent)
+        links = links.union(written(_alike(pairs, sets, percent), f"links{step}"))
+        components = connected_components(links)
     rest = reduce(DataFrame.intersect, [_meetings(part, components, percent) for part in postings])
     links = links.union(written(_alike(rest, sets, percent), "more_links"))
     components = connected_components(links)
