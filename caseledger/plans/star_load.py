@@ -6,7 +6,6 @@ import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caseledger.operators.star import (
     US_FACT_KEYS, US_REASSEMBLY, US_STAR, WORLD_FACT_KEYS, WORLD_REASSEMBLY, WORLD_STAR,
