@@ -26,9 +26,9 @@ PARTS = [
     ("identifier",
      rf"""(?i:\b(?:user(?:name)?|login|account|client_?id|key_?id))["']?\x20?[:=]\x20?["']?({_VALUE})""", 1, 3),
     ("endpoint", r"""(?i:\b(?:https?|ftps?|ssh|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://)([^\s"'<>]+)""", 1, 4),
-    ("random", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,39}[0-9])(?=[a-z0-9+/_=-]{0,39}[A-Z])"
-               r"(?=[A-Z0-9+/_=-]{0,39}[a-z])([A-Za-z0-9+/_=-]{20,128})(?![A-Za-z0-9+/_=-])", 1, 20),
-    ("short", r"""(?i:\b(?:pass|pwd|pw|key|auth))["']?\x20?[:=]\x20?["']?([^\s"'<>]{6,64})""", 1, 6),
+    ("random", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])"
+               r"(?=[A-Z0-9+/_=-]*+[a-z])([A-Za-z0-9+/_=-]{20,}+)", 1, 20),
+    ("short", r"""(?i:\b(?:pass|pwd|pw|key|auth))["']?\x20?[:=]\x20?["']?([^\s"'<>]{6,}+)""", 1, 6),
 ]
 KINDS = ("assign", "access", "hex", "random", "short")
 _WEAK = ("random", "short")
