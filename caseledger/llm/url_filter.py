@@ -2,7 +2,8 @@
 
 Addresses that redirect to each other, or name each other as canonical, show the same page.  They
 form connected components.  An address that fits a rule gets the rule's verdict.  Any other one is
-blocked if an alias is blocked by a rule and none is allowed by one.
+blocked if an alias is blocked by a rule and none is allowed by one, whether or not the alias is a page
+of the table.
 """
 
 from __future__ import annotations
@@ -70,7 +71,6 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     aliases and is allowed.  Repeated rows agree; an empty table gives an empty result.  An input column with the
     name of a result column is replaced.
     """
-    ruled = fitting_rule(url_host(F.col(url)), url_path(F.col(url)), rules)
     nodes = pages.where(F.col(url).isNotNull())
     edges = [nodes.select(F.xxhash64(url).alias("a"), F.xxhash64(target).alias("b")).where(target.isNotNull())
              for target in (redirect_target(F.col(url)), *targets)]
@@ -78,8 +78,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
                                                      F.xxhash64(redirect_target(target)).alias("b"))
               for target in targets]
     aliases = connected_components(reduce(DataFrame.union, edges))
-    decided = (nodes.select(F.xxhash64(url).alias("_node"), ruled["verdict"].alias("_ruled"))
-               .where("_ruled IS NOT NULL")
+    named = F.array(*[address for own in (F.col(url), *targets) for address in (own, redirect_target(own))])
+    ruled = fitting_rule(url_host(F.col("_address")), url_path(F.col("_address")), rules)
+    # Many pages can name one address, which is joined once.
+    decided = (nodes.select(F.explode(named).alias("_address")).where("_address IS NOT NULL")
+               .select(F.xxhash64("_address").alias("_node"), ruled["verdict"].alias("_ruled"))
+               .where("_ruled IS NOT NULL").distinct()
                .join(aliases, F.col("_node") == F.col("node"))
                .groupBy(F.col("component").alias("_decided"))
                .agg(F.bool_or(F.col("_ruled") == "allow").alias("_allowed")))

@@ -62,6 +62,22 @@ def test_verdicts_follow_rules_then_aliases(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_rules_reach_pages_by_targets_outside_the_table(spark):
+    # Made-up pages.
+    names = '<link rel="canonical" href="{}">'.format
+    rows = [
+        (1, "https://one.example/1", names("https://bad.example/unseen"), "block"),
+        (2, "http://www.one.example/1/", None, "block"),
+        (3, "https://two.example/1", '<meta http-equiv="refresh" content="0; url=https://bad.example/x">', "block"),
+        (4, "https://three.example/1", names("https://bad.example/unseen2"), "allow"),
+        (5, "https://three.example/1", names("https://good.bad.example/ok/2"), "allow"),
+        (6, "https://four.example/1", names("https://fine.example/1"), "allow"),
+    ]
+    pages = spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string")
+    judged = judge_urls(pages, RULES, targets=(declared_target(F.col("html")),)).collect()
+    assert sorted((r.page_id, r.verdict) for r in judged) == [(row[0], row[3]) for row in rows]
+
+
 def test_notices_are_found_by_likeness(spark):
     rows = [
         (1, "Some text.\nLicensed under the Apache License, Version 2.0.\nMore text here."),
