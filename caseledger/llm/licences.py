@@ -3,6 +3,10 @@
 Every line, and the text as a whole, is compared with the templates by the Dice coefficient of their
 word bigrams: twice the bigrams they share, over the sum of both numbers.  It can only be high if
 the numbers are close, so most lines meet no template at all, and the others only those of a like size.
+
+Notices are also wrapped over several lines of a longer text, or stand within a longer line.  So runs of
+words are compared, too, across line ends.  The likeliest run begins and ends with bigrams of its
+template, and most of the template's bigrams lie in it; only such runs are tried.
 """
 
 from __future__ import annotations
@@ -51,6 +55,10 @@ TEMPLATES = [
 ]
 
 
+_NOTICES = "array<struct<likeness:double,licence:string,line:int>>"
+_RUNS = "array<struct<likeness:double,licence:string,start:int,end:int,line:int,last:int>>"
+
+
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of ``value``, which is computed once however often ``use`` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -62,10 +70,65 @@ def _bigrams(words: Column) -> Column:
                       lambda one, two: F.concat_ws(" ", one, two))
 
 
+def _anchors(known: list[tuple[str, list[str], int]], low: float) -> str:
+    """A pattern that fits every text, in small letters, with a share ``low`` of some template's bigrams.
+
+    Such a text has at least one of any choice of bigrams that is larger than the rest; the longest are rarest.
+    """
+    chosen = {pair for _, pairs, _ in known
+              for pair in sorted(pairs, key=len, reverse=True)[:len(pairs) - ceil(len(pairs) * low) + 1]}
+    return f"(?<![a-z0-9])(?:{'|'.join(sorted(chosen)).replace(' ', '[^a-z0-9]+')})(?![a-z0-9])"
+
+
+def _likely_runs(text: Column, known: list[tuple[str, list[str], int]], likeness: float) -> Column:
+    """Runs of words that are like a template: likeness, licence, first and last line; of runs that overlap, the best."""
+    low, high = likeness / (2 - likeness), (2 - likeness) / likeness
+    table = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"),
+                               F.lit(ceil(len(pairs) * low)).alias("fewest"), F.lit(floor(size * high)).alias("most"))
+                      for name, pairs, size in known])
+    words = F.flatten(F.transform(F.split(text, "\n"), lambda line, at: F.transform(
+        F.filter(F.split(F.lower(line), "[^a-z0-9]+"), lambda word: word != ""),
+        lambda word: F.struct(word.alias("word"), (at + 1).alias("line")))))
+
+    def neighbours(words: Column) -> Column:
+        return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
+                          F.slice(words, F.lit(2), F.size(words)), lambda one, two: F.struct(
+                              F.concat_ws(" ", one["word"], two["word"]).alias("pair"), one["line"].alias("line"),
+                              two["line"].alias("last")))
+
+    def runs(pairs: Column, notice: Column, hits: Column) -> Column:
+        def rate(one: Column, two: Column) -> Column:
+            run = F.array_distinct(F.slice(pairs, one["at"] + 1, two["at"] - one["at"] + 1)["pair"])
+            return _with(run, lambda run: F.struct(
+                (2 * F.size(F.array_intersect(notice["pairs"], run)) / (F.size(notice["pairs"]) + F.size(run)))
+                .alias("likeness"), notice["licence"].alias("licence"), (-one["at"]).alias("start"),
+                two["at"].alias("end"), one["line"].alias("line"), two["last"].alias("last")))
+
+        return F.transform(hits, lambda one, place: F.array_max(F.transform(
+            F.filter(F.slice(hits, place + notice["fewest"], notice["most"]),
+                     lambda two: two["at"] - one["at"] < notice["most"]), lambda two: rate(one, two))))
+
+    def search(pairs: Column) -> Column:
+        every = sorted({pair for _, pairs, _ in known for pair in pairs})
+        placed = F.transform(pairs, lambda pair, at: F.struct(
+            at.alias("at"), pair["pair"].alias("pair"), pair["line"].alias("line"), pair["last"].alias("last")))
+        return _with(F.filter(placed, lambda hit: hit["pair"].isin(every)), lambda hits: F.flatten(F.transform(
+            table, lambda notice: _with(F.filter(hits, lambda hit: F.array_contains(notice["pairs"], hit["pair"])),
+                                        lambda own: runs(pairs, notice, own)))))
+
+    likely = F.filter(_with(_with(words, neighbours), search), lambda run: run["likeness"] >= likeness)
+    return F.aggregate(F.sort_array(likely, asc=False), F.array().cast(_RUNS), lambda kept, run: F.when(
+        F.exists(kept, lambda other: (-other["start"] <= run["end"]) & (-run["start"] <= other["end"])), kept)
+        .otherwise(F.concat(kept, F.array(run))))
+
+
 def find_licences(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]] = TEMPLATES,
                   likeness: float = LIKENESS) -> DataFrame:
     """``docs`` with ``licences``: the licence, the likeness and the line (0: the whole text) of each notice found.
 
+    Lines come first, then the whole text, then runs of words by the line they begin in.  A run isn't listed if one
+    of its lines, or the whole text, already is for the same licence.
+
     A line that is like several templates counts for the likeliest, on a tie for the licence that comes last by
     name.  Texts are compared by their words of letters and digits, in small letters.  Null and empty texts have no
     notices; repeated rows agree; an empty table gives an empty result.  An input column ``licences`` is replaced.
@@ -73,12 +136,12 @@ def find_licences(docs: DataFrame, text: str = "text", templates: list[tuple[str
     known = []
     for name, notice in templates:
         words = re.findall(r"[a-z0-9]+", notice.lower())
-        known.append((name, sorted({f"{one} {two}" for one, two in zip(words, words[1:])})))
+        known.append((name, sorted({f"{one} {two}" for one, two in zip(words, words[1:])}), len(words) - 1))
     low, high = likeness / (2 - likeness), (2 - likeness) / likeness
-    sizes = [len(pairs) for _, pairs in known]
+    sizes = [len(pairs) for _, pairs, _ in known]
     fewest, most = ceil(min(sizes) * low) + 1, floor(max(sizes) * high) + 1
     table = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"))
-                      for name, pairs in known])
+                      for name, pairs, _ in known])
 
     def rate(pairs: Column, line: Column) -> Column:
         near = F.filter(table, lambda notice: F.size(pairs).between(F.size(notice["pairs"]) * low,
@@ -97,5 +160,16 @@ def find_licences(docs: DataFrame, text: str = "text", templates: list[tuple[str
     sized = F.filter(F.concat(lines, F.coalesce(whole, F.array().cast("array<struct<line:int,text:string>>"))),
                      lambda line: F.regexp_count(line["text"], F.lit("[A-Za-z0-9]+")).between(fewest, most))
     found = F.filter(F.transform(sized, best), lambda notice: notice["likeness"] >= likeness)
-    return docs.withColumn("licences", F.coalesce(found, F.array().cast(
-        "array<struct<likeness:double,licence:string,line:int>>")))
+    runs = F.when(F.lower(F.col(text)).rlike(_anchors(known, low)), _likely_runs(F.col(text), known, likeness))
+
+    def with_runs(found: Column) -> Column:
+        new = F.filter(F.coalesce(runs, F.array().cast(_RUNS)), lambda run: ~F.exists(found, lambda notice: (
+            (notice["licence"] == run["licence"])
+            & ((notice["line"] == 0) | notice["line"].between(run["line"], run["last"])))))
+        ordered = F.array_sort(F.transform(new, lambda run: F.struct(
+            (-run["start"]).alias("at"), run["likeness"].alias("likeness"), run["licence"].alias("licence"),
+            run["line"].alias("line"))))
+        return F.concat(found, F.transform(ordered, lambda run: F.struct(
+            run["likeness"].alias("likeness"), run["licence"].alias("licence"), run["line"].alias("line"))))
+
+    return docs.withColumn("licences", _with(F.coalesce(found, F.array().cast(_NOTICES)), with_runs))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 from caseledger.llm.components import connected_components
-from caseledger.llm.licences import find_licences
+from caseledger.llm.licences import TEMPLATES, find_licences
 from caseledger.llm.url_filter import declared_target, judge_urls
 from pyspark.sql import functions as F
 
@@ -91,3 +92,17 @@ def test_notices_are_found_by_likeness(spark):
     assert found == {1: [("Apache-2.0", 2)], 2: [("GPL-3.0", 1)], 3: [("CC-BY-NC-4.0", 2), ("CC-BY-NC-4.0", 0)],
                      4: [], 5: [], 6: [], None: [("MIT", 2)]}
     assert find_licences(docs.limit(0)).count() == 0
+
+
+def test_notices_within_longer_texts_are_found(spark):
+    filler = " ".join(f"word{k}" for k in range(300))
+    long = [(name, notice) for name, notice in TEMPLATES if len(notice) > 120]
+    rows = [(k, f"{filler}\n{textwrap.fill(notice, 50, initial_indent=' * ', subsequent_indent=' * ')}\n{filler}")
+            for k, (_, notice) in enumerate(long)]
+    rows += [(10 + k, f"{filler} {notice} {filler}") for k, (_, notice) in enumerate(TEMPLATES)]
+    rows += [(90, f"{filler} {long[-1][1]} {filler}\n{filler} {TEMPLATES[3][1]} {long[-1][1]}"), (91, filler)]
+    found = {r.doc_id: [(n.licence, n.line) for n in r.licences]
+             for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == ({k: [(name, 2)] for k, (name, _) in enumerate(long)}
+                     | {10 + k: [(name, 1)] for k, (name, _) in enumerate(TEMPLATES)}
+                     | {90: [("ISC", 1), ("MIT", 2), ("ISC", 2)], 91: []})
