@@ -27,11 +27,12 @@ def bound_batches(docs: DataFrame) -> DataFrame:
 
 
 def add_text_columns(docs: DataFrame, column: str, compute: Callable[[pa.Array], dict], added: str,
-                     keep_text: bool = True) -> DataFrame:
+                     keep_text: bool = True, beside: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with the columns ``added`` (a DDL string), computed by ``compute`` from slices of texts.
 
     ``compute`` gets an Arrow array of a few megabytes of whole texts and returns an array for
-    each added column.  An input column that has the name of an added one is replaced.
+    each added column.  It also gets the same rows of the columns named in ``beside``.  An input column that has
+    the name of an added one is replaced.
     """
     fields = StructType.fromDDL(added)
     names = {name.lower() for name in fields.names}
@@ -44,8 +45,8 @@ def add_text_columns(docs: DataFrame, column: str, compute: Callable[[pa.Array],
         for batch in batches:
             texts = batch.column(0)
             for first, end in text_slices(texts):
-                found = compute(texts.slice(first, end - first))
                 part = [array.slice(first, end - first) for array in batch.columns[1:]]
+                found = compute(texts.slice(first, end - first), *[part[kept.index(name)] for name in beside])
                 part += [pa.array(found[name], type=kind) for name, kind in types.items()]
                 yield pa.RecordBatch.from_arrays(part, names=kept + fields.names)
 

@@ -3,11 +3,12 @@
 The estimates are maximum-likelihood counts of the training documents.  How much each one weighs
 depends on how often the preceding word was seen; the weights are learned by expectation
 maximisation on training documents that are held out of the counts, and the final score uses the
-counts of all training documents.  Rare words share one estimate, of which each has a part by its count.
+counts of all training documents.
 
 Word and pair counts grow with the corpus, so no task holds them all.  The most frequent ones, up to
-a fixed number, are known to every task, which covers most of the running text.  The rest meets its
-counts in parts of bounded size: words in a join, pairs as packed arrays.
+a fixed number, are known to every task, which covers most of the running text.  Counts of other words
+are joined to the texts that have them, and other pairs meet their counts in packed parts of bounded
+size.  A score doesn't depend on which counts are known to every task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from caseledger.llm.columns import add_text_columns, bound_batches, fetch_numbers, least_count, typed_batch
 from caseledger.llm.counting import by_part, most_frequent
 from caseledger.llm.packing import look_up, pack, pack_sorted, summed, unpack, unpack_sorted
-from caseledger.llm.words import split_words, text_bytes, text_slices
+from caseledger.llm.words import mix, split_words, text_bytes, text_slices
 from caseledger.session import run_folder
 
 #: Bounds on what every task holds of the word and pair counts, about 50 MB together.
@@ -35,24 +36,47 @@ ROUNDS = 30
 
 #: The end of a text, which is a token and also what comes before its first word.
 END = np.uint64(0)
-_RARE, _END, _FIRST = 0, 1, 2
+#: Keys of pairs with a word that isn't frequent are hashes and start here; others state the places of both words.
+_HASHED = np.uint64(1 << 62)
+_PLACE_BITS = np.uint64(20)
 _STEPS_PER_OCTAVE = 4
+_COUNTS = "array<struct<word:bigint,n:bigint,partial:bigint>>"
 
 
 class Words(NamedTuple):
-    """Frequent words in ascending order, with their numbers of training tokens and of those not held out."""
+    """The end and frequent words in ascending order, with their training tokens and those of them not held out."""
 
     keys: np.ndarray
     counts: np.ndarray
     partial: np.ndarray
 
 
+class Tokens(NamedTuple):
+    """Tokens of some texts: row, key, place among the frequent words (else -1), and counts as in ``Words``."""
+
+    row: np.ndarray
+    key: np.ndarray
+    place: np.ndarray
+    n: np.ndarray
+    partial: np.ndarray
+
+
+class Pairs(NamedTuple):
+    """Keys of pairs, how often each occurs, and the counts of both words for those keys that are hashes."""
+
+    keys: np.ndarray
+    n: np.ndarray
+    partial: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+
 class Model(NamedTuple):
-    """What scoring needs beside the counts of rare pairs; word arrays are by word number."""
+    """What scoring needs beside the counts of rare words and pairs; ``kinds`` counts all words and an unseen one."""
 
     words: Words
-    counts: np.ndarray
     total: int
+    kinds: int
     weights: np.ndarray
     pairs: np.ndarray
     pair_counts: np.ndarray
@@ -70,17 +94,48 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, keys
 
 
-def _numbers(keys: np.ndarray, words: Words) -> np.ndarray:
-    """Word numbers: frequent words by place, all rare ones alike."""
+def _counted_tokens(texts: pa.Array, rare: pa.ListArray, words: Words) -> Tokens:
+    """The tokens with their counts, from the frequent words and from the ``rare`` ones that came with the texts."""
+    rows, keys = _tokens(texts)
     places, known = look_up(keys, words.keys)
-    return np.where(keys == END, _END, np.where(known, places + _FIRST, _RARE))
+    n, partial = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    n[known], partial[known] = words.counts[places[known]], words.partial[places[known]]
+    own, *counts = map(np.asarray, rare.flatten().flatten())
+    if len(own):
+        order = np.argsort(own.view(np.uint64))
+        at, found = look_up(keys, own.view(np.uint64)[order])
+        n[found], partial[found] = (part[order[at[found]]] for part in counts)
+    return Tokens(rows, keys, np.where(known, places, -1), n, partial)
+
+
+def _pair_keys(tokens: Tokens) -> np.ndarray:
+    """The key of each token with the one before it.
+
+    Every text closes with an end, so what comes before the first word of the next one is right, too.
+    """
+    before = np.roll(tokens.place, 1)
+    keys = (before.astype(np.uint64) << _PLACE_BITS) | tokens.place.astype(np.uint64)
+    rare = np.flatnonzero((before < 0) | (tokens.place < 0))
+    keys[rare] = mix(mix(tokens.key[rare - 1] + np.uint64(1)) + tokens.key[rare]) >> np.uint64(2) | _HASHED
+    return keys
 
 
-def _pair_keys(rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """Each token's number with the one before it; a row's first word follows an end."""
-    before = np.concatenate([[_END], numbers[:-1]])
-    before[np.concatenate([[True], rows[1:] != rows[:-1]])[:len(before)]] = _END
-    return (before.astype(np.uint64) << np.uint64(20)) | numbers.astype(np.uint64)
+def _word_counts(keys: np.ndarray, counts: np.ndarray, before: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
+    """Counts of the first and of the second words of pairs: as given for hashed keys, else by place."""
+    hashed = keys >= _HASHED
+    near, found = keys[~hashed], []
+    for places, given in ((near >> _PLACE_BITS, before), (near & np.uint64((1 << 20) - 1), after)):
+        part = np.zeros(len(keys), np.int64)
+        part[~hashed], part[hashed] = counts[places.astype(np.int64)], given
+        found.append(part)
+    return found
+
+
+def _merged(parts: list[Pairs]) -> Pairs:
+    """The different pairs in ascending order with their counts added up."""
+    keys, n, partial, before, after = map(np.concatenate, zip(*parts))
+    first = np.unique(keys[keys >= _HASHED], return_index=True)[1]
+    return Pairs(*summed(keys, n, partial), before[first], after[first])
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
@@ -97,14 +152,39 @@ def _count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("partial").alias("partial")))
 
 
+def _with_rare_counts(docs: DataFrame, counts: DataFrame, words) -> DataFrame:
+    """``docs`` with ``rare``: the counts of those of its words that aren't frequent."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end in text_slices(batch.column(0)):
+                rows, keys = _tokens(batch.column(0).slice(first, end - first))
+                rare = ~look_up(keys, words.value.keys)[1]
+                names = np.asarray(batch.column(1))[first:end][rows[rare]]
+                yield pa.RecordBatch.from_arrays([names, keys[rare].view(np.int64)], names=["_of", "word"])
+
+    listed = (docs.select("text", "name").mapInArrow(run, "_of bigint, word bigint").distinct().join(counts, "word")
+              .groupBy("_of").agg(F.collect_list(F.struct("word", "n", "partial")).alias("_rare")))
+    return (docs.join(listed, F.col("name") == F.col("_of"), "left")
+            .withColumn("rare", F.coalesce("_rare", F.array().cast(_COUNTS))).drop("_of", "_rare"))
+
+
 def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
-    """(part, keys, n, partial): packed pair counts of the training documents, as for words."""
-    schema = "part int, keys binary, n binary, partial binary"
+    """(part, keys, n, partial, before, after): packed ``Pairs`` of the training documents.
 
-    def flush(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        keys = np.concatenate([keys for keys, _ in found])
-        keys, n, partial = summed(keys, np.ones(len(keys), np.int64), np.concatenate([kept for _, kept in found]))
-        rows = [(number, pack_sorted(keys[at]), pack(n[at]), pack(partial[at])) for number, at in by_part(keys, parts)]
+    Counts of words are those of tokens that aren't held out.
+    """
+    schema = "part int, keys binary, n binary, partial binary, before binary, after binary"
+
+    def packed(part: int, pairs: Pairs) -> tuple:
+        return part, pack_sorted(pairs.keys), *map(pack, pairs[1:])
+
+    def flush(found: list[Pairs]) -> Iterator[pa.RecordBatch]:
+        pairs = _merged(found)
+        near = len(pairs.keys) - len(pairs.before)
+        rows = []
+        for number, at in by_part(pairs.keys, parts):
+            hashed = at[at >= near] - near
+            rows.append(packed(number, Pairs(*[part[at] for part in pairs[:3]], *[part[hashed] for part in pairs[3:]])))
         yield typed_batch(schema, *zip(*rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +192,11 @@ def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
         for batch in batches:
             kept = np.asarray(batch.column(1)).astype(np.int64)
             for first, end in text_slices(batch.column(0)):
-                rows, keys = _tokens(batch.column(0).slice(first, end - first))
-                found.append((_pair_keys(rows, _numbers(keys, words.value)), kept[first:end][rows]))
+                tokens = _counted_tokens(*[batch.column(at).slice(first, end - first) for at in (0, 2)], words.value)
+                keys = _pair_keys(tokens)
+                hashed = keys >= _HASHED
+                found.append(Pairs(keys, np.ones(len(keys), np.int64), kept[first:end][tokens.row],
+                                   np.roll(tokens.partial, 1)[hashed], tokens.partial[hashed]))
                 size += len(keys)
                 if size >= PART_WORDS:
                     yield from flush(found)
@@ -122,25 +205,22 @@ def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
             yield from flush(found)
 
     def add(group: pa.Table) -> pa.Table:
-        parts = [[read(value.as_py()) for value in group[name]]
-                 for name, read in (("keys", unpack_sorted), ("n", unpack), ("partial", unpack))]
-        keys, n, partial = summed(*map(np.concatenate, parts))
-        return pa.Table.from_batches([typed_batch(schema, [group["part"][0].as_py()], [pack_sorted(keys)], [pack(n)],
-                                                  [pack(partial)])])
+        pairs = _merged([Pairs(unpack_sorted(row["keys"]), *[unpack(row[name]) for name in Pairs._fields[1:]])
+                         for row in group.to_pylist()])
+        return pa.Table.from_batches([typed_batch(schema, *zip(packed(group["part"][0].as_py(), pairs)))])
 
-    return (docs.select("text", F.col("counted").cast("int")).mapInArrow(run, schema)
+    return (docs.select("text", F.col("counted").cast("int"), "rare").mapInArrow(run, schema)
             .groupBy("part").applyInArrow(add, schema))
 
 
-def _estimates(keys: np.ndarray, pairs: np.ndarray, counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+def _estimates(before: np.ndarray, after: np.ndarray, pairs: np.ndarray, total: int,
+               kinds: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of each pair's first word, and the pair, word and uniform estimates of its second."""
-    before = counts[(keys >> np.uint64(20)).astype(np.int64)]
-    after = counts[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)]
-    estimates = np.stack([pairs / np.maximum(before, 1), after / max(total, 1), np.full(len(keys), 1 / len(counts))])
+    estimates = np.stack([pairs / np.maximum(before, 1), after / max(total, 1), np.full(len(pairs), 1 / kinds)])
     return np.log2(before + 1).astype(np.int64), estimates
 
 
-def _learn_weights(pairs: DataFrame, counts, total: int) -> np.ndarray:
+def _learn_weights(pairs: DataFrame, words, total: int, kinds: int) -> np.ndarray:
     """Mixture weights by bucket, from the held-out pairs.
 
     Pairs count by bucket and by the ratios of their estimates in steps of a quarter octave, so the table that the
@@ -148,11 +228,13 @@ def _learn_weights(pairs: DataFrame, counts, total: int) -> np.ndarray:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, n, partial in zip(*[batch.column(name).to_pylist() for name in ("keys", "n", "partial")]):
-                keys, partial = unpack_sorted(keys), unpack(partial)
-                held_out = unpack(n) - partial
-                keys, partial, held_out = (part[held_out > 0] for part in (keys, partial, held_out))
-                bucket, estimates = _estimates(keys, partial, counts.value, total)
+            for row in batch.to_pylist():
+                partial = unpack(row["partial"])
+                held_out = unpack(row["n"]) - partial
+                ends = _word_counts(unpack_sorted(row["keys"]), words.value.partial, unpack(row["before"]),
+                                    unpack(row["after"]))
+                before, after, partial, held_out = (part[held_out > 0] for part in (*ends, partial, held_out))
+                bucket, estimates = _estimates(before, after, partial, total, kinds)
                 ratios = np.log2(np.maximum(estimates[:2] / estimates[2], 2.0 ** -30)) * _STEPS_PER_OCTAVE
                 steps = np.round(ratios).astype(np.int64) + 1024
                 cells, times = summed((bucket.astype(np.uint64) << np.uint64(24))
@@ -160,7 +242,7 @@ def _learn_weights(pairs: DataFrame, counts, total: int) -> np.ndarray:
                                       held_out.astype(np.int64))
                 yield pa.RecordBatch.from_arrays([cells.view(np.int64), times], names=["cell", "times"])
 
-    cells = (pairs.select("keys", "n", "partial").mapInArrow(run, "cell bigint, times bigint")
+    cells = (pairs.select(*Pairs._fields).mapInArrow(run, "cell bigint, times bigint")
              .groupBy("cell").agg(F.sum("times").alias("times")))
     cell, times = fetch_numbers(cells)
     bucket, steps = cell >> 24, np.stack([(cell >> 12) & 4095, cell & 4095]) - 1024
@@ -176,30 +258,43 @@ def _learn_weights(pairs: DataFrame, counts, total: int) -> np.ndarray:
     return weights
 
 
-def _log_odds(keys: np.ndarray, pairs: np.ndarray, model: Model) -> np.ndarray:
-    """The log10 probability of each pair's second word after its first; rare words count as one."""
-    bucket, estimates = _estimates(keys, pairs, model.counts, model.total)
+def _log_odds(before: np.ndarray, after: np.ndarray, pairs: np.ndarray, model: Model) -> np.ndarray:
+    """The log10 probability of each pair's second word after its first, from the counts of both and of the pair."""
+    bucket, estimates = _estimates(before, after, pairs, model.total, model.kinds)
     return np.log10((model.weights[bucket].T * estimates).sum(axis=0))
 
 
 def _score(docs: DataFrame, pairs: DataFrame, model, parts: int) -> DataFrame:
     """(name, score) for every document name; rows of the same name add up."""
-    schema = "part int, batch bigint, names binary, lengths binary, keys binary, done binary"
+    schema = ("part int, batch bigint, names binary, lengths binary, keys binary, before binary, after binary, "
+              "done binary")
     answer = "batch bigint, names binary, scores binary"
 
-    def flush(found: list[tuple]) -> Iterator[pa.RecordBatch]:
-        names, lengths, keys = (np.concatenate(part) for part in zip(*found))
-        rows = np.repeat(np.arange(len(names)), lengths)
+    def begin(texts: pa.Array, rare: pa.Array) -> tuple[np.ndarray, ...]:
+        """Scores of the pairs whose counts are known here; numbers, keys and word counts of the others."""
+        tokens = _counted_tokens(texts, rare, model.value.words)
+        keys, before = _pair_keys(tokens), np.roll(tokens.n, 1)
         places, known = look_up(keys, model.value.pairs)
-        done = np.bincount(rows[known], _log_odds(keys[known], model.value.pair_counts[places[known]], model.value),
-                           len(names))
+        seen = np.zeros(len(keys), np.int64)
+        seen[known] = model.value.pair_counts[places[known]]
+        known |= (before == 0) | (tokens.n == 0)  # a pair with an unseen word is unseen
+        done = np.bincount(tokens.row[known], _log_odds(before[known], tokens.n[known], seen[known], model.value),
+                           len(texts))
+        hashed = ~known & (keys >= _HASHED)
+        return (done, np.bincount(tokens.row[~known], minlength=len(texts)), keys[~known], before[hashed],
+                tokens.n[hashed])
+
+    def flush(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+        names, done, lengths, keys, before, after = (np.concatenate(part) for part in zip(*found))
         batch = int(names[:1].view(np.int64)[0])  # the same if the task runs again
-        yield typed_batch(schema, [batch % parts], [batch], [pack(names)], [b""], [b""], [done.tobytes()])
-        rows, keys = rows[~known], keys[~known]
+        yield typed_batch(schema, [batch % parts], [batch], [pack(names)], *[[b""]] * 4, [done.tobytes()])
+        rows, hashed = np.repeat(np.arange(len(names)), lengths), keys >= _HASHED
+        place = np.cumsum(hashed) - 1
         sent = []
         for number, at in by_part(keys, parts):
             own, lengths = np.unique(rows[at], return_counts=True)
-            sent.append((number, batch, pack(names[own]), pack(lengths), pack(keys[at]), b""))
+            given = place[at[hashed[at]]]
+            sent.append((number, batch, *map(pack, (names[own], lengths, keys[at], before[given], after[given])), b""))
         if sent:
             yield typed_batch(schema, *zip(*sent))
 
@@ -208,10 +303,8 @@ def _score(docs: DataFrame, pairs: DataFrame, model, parts: int) -> DataFrame:
         for batch in batches:
             names = np.asarray(batch.column(1)).view(np.uint64)
             for first, end in text_slices(batch.column(0)):
-                rows, keys = _tokens(batch.column(0).slice(first, end - first))
-                found.append((names[first:end], np.bincount(rows, minlength=end - first),
-                              _pair_keys(rows, _numbers(keys, model.value.words))))
-                size += len(keys)
+                found.append((names[first:end], *begin(*[batch.column(at).slice(first, end - first) for at in (0, 2)])))
+                size += end - first + len(found[-1][3])
                 if size >= PART_WORDS:
                     yield from flush(found)
                     found, size = [], 0
@@ -226,11 +319,12 @@ def _score(docs: DataFrame, pairs: DataFrame, model, parts: int) -> DataFrame:
         for row in asked.to_pylist():
             scores = np.frombuffer(row["done"], np.float64)
             if row["keys"]:
-                keys, lengths = unpack(row["keys"]), unpack(row["lengths"]).astype(np.int64)
+                keys, lengths, before, after = (unpack(row[name]) for name in ("keys", "lengths", "before", "after"))
                 places, found = look_up(keys, known)
                 seen = np.zeros(len(keys), np.int64)
                 seen[found] = counts[places[found]]
-                scores = np.add.reduceat(_log_odds(keys, seen, model.value), np.cumsum(lengths) - lengths)
+                odds = _log_odds(*_word_counts(keys, model.value.words.counts, before, after), seen, model.value)
+                scores = np.add.reduceat(odds, np.cumsum(lengths.astype(np.int64)) - lengths.astype(np.int64))
             rows.append((row["batch"], row["names"], scores.tobytes()))
         return pa.Table.from_batches([typed_batch(answer, *(zip(*rows) if rows else [[]] * 3))])
 
@@ -240,7 +334,7 @@ def _score(docs: DataFrame, pairs: DataFrame, model, parts: int) -> DataFrame:
         names, scores = summed(names, scores)
         return pa.table({"name": names.view(np.int64), "score": scores})
 
-    asked = docs.select("text", "name").mapInArrow(run, schema)
+    asked = docs.select("text", "name", "rare").mapInArrow(run, schema)
     return (asked.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(answer_part, answer)
             .groupBy("batch").applyInArrow(add, "name bigint, score double")
             .groupBy("name").agg(F.sum("score").alias("score")))
@@ -269,53 +363,35 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     counts = written(_count_words(learned), "words")
     total, partial, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("partial"), F.lit(0)),
                                        F.count("*")).first()
-    frequent = fetch_numbers(counts.where((F.col("n") >= least_count(counts, MOST_WORDS)) & (F.col("word") != 0)))
+    frequent = fetch_numbers(counts.where((F.col("n") >= least_count(counts, MOST_WORDS)) | (F.col("word") == 0)))
     order = np.argsort(frequent[0].view(np.uint64))
     words = Words(frequent[0].view(np.uint64)[order], frequent[1][order], frequent[2][order])
-    ends = counts.where("word = 0").select("n", "partial").first() or (0, 0)
-
-    def by_number(known: np.ndarray, all_tokens: int, ends: int) -> np.ndarray:
-        return np.concatenate([[all_tokens - ends - known.sum(), ends], known]).astype(np.int64)
-
     shared_words = spark.sparkContext.broadcast(words)
+    if kinds > len(words.keys):
+        docs = written(_with_rare_counts(docs, counts, shared_words), "texts")
+    else:
+        docs = docs.withColumn("rare", F.array().cast(_COUNTS))
     parts = int(total) // PART_WORDS + 1
-    pairs = written(_count_pairs(learned, shared_words, parts), "pairs")
-    weights = _learn_weights(pairs, spark.sparkContext.broadcast(by_number(words.partial, partial, ends[1])), partial)
-    top, top_counts = most_frequent(pairs, MOST_PAIRS)
-    model = spark.sparkContext.broadcast(Model(words, by_number(words.counts, total, ends[0]), total,
-                                               weights, top, top_counts))
+    pairs = written(_count_pairs(docs.where("learn"), shared_words, parts), "pairs")
+    weights = _learn_weights(pairs, shared_words, partial, kinds + 1)
+    model = spark.sparkContext.broadcast(Model(words, total, kinds + 1, weights, *most_frequent(pairs, MOST_PAIRS)))
     scores = _score(docs, pairs, model, parts)
 
-    def describe(texts: pa.Array) -> dict:
-        rows, keys = _tokens(texts)
-        numbers = _numbers(keys, words=model.value.words)
-        rare = numbers == _RARE
-        seen = model.value.counts[numbers]
-        cuts = np.searchsorted(rows[rare], np.arange(len(texts) + 1))
-        return {"n_tokens": np.bincount(rows, minlength=len(texts)),
-                "known": np.bincount(rows[~rare & (seen > 0)], minlength=len(texts)),
-                "logs": np.bincount(rows[~rare], np.log10(seen[~rare] + 0.5), len(texts)),
-                "rare": np.split(keys[rare].view(np.int64), cuts[1:-1])}
-
-    rows = written(add_text_columns(docs.select("text", "key", "learn", "name"), "text", describe,
-                                    "n_tokens bigint, known bigint, logs double, rare array<bigint>", keep_text=False),
-                   "rows")
-    rare = (rows.select("name", F.explode("rare").alias("_word"))
-            .groupBy("name", "_word").count().join(counts, F.col("_word") == F.col("word"), "left")
-            .groupBy(F.col("name").alias("_rare"))
-            .agg(F.sum(F.when(F.col("n") > 0, F.col("count")).otherwise(0)).alias("rare_known"),
-                 F.sum(F.col("count") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs")))
+    def describe(texts: pa.Array, rare: pa.Array) -> dict:
+        tokens = _counted_tokens(texts, rare, shared_words.value)
+        return {"n_tokens": np.bincount(tokens.row, minlength=len(texts)),
+                "n_known": np.bincount(tokens.row[tokens.n > 0], minlength=len(texts)),
+                "logs": np.bincount(tokens.row, np.log10(tokens.n + 0.5), len(texts))}
+
+    rows = written(add_text_columns(docs.select("text", "key", "learn", "name", "rare"), "text", describe,
+                                    "n_tokens bigint, n_known bigint, logs double", keep_text=False, beside=("rare",))
+                   .drop("rare"), "rows")
     # Rows that agree in key and text share a name, so what was added up by name is dealt among them.
     shared = (rows.groupBy(F.col("name").alias("_name")).agg(F.count("*").alias("copies"))
-              .join(scores, F.col("_name") == F.col("name")).drop("name")
-              .join(rare, F.col("_name") == F.col("_rare"), "left"))
-    rare_tokens = int(total - ends[0] - words.counts.sum())
-    all_rare = float(np.log10(rare_tokens + 0.5 * (kinds - len(words.keys) + 1)))
-    known = F.col("known") + (F.coalesce("rare_known", F.lit(0)) / F.col("copies")).cast("long")
+              .join(scores, F.col("_name") == F.col("name")).drop("name"))
     all_tokens = float(np.log10(total + 0.5 * (kinds + 1)))
-    rare_logs = F.coalesce("rare_logs", F.lit(0.0)) / F.col("copies")
     return (rows.join(shared, F.col("name") == F.col("_name"))
-            .select(F.col("key").alias(key), F.col("learn").alias("training"), "n_tokens", known.alias("n_known"),
+            .select(F.col("key").alias(key), F.col("learn").alias("training"), "n_tokens", "n_known",
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("logs") + rare_logs - F.col("n_tokens") * all_tokens).alias("base_score"),
-                    (F.col("score") / F.col("copies") + rare_logs - F.size("rare") * all_rare).alias("score")))
+                    (F.col("logs") - F.col("n_tokens") * all_tokens).alias("base_score"),
+                    (F.col("score") / F.col("copies")).alias("score")))

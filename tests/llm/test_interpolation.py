@@ -61,6 +61,19 @@ def test_counts_and_held_out_gain(spark, monkeypatch, most, gain):
     assert len({r.score for r in found if r.doc_id == 7}) == 1
 
 
+def test_scores_do_not_depend_on_how_many_words_every_task_knows(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up_rows(3), "doc_id long, text string")
+    monkeypatch.setattr(interpolation, "PART_WORDS", 5000)
+    found = []
+    for most in (1 << 19, 40, 0):
+        monkeypatch.setattr(interpolation, "MOST_WORDS", most)
+        rows = score_documents(docs, F.col("doc_id") % 4 != 1).collect()
+        found.append(sorted((str(r.doc_id), r.n_tokens, r.n_known, r.base_score, r.score) for r in rows))
+    for other in found[1:]:
+        assert [row[:3] for row in other] == [row[:3] for row in found[0]]
+        assert np.allclose([row[3:] for row in other], [row[3:] for row in found[0]])
+
+
 def test_probabilities_of_the_next_word_sum_to_one(spark):
     words = ["a", "b", "c", "d"]
     draw = random.Random(2)
