@@ -123,20 +123,23 @@ def shape(span: Span) -> str:
 
 
 def links(spans: list[Span]) -> list[tuple[int, int]]:
-    """Pairs of mentions with equal or similar content: each with the next one like it.
+    """Pairs of mentions with equal or similar content: each with the first one like it that a pattern has found.
 
-    Numbers are similar if their last digits agree, so a country code may be missing.
+    So a mention depends on what was found, however many others repeat it.  Where no pattern has found any, each is
+    paired with the next one like it.  Numbers are similar if their last digits agree, so a country code may be missing.
     """
-    last: dict[str, int] = {}
-    pairs = set()
+    alike: dict[str, list[int]] = {}
     for place, span in enumerate(spans):
-        keys = [span.content]
+        alike.setdefault(span.content, []).append(place)
         if span.content.isdigit() and len(span.content) > SIMILAR_DIGITS:
-            keys.append("…" + span.content[-SIMILAR_DIGITS:])
-        for key in keys:
-            if key in last:
-                pairs.add((last[key], place))
-            last[key] = place
+            alike.setdefault("…" + span.content[-SIMILAR_DIGITS:], []).append(place)
+    pairs = set()
+    for places in alike.values():
+        known = next((place for place in places if spans[place].kind != NONE), None)
+        if known is None:
+            pairs.update(zip(places, places[1:]))
+        else:
+            pairs.update((min(known, place), max(known, place)) for place in places if place != known)
     return sorted(pairs)
 
 

@@ -69,6 +69,19 @@ def test_linked_mentions_are_added_and_others_left_alone(spark):
     assert masked[4] == texts[4] and masked[5] is None and masked[6] == ""
 
 
+def test_a_number_is_masked_however_often_it_is_repeated(spark):
+    # Made-up numbers.  In most texts numbers of this length are not personal, so their shape speaks against a phone.
+    rows = [(k, f"Call +1 988 555 2485. {'Or 988 555 2485, please. ' * k}") for k in (1, 3, 4, 10, 50)]
+    rows += [(50 + k, f"{'Or 988 555 2485, please. ' * k} Call +1 988 555 2485.") for k in (4, 50)]
+    others = [(1000 + k, f"Row {5550000000 + 7919 * k} of the table.") for k in range(2000)]
+    docs = spark.createDataFrame(rows + others, "doc_id long, text string")
+    found = {r.doc_id: [span.kind for span in r.added_spans] for r in find_personal_data(docs).collect()}
+    assert {key: found[key] for key, _ in rows} == {key: ["phone"] * text.count("Or") for key, text in rows}
+    assert not any(found[key] for key, _ in others)
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert not any("988" in masked[key] for key, _ in rows)
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame(ROWS[:3], "pattern_spans long, text string")
     assert find_personal_data(docs).where("size(pattern_spans) = 1").count() == 3
