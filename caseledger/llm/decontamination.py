@@ -83,6 +83,15 @@ def _hits(words: Words, automaton: SuffixAutomaton, pairs: np.ndarray) -> tuple[
     return hit, found
 
 
+def _hit_places(words: Words, hit: np.ndarray, rows: int) -> list:
+    """For each row, the positions of its hit words."""
+    places = [[]] * rows
+    for row in np.unique(words.row[hit]).tolist():
+        low, high = np.searchsorted(words.row, [row, row + 1])
+        places[row] = np.flatnonzero(hit[low:high])
+    return places
+
+
 def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id",
                         item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` (positions of words in shared windows) and ``items`` (found names).
@@ -96,12 +105,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
         def search(texts: pa.Array, block=block, place=place) -> dict:
             words = split_words(*text_bytes(texts), ALPHANUMERIC)
             hit, found = _hits(words, *_automaton(block, window))
-            counts = np.bincount(words.row, minlength=len(texts))
-            firsts = np.cumsum(counts) - counts
-            rows = [[]] * len(texts)
-            for row in found:
-                rows[row] = np.flatnonzero(hit[firsts[row]:firsts[row] + counts[row]])
-            return {"n_words": counts, f"_hit{place}": rows,
+            return {"n_words": np.bincount(words.row, minlength=len(texts)),
+                    f"_hit{place}": _hit_places(words, hit, len(texts)),
                     f"_items{place}": [sorted(found.get(row, ())) for row in range(len(texts))]}
 
         docs = add_text_columns(docs, text, search,
@@ -118,28 +123,38 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text",
                           most_covered: float = MOST_COVERED) -> DataFrame:
     """``docs`` without shared passages; a document mostly made of them is dropped.
 
-    A passage is cut from its first to its last word.  Documents without a shared window are unchanged, null and
-    empty texts among them.
+    A passage is cut from its first to its last word, once all blocks of the benchmark were searched for.  Documents
+    without a shared window are unchanged, null and empty texts among them.
     """
     columns = docs.columns
-    for block in _blocks(items, item_key, item_text):
-        def clean(texts: pa.Array, block=block) -> dict:
-            data, offsets = text_bytes(texts)
-            words = split_words(data, offsets, ALPHANUMERIC)
-            hit, found = _hits(words, *_automaton(block, window))
-            cleaned, covered = texts.to_pylist(), np.zeros(len(texts))
-            for row in found:
-                low, high = np.searchsorted(words.row, [row, row + 1])
-                marks = np.flatnonzero(np.diff(np.concatenate([[0], hit[low:high], [0]])))
-                kept, at = [], offsets[row]
-                for begin, end in zip(marks[::2] + low, marks[1::2] + low - 1):
-                    kept.append(data[at:words.start[begin]])
-                    at = words.end[end]
-                cleaned[row] = np.concatenate([*kept, data[at:offsets[row + 1]]]).tobytes().decode()
-                covered[row] = hit[low:high].mean()
-            return {"_cleaned": cleaned, "_covered": covered}
-
-        docs = (add_text_columns(docs, text, clean, "_cleaned string, _covered double")
-                .where(F.col("_covered") <= most_covered).withColumn(text, F.col("_cleaned"))
-                .drop("_cleaned", "_covered"))
-    return docs.select(*[F.col(f"`{name}`") for name in columns])
+    *earlier, last = _blocks(items, item_key, item_text)
+    hits = tuple(f"_hit{place}" for place in range(len(earlier)))
+    for name, block in zip(hits, earlier):
+        def search(texts: pa.Array, name=name, block=block) -> dict:
+            words = split_words(*text_bytes(texts), ALPHANUMERIC)
+            return {name: _hit_places(words, _hits(words, *_automaton(block, window))[0], len(texts))}
+
+        docs = add_text_columns(docs, text, search, f"{name} array<int>")
+
+    def clean(texts: pa.Array, *found: pa.Array) -> dict:
+        data, offsets = text_bytes(texts)
+        words = split_words(data, offsets, ALPHANUMERIC)
+        hit = _hits(words, *_automaton(last, window))[0]
+        firsts = np.searchsorted(words.row, np.arange(len(texts)))
+        for places in found:
+            hit[np.repeat(firsts, places.value_lengths()) + places.flatten().to_numpy()] = True
+        cleaned, covered = texts.to_pylist(), np.zeros(len(texts))
+        for row in np.unique(words.row[hit]).tolist():
+            low, high = np.searchsorted(words.row, [row, row + 1])
+            marks = np.flatnonzero(np.diff(np.concatenate([[0], hit[low:high], [0]])))
+            kept, at = [], offsets[row]
+            for begin, end in zip(marks[::2] + low, marks[1::2] + low - 1):
+                kept.append(data[at:words.start[begin]])
+                at = words.end[end]
+            cleaned[row] = np.concatenate([*kept, data[at:offsets[row + 1]]]).tobytes().decode()
+            covered[row] = hit[low:high].mean()
+        return {"_cleaned": cleaned, "_covered": covered}
+
+    return (add_text_columns(docs, text, clean, "_cleaned string, _covered double", beside=hits)
+            .where(F.col("_covered") <= most_covered).withColumn(text, F.col("_cleaned"))
+            .select(*[F.col(f"`{name}`") for name in columns]))

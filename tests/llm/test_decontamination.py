@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from caseledger.llm import decontamination
 from caseledger.llm.decontamination import find_benchmark_text, remove_benchmark_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -65,3 +66,15 @@ def test_removal_cuts_passages_and_drops_covered_documents(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id: r.text for r in kept.collect()} == {
         1: "Before it, ! and all these other words stay here as they were before.", 3: "clean text", 4: None, 5: ""}
+
+
+def test_removal_does_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch):
+    words = [f"w{k}" for k in range(40)]
+    items = [(k, " ".join(words[k:k + 12])) for k in range(0, 24, 4)]
+    rows = [(1, " ".join(words[:30] + [f"x{k}" for k in range(60)])), (2, " ".join(words[:34] + ["y"] * 20)),
+            (3, "clean text"), (4, None), (5, "")]
+    docs, items = (spark.createDataFrame(part, "item_id long, text string") for part in (rows, items))
+    whole = sorted(remove_benchmark_text(docs, items).collect(), key=str)
+    assert sorted(r.item_id for r in whole) == [1, 3, 4, 5]
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 20)
+    assert sorted(remove_benchmark_text(docs, items).collect(), key=str) == whole
