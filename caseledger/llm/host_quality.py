@@ -30,13 +30,31 @@ HEAVIEST_PRIOR = 1000
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
-_CAPITAL = np.isin(np.arange(256), np.arange(0x41, 0x5B))
-_LETTER = _CAPITAL | np.isin(np.arange(256), np.arange(0x61, 0x7B))
+#: By code point, up to the highest that four bytes can state.
+_CHARACTERS = np.arange(0x110000, dtype=np.uint32).view("U1")
+_LETTER, _CAPITAL = (np.pad(test(_CHARACTERS), (0, (1 << 21) - len(_CHARACTERS)))
+                     for test in (np.char.isalpha, np.char.isupper))
+#: First bytes of characters of two, three and four bytes: least, end, and the bits that belong to the code point.
+_LONGER = [(0xC0, 0xE0, 0x1F), (0xE0, 0xF0, 0x0F), (0xF0, 0xF8, 0x07)]
 
 MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, "
             "n_repeat_words bigint, n_capitals bigint, n_letters bigint")
 
 
+def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a capital, and whether any letter, starts at each byte, in every script."""
+    capitals, letters = _CAPITAL[:256][data], _LETTER[:256][data]
+    beyond = np.flatnonzero(data >= 0x80)
+    capitals[beyond] = letters[beyond] = False
+    for more, (least, end, bits) in enumerate(_LONGER, 1):
+        at = beyond[(data[beyond] >= least) & (data[beyond] < end)]
+        code = data[at].astype(np.int64) & bits
+        for ahead in range(1, more + 1):
+            code = code << 6 | data[np.minimum(at + ahead, len(data) - 1)] & 0x3F
+        capitals[at], letters[at] = _CAPITAL[code], _LETTER[code]
+    return capitals, letters
+
+
 def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     """Counts of words, their characters, symbols, lines, repeated lines, repeated words and capitals."""
     data, offsets = text_bytes(texts)
@@ -44,6 +62,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     words = split_words(data, offsets, fold=False)
     n_words = np.bincount(words.row, minlength=rows)
     in_words = SPACED[data]
+    capitals, letters = _letters(data)
     line_start, line_end = runs(data != 0x0A, offsets)
     seen = np.zeros(len(data) + 1, np.int64)
     np.cumsum(in_words, out=seen[1:])
@@ -67,8 +86,8 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_lines": np.bincount(line_row, minlength=rows),
         "n_dup_lines": np.bincount(line_row[again], minlength=rows),
         "n_repeat_words": np.bincount(words.row[covered], minlength=rows),
-        "n_capitals": row_sums(_CAPITAL[data], offsets),
-        "n_letters": row_sums(_LETTER[data], offsets),
+        "n_capitals": row_sums(capitals, offsets),
+        "n_letters": row_sums(letters, offsets),
     }
 
 

@@ -58,6 +58,17 @@ def test_hosts_with_many_failures_are_held_to_half_the_limits(spark):
     assert verdicts == {("bad", True): False, ("bad", False): True, ("good", True): True, ("good", False): True}
 
 
+def test_capitals_are_a_share_of_the_letters_of_every_script(spark):
+    # Made-up documents, each with one acronym in Latin letters.
+    words = {"ru": "слово", "el": "λέξη", "ar": "كلمة", "de": "wört", "got": "𐌰𐌱", "RU": "СЛОВО"}
+    rows = [(name, " ".join(["NATO", *[f"{word}{k}" for k in range(80)]])) for name, word in words.items()]
+    found = judge_documents(spark.createDataFrame(rows, "source string, text string")).collect()
+    texts = dict(rows)
+    assert ({r.source: (r.n_capitals, r.n_letters) for r in found}
+            == {name: (sum(map(str.isupper, text)), sum(map(str.isalpha, text))) for name, text in texts.items()})
+    assert {r.source for r in found if r.kept} == set(words) - {"RU"}
+
+
 def test_budgets_are_met_exactly_where_lengths_allow():
     draw = np.random.default_rng(4)
     for _ in range(200):
