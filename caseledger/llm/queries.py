@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import (decontamination, host_quality, interpolation, licences, mixing, personal_data, secrets,
+from caseledger.llm import (byte_pairs, decontamination, host_quality, interpolation, licences, mixing, personal_data, secrets,
                             similarity_join, substring_dedup, url_filter)
 from caseledger.session import share_library
 
@@ -107,3 +109,16 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document earlier ones already have, and a digest of what is left."""
     left = substring_dedup.remove_repeats(_documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The tokens of every text: how many, a digest of their ids, and a digest of the text that they decode to.
+
+    ``tokenizers`` is the folder of vocabularies, by default the one that TOKENIZER_DIR names.
+    """
+    ranks = byte_pairs.read_vocabulary(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(_documents(spark, folder).select("doc_id", "text"), ranks).select("doc_id", "tokens")
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_tokens(ranks, F.col("tokens")), 256).alias("decoded_sha256"))
