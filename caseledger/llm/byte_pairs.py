@@ -64,7 +64,7 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
 def two_choice_table(entries: Iterable, size: int, slots: Callable) -> list:
     """A table of ``size`` slots that holds every entry in one of the two that ``slots`` gives for it.
 
-    At most about half of the slots can be filled.
+    Less than half of the slots can be filled.
     """
     table = [None] * size
     for entry in entries:
@@ -139,8 +139,8 @@ def _frequent_pieces(docs: DataFrame, text: str, ranks: dict[bytes, int], most:
     ids = _given(_book({"pairs": _pair_table(ranks), "bytes": _byte_ranks(ranks)}),
                  lambda book: _join_pairs(book["pairs"], book["bytes"], F.col("piece")))
     rows = top.repartition("hash").select("hash", "piece", ids.alias("ids")).toArrow().to_pylist()
-    table = two_choice_table([(row["hash"], row["piece"], row["ids"]) for row in rows], 2 * most + 1,
-                             lambda row: (row[0] % (2 * most + 1), (row[0] >> _SHIFT) % (2 * most + 1)))
+    table = two_choice_table([(row["hash"], row["piece"], row["ids"]) for row in rows], 3 * most,
+                             lambda row: (row[0] % (3 * most), (row[0] >> _SHIFT) % (3 * most)))
     return [row and row[1] for row in table], [row and row[2] for row in table]
 
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import (byte_pairs, decontamination, host_quality, interpolation, licences, mixing, personal_data, secrets,
-                            similarity_join, substring_dedup, url_filter)
+from caseledger.llm import (byte_pairs, decontamination, host_quality, interpolation, lexical_search, licences, mixing,
+                            personal_data, secrets, similarity_join, substring_dedup, url_filter)
 from caseledger.session import share_library
 
 #: Verdict, host and path prefix.
@@ -122,3 +122,8 @@ def text_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None)
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode_tokens(ranks, F.col("tokens")), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents whose words fit each benchmark item best."""
+    return lexical_search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
