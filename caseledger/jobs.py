@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.functions.numbers import parse_number
-from caseledger.functions.times import ALL_FORMATS, parse_timestamp
-from caseledger.operators import quality, series
+from caseledger.functions.times import ALL_FORMATS, parse_timestamp, utc_date
+from caseledger.operators import panels, quality, series
 from caseledger.operators.normalize import (
     DEFAULT_SNAPSHOT_AS_OF, normalize_api_summary, normalize_country_series,
     normalize_province_report, normalize_state_testing, normalize_us_counts,
     normalize_world_snapshot,
 )
-from caseledger.plans import ingest, refresh, star_load
+from caseledger.operators.revisions import report_revisions
+from caseledger.plans import ingest, refresh, star_load, star_refresh
 from caseledger.plans.warehouse import Warehouse
 from caseledger.schemas import STG_US_COLUMNS, STG_WORLD_COLUMNS, US_DIMENSIONS, WORLD_DIMENSIONS
 from caseledger.session import run_folder
@@ -155,7 +156,6 @@ def _routed_feed_lines(feeds: FeedTables) -> DataFrame:
 
 def late_arriving_rows(spark, folder, max_lag_days: int = 7):
     """Objects carrying data days more than ``max_lag_days`` before they were written."""
-    from caseledger.functions.times import utc_date
     feeds = _feeds(spark, folder)
     objects = feeds.object_listing.select("path", "modified_at")
     lines = _dated_lines(feeds).join(objects, on="path", how="inner")
@@ -303,6 +303,18 @@ def star_join_us(spark, folder):
     return star_load.star_join_us(wh)
 
 
+def incremental_refresh_star_world(spark, folder):
+    """The world star after one refresh for each year in which objects were written, oldest first."""
+    feeds = _feeds(spark, folder)
+    wh = new_warehouse(spark, "incremental_refresh_star_world")
+    written = F.year(utc_date(F.col("modified_at")))
+    objects = listing.routed_objects(feeds.object_listing)
+    for (year,) in objects.select(written).distinct().orderBy(written).collect():
+        star_refresh.refresh_star_world(wh, feeds.object_listing.filter(written <= year), feeds.province_reports,
+                                        feeds.country_series)
+    return star_refresh.loaded_star_world(wh)
+
+
 # -- audits -----------------------------------------------------------------------------------
 
 def refresh_warehouse(spark, folder):
@@ -438,6 +450,24 @@ def outlier_daily_increments(spark, folder):
     return series.outlier_increments(_feeds(spark, folder).country_series)
 
 
+def country_day_panel(spark, folder):
+    """One row per country and day from the three dated world feeds."""
+    feeds = _feeds(spark, folder)
+    return panels.country_day_panel(api.explode_envelope(feeds.api_documents), feeds.province_reports,
+                                    feeds.country_series)
+
+
+def us_state_day_panel(spark, folder):
+    """One row per state and day from state testing and archived county counts."""
+    feeds = _feeds(spark, folder)
+    return panels.us_state_day_panel(feeds.state_testing, archives.union_by_name(feeds.archive_lines))
+
+
+def report_revision_history(spark, folder):
+    """Every version of each place's daily counts, with the time it was valid."""
+    feeds = _feeds(spark, folder)
+    return report_revisions(feeds.province_reports, feeds.object_listing)
+
 
 # -- sinks -----------------------------------------------------------------------------------
 
@@ -523,6 +553,12 @@ def forecast_country_cases(spark, folder):
     return forecast(_feeds(spark, folder).country_series)
 
 
+def backtest_country_forecasts(spark, folder):
+    """The seven-day forecast at every past week, beside what happened and the week before."""
+    from caseledger.models.backtest import backtest_forecasts
+    return backtest_forecasts(_feeds(spark, folder).country_series)
+
+
 def cluster_country_curves(spark, folder):
     from caseledger.models.clusters import cluster_curves
     return cluster_curves(_feeds(spark, folder).country_series)
@@ -542,6 +578,12 @@ def preview_staging(spark, folder):
     return preview({name: wh.read(name) for name in ("stg_world", "stg_us")})
 
 
+def load_manifest(spark, folder):
+    """What a full load from empty tables did with the rows of every object, document and archive member."""
+    from caseledger.plans.manifest import write_manifest
+    return write_manifest(staged_warehouse(spark, folder, "load_manifest"), _feeds(spark, folder))
+
+
 def quarantine_summary(spark, folder):
     """Rows that each ingest job rejects, by feed and reason."""
     from caseledger.plans.review import quarantine_summary as summary

@@ -21,7 +21,11 @@ FEATURES = ["lvl_0", "avg_7", "avg_7_lag7", "avg_7_lag14", "avg_28"]
 
 def forecast_features(series: DataFrame) -> DataFrame:
     """Per location and day: averages of the recent incidence, and future targets."""
-    inc = daily_incidence(series)
+    return recent_averages(daily_incidence(series))
+
+
+def recent_averages(inc: DataFrame, *more: str) -> DataFrame:
+    """Features and targets from the ``incidence`` of every calendar day, with ``more`` columns kept."""
     by_day = Window.partitionBy("location").orderBy("day")
 
     def trailing_mean(days: int, lag: int = 0):
@@ -30,7 +34,7 @@ def forecast_features(series: DataFrame) -> DataFrame:
     # A country with a short history is forecast from what there is.
     recent = trailing_mean(7)
     return inc.select(
-        "location", "day", "incidence",
+        "location", "day", "incidence", *more,
         F.col("incidence").alias("lvl_0"),
         recent.alias("avg_7"),
         F.coalesce(trailing_mean(7, 7), recent).alias("avg_7_lag7"),
@@ -74,6 +78,5 @@ def forecast_country_cases(series: DataFrame) -> DataFrame:
     """Forecast the seven days after each location's last reported day."""
     features = forecast_features(series).checkpoint()
     models = train(features)
-    last = features.groupBy("location").agg(F.max("day").alias("day"))
-    origins = features.join(last, on=["location", "day"], how="left_semi")
-    return predict(models, origins)
+    last = features.groupBy("location").agg(F.max_by(F.struct("day", *FEATURES), "day").alias("last"))
+    return predict(models, last.select("location", "last.*"))

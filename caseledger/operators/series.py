@@ -241,13 +241,18 @@ def dedupe_reports(reports: DataFrame) -> DataFrame:
                                          F.count_distinct("path").alias("objects"))
 
 
+def match_key(name: Column) -> Column:
+    """A country name without surrounding white space and in lower case."""
+    return F.lower(trim_unicode(name))
+
+
 def reconcile_place_names(reports: DataFrame, series: DataFrame) -> DataFrame:
     """Map name variants differing in case or surrounding white space to one spelling."""
     names = (reports.select(F.col("country_region").alias("raw_name"))
              .unionAll(series.select(F.col("location").alias("raw_name")))
              .filter(F.col("raw_name").isNotNull())
              .groupBy("raw_name").agg(F.count(F.lit(1)).alias("rows"))
-             .withColumn("match_key", F.lower(trim_unicode(F.col("raw_name")))))
+             .withColumn("match_key", match_key(F.col("raw_name"))))
     preferred = names.groupBy("match_key").agg(
         F.min(F.struct((-F.col("rows")).alias("neg"), F.col("raw_name"))).getField("raw_name")
         .alias("preferred"))

@@ -76,13 +76,14 @@ def project_fact(numbered: DataFrame, date_keys: list[str], key: str = "serial_i
 
 
 def reassemble(fact: DataFrame, dimensions: dict[str, DataFrame], star: dict[str, list[tuple[str, str]]],
-               output: list[tuple[str, str]], key: str = "serial_id") -> DataFrame:
+               output: list[tuple[str, str]], key: str = "serial_id",
+               fact_columns: list[str] | None = None) -> DataFrame:
     """Join a fact to its keyed dimensions on the surrogate key.
 
-    ``output`` lists (dimension column, output name) in result order; a column
-    named in several dimensions is taken from the first one.
+    ``output`` lists (column, output name) in result order; a column named in several dimensions is taken from
+    the first one.  It may name the key and the ``fact_columns`` too.
     """
-    joined = fact.select(key)
+    joined = fact.select(key, *(fact_columns or []))
     taken: set[str] = set()
     for table, mapping in star.items():
         wanted = [dst for _, dst in mapping if dst in {c for c, _ in output} and dst not in taken]

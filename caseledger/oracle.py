@@ -621,6 +621,92 @@ TABLE_ROW_COUNTS = f"{CANDIDATE_CTES}\n" + "\nUNION ALL ".join(
     [f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in ("stg_world", "stg_us")]
     + [f"SELECT '{t}', count(*) FROM ({DIMENSION_SQL[t]})" for t in DIMENSION_SQL])
 
+def _match_key(name: str) -> str:
+    """A name without surrounding white space, in lower case."""
+    space = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+    return f"lower(regexp_replace({name}, '^{space}|{space}$', '', 'g'))"
+
+
+COUNTRY_DAY_PANEL = f"""WITH {API_CTES.strip()},
+rows_ AS (
+  SELECT 'api' AS feed, {_match_key('Country')} AS country, {_ts('Date', ALL)} AS time, TotalConfirmed AS confirmed,
+         TotalDeaths AS deaths, TotalRecovered AS recovered FROM api_flat
+  UNION ALL SELECT 'province', {_match_key('country_region')}, {_ts('last_update', ALL)}, {_whole('confirmed')},
+         {_whole('deaths')}, {_whole('recovered')}
+  FROM province_reports WHERE province_state IS NULL AND admin2 IS NULL
+  UNION ALL SELECT 'series', {_match_key('location')}, {_ts('date', ALL)}, {_whole('total_cases')},
+         {_whole('total_deaths')}, NULL FROM country_series)
+SELECT country, CAST(time AS DATE) AS day, max(confirmed) AS confirmed, max(deaths) AS deaths, max(recovered) AS recovered,
+       CAST(count(DISTINCT feed) AS INTEGER) AS feeds
+FROM rows_ WHERE country IS NOT NULL AND time IS NOT NULL AND country NOT IN (
+  SELECT {_match_key('location')} FROM country_series WHERE location IS NOT NULL AND starts_with(iso_code, 'OWID_'))
+GROUP BY ALL"""
+
+US_STATE_DAY_PANEL = f"""WITH {CSV_CTES.strip()}, {UNION_CTE.strip()},
+tested AS (
+  SELECT fips AS state_fips, CAST({_ts('date', ('compact', 'iso_date'))} AS DATE) AS day, max({_num('positive')}) AS positives,
+         max({_num('totalTestResults')}) AS tests, max({_num('hospitalized')}) AS hospitalized, max({_num('death')}) AS deaths
+  FROM state_testing GROUP BY ALL),
+by_county AS (
+  SELECT state_fips, CAST({_ts('date', ('iso_date', 'us_date'))} AS DATE) AS day, county_fips,
+         max({_num('confirmed')}) AS confirmed, max({_num('deaths')}) AS deaths
+  FROM us_rows GROUP BY ALL),
+counties AS (
+  SELECT state_fips, day, count(*) AS counties, CAST(sum(confirmed) AS BIGINT) AS county_confirmed,
+         CAST(sum(deaths) AS BIGINT) AS county_deaths
+  FROM by_county GROUP BY ALL)
+SELECT state_fips, day, positives, tests, hospitalized, deaths, coalesce(counties, 0) AS counties, county_confirmed,
+       county_deaths
+FROM tested FULL JOIN counties USING (state_fips, day) WHERE state_fips IS NOT NULL AND day IS NOT NULL"""
+
+REPORT_REVISIONS = f"""WITH {PARSED_REPORTS.strip()},
+routed AS (SELECT path, modified_at, {FEED_OF_PATH} AS feed FROM object_listing),
+stated AS (
+  SELECT country_region, province_state, admin2, CAST(report_time AS DATE) AS day, modified_at, path,
+         {', '.join(f"max({count}) FILTER (NOT isnan({count})) AS {count}"
+                    for count in ('confirmed', 'deaths', 'recovered', 'active'))}
+  FROM reports JOIN routed USING (path) WHERE feed = 'province' AND report_time IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT *, row_number() OVER place_day = 1 OR (confirmed, deaths, recovered, active) IS DISTINCT FROM
+         (lag(confirmed) OVER place_day, lag(deaths) OVER place_day, lag(recovered) OVER place_day, lag(active) OVER place_day)
+         AS changed
+  FROM stated WINDOW place_day AS (PARTITION BY country_region, province_state, admin2, day ORDER BY modified_at, path))
+SELECT country_region, province_state, admin2, day, CAST(row_number() OVER place_day AS INTEGER) AS version, confirmed,
+       deaths, recovered, active, modified_at AS valid_from, lead(modified_at) OVER place_day AS valid_to
+FROM compared WHERE changed
+WINDOW place_day AS (PARTITION BY country_region, province_state, admin2, day ORDER BY modified_at, path)"""
+
+
+def _object_lines(normalized: str, table: str, feed: str, reason: str) -> str:
+    return (f"SELECT 'object' AS source, path AS unit, NULL AS member, {reason} AS reason FROM ({normalized}, path "
+            f"FROM {table} WHERE path IN (SELECT path FROM routed WHERE feed = '{feed}'))")
+
+
+LOAD_MANIFEST = f"""{CANDIDATE_CTES},
+handled AS (
+  {_object_lines(NORMALIZED_PROVINCE, 'province_reports', 'province', WORLD_REASON)}
+  UNION ALL {_object_lines(NORMALIZED_SERIES, 'country_series', 'series', WORLD_REASON)}
+  UNION ALL {_object_lines(NORMALIZED_TESTING, 'state_testing', 'testing', US_REASON)}
+  UNION ALL SELECT 'document', CAST(doc_id AS VARCHAR), NULL, {WORLD_REASON}
+  FROM ({NORMALIZED_API.replace('FROM api_flat', ', doc_id FROM api_flat')})
+  UNION ALL SELECT 'member', archive, member, {US_REASON}
+  FROM ({NORMALIZED_US_COUNTS.replace('FROM us_rows', ', archive, member FROM us_rows')})
+  UNION ALL SELECT 'member', archive, member, {WORLD_REASON}
+  FROM ({NORMALIZED_SNAPSHOT.replace('FROM snapshot_rows', ', archive, member FROM snapshot_rows')})),
+counted AS (
+  SELECT source, unit, member, count(*) AS n, count(*) FILTER (reason IS NULL) AS fitting FROM handled GROUP BY ALL),
+units AS (
+  SELECT 'object' AS source, path AS unit, NULL AS member, feed FROM routed
+  UNION ALL SELECT 'document', CAST(doc_id AS VARCHAR), NULL,
+         CASE WHEN doc_id IN (SELECT doc_id FROM api_docs) THEN 'api' END FROM api_documents
+  UNION ALL SELECT DISTINCT 'member', archive, member,
+         CASE WHEN NOT suffix(member, '.csv') THEN NULL WHEN contains(member, 'USAFacts') THEN 'us_counts'
+              WHEN contains(member, 'worldometer') THEN 'snapshot' END FROM archive_lines)
+SELECT u.source, u.unit, u.member, u.feed, coalesce(c.n, 0) AS rows_read, coalesce(c.fitting, 0) AS rows_appended,
+       coalesce(c.n - c.fitting, 0) AS rows_rejected
+FROM units u LEFT JOIN counted c ON u.source = c.source AND u.unit = c.unit AND u.member IS NOT DISTINCT FROM c.member"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "table_row_counts": TABLE_ROW_COUNTS,
     "explode_envelope": EXPLODE_ENVELOPE,
@@ -689,6 +775,10 @@ ORACLE_SQL: dict[str, str] = {
     "feed_discrepancy_by_country_day": FEED_DISCREPANCY,
     "us_county_rollup_by_state": US_COUNTY_ROLLUP,
     "approx_top_places_by_reports": APPROX_TOP_PLACES,
+    "country_day_panel": COUNTRY_DAY_PANEL,
+    "us_state_day_panel": US_STATE_DAY_PANEL,
+    "report_revision_history": REPORT_REVISIONS,
+    "load_manifest": LOAD_MANIFEST,
     "stream_latest_by_country": STREAM_LATEST_BY_COUNTRY,
     "stream_hourly_fetch_status": STREAM_HOURLY_FETCH_STATUS,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.operators.conform import tag_us, tag_world
@@ -20,7 +20,7 @@ from caseledger.operators.normalize import (
     normalize_world_snapshot,
 )
 from caseledger.plans.together import run_together
-from caseledger.plans.warehouse import LOAD_COLUMN, Warehouse
+from caseledger.plans.warehouse import LOAD_COLUMN, ORIGIN, Warehouse
 from caseledger.schemas import STG_US_COLUMNS, STG_WORLD_COLUMNS
 from caseledger.sources.api import explode_envelope
 from caseledger.sources.archives import union_by_name, world_snapshot_lines
@@ -32,39 +32,59 @@ WORLD_FEEDS = ["api", "province", "series", "snapshot"]
 US_FEEDS = ["testing", "us_counts"]
 
 
-# -- candidates: normalised rows tagged with their feed and rejection reason ----------
+# -- candidates: normalised rows tagged with their origin, feed and rejection reason ---
+
+def origin(source: str, unit: str, member: str | None = None) -> Column:
+    """Where a row comes from: the kind of source, the unit of it, and the member of an archive."""
+    return F.struct(F.lit(source).alias("source"), F.col(unit).cast("string").alias("unit"),
+                    (F.col(member) if member else F.lit(None).cast("string")).alias("member")).alias(ORIGIN.name)
+
+
+OBJECT, DOCUMENT = ("object", "path"), ("document", "doc_id")
+MEMBER = ("member", "archive", "member")
+
 
 def api_candidates(api_documents: DataFrame) -> DataFrame:
-    return tag_world(normalize_api_summary(explode_envelope(api_documents))).withColumn("feed", F.lit("api"))
+    return tag_world(normalize_api_summary(explode_envelope(api_documents), more=[origin(*DOCUMENT)])).withColumn("feed", F.lit("api"))
 
 
 def province_candidates(province_reports: DataFrame, listing: DataFrame) -> DataFrame:
     lines = lines_of_routed_objects(province_reports, listing, "province")
-    return tag_world(normalize_province_report(lines)).withColumn("feed", F.lit("province"))
+    return tag_world(normalize_province_report(lines, [origin(*OBJECT)])).withColumn("feed", F.lit("province"))
 
 
 def series_candidates(country_series: DataFrame, listing: DataFrame) -> DataFrame:
     lines = lines_of_routed_objects(country_series, listing, "series")
-    return tag_world(normalize_country_series(lines)).withColumn("feed", F.lit("series"))
+    return tag_world(normalize_country_series(lines, [origin(*OBJECT)])).withColumn("feed", F.lit("series"))
 
 
 def snapshot_candidates(archive_lines: DataFrame, as_of: str = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
     rows = world_snapshot_lines(archive_lines)
-    return tag_world(normalize_world_snapshot(rows, as_of)).withColumn("feed", F.lit("snapshot"))
+    return tag_world(normalize_world_snapshot(rows, as_of, [origin(*MEMBER)])).withColumn("feed", F.lit("snapshot"))
 
 
 def testing_candidates(state_testing: DataFrame, listing: DataFrame) -> DataFrame:
     lines = lines_of_routed_objects(state_testing, listing, "testing")
-    return tag_us(normalize_state_testing(lines)).withColumn("feed", F.lit("testing"))
+    return tag_us(normalize_state_testing(lines, [origin(*OBJECT)])).withColumn("feed", F.lit("testing"))
 
 
 def us_counts_candidates(archive_lines: DataFrame) -> DataFrame:
-    return tag_us(normalize_us_counts(union_by_name(archive_lines))).withColumn("feed", F.lit("us_counts"))
+    rows = normalize_us_counts(union_by_name(archive_lines), [origin(*MEMBER)])
+    return tag_us(rows).withColumn("feed", F.lit("us_counts"))
 
 
 def rejected(tagged: DataFrame, columns: list[str]) -> DataFrame:
-    """Quarantine rows: ``feed, reason`` then the candidate columns."""
-    return tagged.filter(F.col("reason").isNotNull()).select("feed", "reason", *columns)
+    """Quarantine rows: ``feed, reason``, the candidate columns and the origin, if known."""
+    return tagged.filter(F.col("reason").isNotNull()).select("feed", "reason", *_with_origin(tagged, columns))
+
+
+def accepted(tagged: DataFrame, columns: list[str]) -> DataFrame:
+    """Staging rows: the candidate columns and the origin, if known."""
+    return tagged.filter(F.col("reason").isNull()).select(*_with_origin(tagged, columns))
+
+
+def _with_origin(tagged: DataFrame, columns: list[str]) -> list[str]:
+    return columns + [ORIGIN.name] * (ORIGIN.name in tagged.columns)
 
 
 # -- loading --------------------------------------------------------------------------
@@ -75,8 +95,7 @@ def load_feed(warehouse: Warehouse, tagged: DataFrame, feed: str, target: str, q
     load_id = f"{feed}-{uuid.uuid4().hex[:12]}"
     observation = Observation(f"conform_{load_id}")
     observed = tagged.observe(observation, F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-    written = warehouse.append(target, observed.filter(F.col("reason").isNull()).select(*columns),
-                               load_id=load_id)
+    written = warehouse.append(target, accepted(observed, columns), load_id=load_id)
     n_rejected = int(observation.get.get("rejected", 0))
     if n_rejected:
         warehouse.append(quarantine, rejected(tagged, columns), load_id=load_id)

@@ -24,13 +24,24 @@ def _load_star(warehouse: Warehouse, staging: str, star: dict, fact: str, fact_k
     # the fact read the same keys instead of recomputing them.
     numbered_path = f"{warehouse.root}/_work/{staging}_numbered-{uuid.uuid4().hex[:12]}"
     surrogate_key(warehouse.read(staging)).write.mode("errorifexists").parquet(numbered_path)
-    numbered = spark.read.parquet(numbered_path)
-    loads = [partial(warehouse.append, table, project_dimension(numbered, mapping)) for table, mapping in star.items()]
-    loads.append(partial(warehouse.append, fact, project_fact(numbered, fact_keys), sort_by=["serial_id"]))
-    counts = [(table, written["rows"]) for table, written in zip([*star, fact], run_together(loads))]
+    counts = write_star(warehouse, spark.read.parquet(numbered_path), star, fact, fact_keys,
+                        f"load-{uuid.uuid4().hex[:16]}")
     return spark.createDataFrame(counts, ROW_COUNT_SCHEMA)
 
 
+def write_star(warehouse: Warehouse, numbered: DataFrame, star: dict, fact: str, fact_keys: list[str],
+               load_id: str) -> list[tuple[str, int]]:
+    """Write numbered staging rows to their dimensions and then to the fact, as one load; returns the row counts.
+
+    The fact comes last, because a row counts once the fact has it.
+    """
+    loads = [partial(warehouse.write_batch, table, project_dimension(numbered, mapping), load_id)
+             for table, mapping in star.items()]
+    counts = [(table, written["rows"]) for table, written in zip(star, run_together(loads))]
+    written = warehouse.write_batch(fact, project_fact(numbered, fact_keys), load_id, sort_by=["serial_id"])
+    return [*counts, (fact, written["rows"])]
+
+
 def load_star_world(warehouse: Warehouse) -> DataFrame:
     """Four world dimensions and the world fact from ``stg_world``; returns row counts."""
     return _load_star(warehouse, "stg_world", WORLD_STAR, "fact_world", WORLD_FACT_KEYS)

@@ -11,6 +11,9 @@ external table per name that points at the current generation, so
 * a streaming micro-batch writes ``load_id=<stream>-<batch>`` with overwrite, so a
   replayed batch replaces its own output and never doubles it.
 
+Loads may store an ``origin`` with each row: the object, document or archive member that it came from.  It isn't one of
+the declared columns, so only reads that ask for it see it.
+
 Old generations stay on storage for time travel and rollback; expiring them is a
 retention decision for the operator.
 """
@@ -28,6 +31,7 @@ from pyspark.sql import types as T
 from caseledger.schemas import TABLES, WAREHOUSE_TABLES, ddl
 
 LOAD_COLUMN = "load_id"
+ORIGIN = T.StructField("origin", T.StructType([T.StructField(name, T.StringType()) for name in ("source", "unit", "member")]))
 
 
 class Warehouse:
@@ -98,16 +102,19 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     # -- reads --------------------------------------------------------------
-    def read(self, table: str, with_load_id: bool = False) -> DataFrame:
-        """The current rows of a table, with the declared column types."""
-        schema = T.StructType(self.schema(table).fields + [T.StructField(LOAD_COLUMN, T.StringType())])
+    def read(self, table: str, with_load_id: bool = False, with_origin: bool = False) -> DataFrame:
+        """The current rows of a table, with the declared column types.
+
+        ``with_origin`` adds where each row came from, NULL if its load didn't store that.
+        """
+        origin = [ORIGIN] if with_origin else []
+        schema = T.StructType(self.schema(table).fields + origin + [T.StructField(LOAD_COLUMN, T.StringType())])
         df = self.spark.read.schema(schema).parquet(self.location(table))
-        if with_load_id:
-            return df
-        return df.select(*self.schema(table).fieldNames())
+        return df if with_load_id else df.drop(LOAD_COLUMN)
 
     # -- writes -------------------------------------------------------------
     def _conformed(self, table: str, df: DataFrame, *more: str) -> DataFrame:
+        more += (ORIGIN.name,) if ORIGIN.name in df.columns else ()
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields], *more)
 
     def append(self, table: str, df: DataFrame, load_id: str | None = None,
@@ -117,9 +124,10 @@ class Warehouse:
         return self._write(table, df, f"{self.location(table)}/{LOAD_COLUMN}={load_id}", "errorifexists",
                            sort_by)
 
-    def write_batch(self, table: str, df: DataFrame, load_id: str) -> dict[str, int]:
+    def write_batch(self, table: str, df: DataFrame, load_id: str,
+                    sort_by: list[str] | None = None) -> dict[str, int]:
         """Write one idempotent load: a rerun with the same id replaces its own rows."""
-        return self._write(table, df, f"{self.location(table)}/{LOAD_COLUMN}={load_id}", "overwrite")
+        return self._write(table, df, f"{self.location(table)}/{LOAD_COLUMN}={load_id}", "overwrite", sort_by)
 
     def _write(self, table: str, df: DataFrame, path: str, mode: str,
                sort_by: list[str] | None = None, by_load: bool = False) -> dict[str, int]:

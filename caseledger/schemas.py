@@ -77,6 +77,10 @@ TABLES: dict[str, T.StructType] = {
                              + [(f.name, f.dataType) for f in US_CANDIDATE.fields]),
     "audit_report": _fields([("table_name", STR), ("check_name", STR), ("observed", LONG),
                              ("passed", T.BooleanType())]),
+    "load_manifest": _fields([("source", STR), ("unit", STR), ("member", STR), ("feed", STR), ("rows_read", LONG),
+                              ("rows_appended", LONG), ("rows_rejected", LONG)]),
+    # The objects that each load of the world star took, with their write time.
+    "loaded_objects": _fields([("path", STR), ("modified_at", T.TimestampType())]),
     # Keyed tables maintained by the streaming jobs.
     "place_state": _fields([("country_region", STR), ("province_state", STR), ("admin2", STR),
                             ("last_report", TS), ("confirmed", T.DoubleType()),

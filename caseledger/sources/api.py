@@ -8,7 +8,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,11 @@ ELEMENT_SCHEMA = T.StructType(
 ENVELOPE_SCHEMA = T.StructType([T.StructField("Countries", T.ArrayType(ELEMENT_SCHEMA))])
 
 
+def is_usable() -> Column:
+    """Whether a document was fetched and its body holds a ``Countries`` array."""
+    return (F.col("status") == 200) & F.from_json("body", ENVELOPE_SCHEMA).getField("Countries").isNotNull()
+
+
 def explode_envelope(documents: DataFrame) -> DataFrame:
     """One row per element of the ``Countries`` array of each usable document.
 
@@ -47,13 +52,12 @@ def explode_envelope(documents: DataFrame) -> DataFrame:
 
 def fetch_retry_summary(documents: DataFrame) -> DataFrame:
     """Per URL: fetches, successes, rate limits, server errors and usable documents."""
-    usable = F.from_json("body", ENVELOPE_SCHEMA).getField("Countries").isNotNull()
     return documents.groupBy("url").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(F.col("status") == 200).alias("succeeded"),
         F.count_if(F.col("status") == 429).alias("rate_limited"),
         F.count_if(F.col("status") >= 500).alias("server_errors"),
-        F.count_if((F.col("status") == 200) & F.coalesce(usable, F.lit(False))).alias("usable"),
+        F.count_if(is_usable()).alias("usable"),
         F.max("attempt").alias("max_attempt"),
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"))

@@ -25,7 +25,7 @@ WAREHOUSE_JOBS = {
     "dim_world_recovered", "dim_us_confirmed", "dim_us_deaths", "dim_us_hospital", "star_join_world",
     "star_join_us", "load_star_world", "load_star_us", "audit_warehouse", "refresh_warehouse",
     "check_primary_keys", "check_foreign_keys", "export_staging_jsonl", "conform_world_rows",
-    "conform_us_rows",
+    "conform_us_rows", "load_manifest",
 }
 
 LIBRARY = sorted(name for name in ORACLE_SQL if hasattr(jobs, JOB_NAMES.get(name, name)))
