@@ -1,11 +1,12 @@
-"""Byte-pair encoding of texts, and decoding, with built-in functions only.
+"""Byte-pair encoding of texts, and decoding.
 
-A text is split into pieces, and each piece starts as its bytes.  A fold over the piece joins, again and again, the
-two neighbours whose union has the lowest rank in the vocabulary, until no union is in it.  The ranks stand in the plan
-as one literal, a hash table of pairs.
+A text is split into pieces, and each piece starts as its bytes.  A fold over the piece, built of Spark's higher-order
+functions, joins again and again the two neighbours whose union has the lowest rank in the vocabulary, until no union is
+in it.  The ranks stand in the plan as one literal, a hash table of pairs.
 
-Few pieces make up most of a corpus.  The most frequent ones, a fixed number of them, are counted over all texts, joined
-once and put into a second literal.  All others are joined where they stand, with the same result.
+Few pieces make up most of a corpus.  The most frequent ones, a fixed number of them, are counted over all texts, folded
+once and sent to all tasks, which look them up as they split texts.  All others are folded where they stand, with the same
+result.
 """
 
 from __future__ import annotations
@@ -14,22 +15,28 @@ import base64
 import json
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseledger.llm.columns import add_text_columns
+
 #: How texts are split: English endings, words, numbers and other runs with the space before them, white space.
-#: ``(?U)`` makes ``\s`` mean white space of every script.
-SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces that are joined in advance.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Pieces that are folded in advance.
 FREQUENT = 1 << 17
-#: Bytes of the longest piece that is joined in advance.
+#: Bytes of the longest piece that is folded in advance.
 LONGEST = 64
 _RANKS = 1 << 16
 #: The table of pairs has this many slots, and a pair stands in one of two: a slot for each pair of factors.
 _SLOTS = 262_139
 _FACTORS = ((40_507, 60_493), (1_000_003, 7_919))
-#: The second slot of a frequent piece leaves out this many bits of its hash.
-_SHIFT = 20
+#: A token of a fold is a number: the rank of its union with the next token, above its first byte's place in the piece,
+#: above its own rank.  So the least number is the first of the lowest unions.
+_UNION_BITS, _PLACE_BITS = 46, 16
+_NO_UNION = _RANKS << _UNION_BITS
+_END = 256
 
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
@@ -44,16 +51,9 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def _book(tables: dict[str, list]) -> Column:
-    """Lookup tables as one constant, which the optimizer evaluates once for a plan."""
-    kinds = {"pairs": "array<bigint>", "bytes": "array<bigint>", "pieces": "array<string>", "ids": "array<array<bigint>>",
-             "texts": "array<string>"}
-    return F.from_json(F.lit(json.dumps(tables, separators=(",", ":"))),
-                       ", ".join(f"{name} {kinds[name]}" for name in tables))
-
-
-def _byte_ranks(ranks: dict[bytes, int]) -> list[int]:
-    return [ranks[bytes([byte])] for byte in range(256)]
+def _constant(values: list, kind: str) -> Column:
+    """A lookup table as one constant, which the optimizer evaluates once for a plan."""
+    return F.from_json(F.lit(json.dumps({"values": values}, separators=(",", ":"))), f"values {kind}")["values"]
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -91,81 +91,116 @@ def _pair_table(ranks: dict[bytes, int]) -> list[int]:
                              if one is not None and two is not None], _SLOTS, slots)
 
 
+def _first_tokens(ranks: dict[bytes, int]) -> list[int]:
+    """The token that each byte starts as, by the byte and the next one, or ``_END``."""
+    single = [bytes([byte]) for byte in range(256)]
+    return [((ranks.get(one + two, _RANKS) if two else _RANKS) << _UNION_BITS) + ranks[one]
+            for one in single for two in [*single, b""]]
+
+
 def _joined_rank(table: Column, one: Column, two: Column) -> Column:
     """The rank of two neighbours' union, or null."""
     pair = (one * _RANKS + two) * _RANKS
 
-    def rank(first: int, second: int) -> Column:
-        slot = (one * first).bitwiseXOR(two * second) % _SLOTS
-        return _given(F.get(table, slot.cast("int")) - pair, lambda rank: F.when(rank.between(0, _RANKS - 1), rank))
+    def entry(first: int, second: int) -> Column:
+        return F.get(table, ((one * first).bitwiseXOR(two * second) % _SLOTS).cast("int"))
 
-    return F.coalesce(*[rank(*factors) for factors in _FACTORS])
+    def rank(found: Column) -> Column:
+        return F.when(found.between(pair, pair + _RANKS - 1), found - pair)
 
+    # A pair only stands in its second slot if another one took the first.
+    return _given(entry(*_FACTORS[0]), lambda found: F.when(
+        found.isNotNull(), F.coalesce(rank(found), _given(entry(*_FACTORS[1]), rank))))
 
-def _join_pairs(table: Column, byte_ranks: Column, piece: Column) -> Column:
-    """The token ids (array<bigint>) of one piece of text.
 
-    The fold keeps every token together with the rank of its union with the next one, so that each step looks up two
-    ranks only.
-    """
-    def with_next(token: Column, following: Column) -> Column:
-        return F.coalesce(_joined_rank(table, token, following), F.lit(_RANKS)) * _RANKS + token
+def _fold(pairs: Column, firsts: Column, piece: Column) -> Column:
+    """The token ids (array<int>) of one piece of text."""
+    def own_rank(token: Column) -> Column:
+        return token.bitwiseAND(F.lit(_RANKS - 1))
 
-    def join(tokens: Column, _: Column) -> Column:
-        # The first of the lowest ranks, above its place in the lower 32 bits.
-        lowest = F.array_min(F.transform(tokens, lambda token, place: F.shiftleft(F.shiftright(token, 16), 32) + place))
-        return _given(lowest, lambda found: F.when(found >= _RANKS << 32, tokens).otherwise(
-            joined(tokens, F.shiftright(found, 32), (found % (1 << 32)).cast("int"))))
+    def union(one: Column, two: Column) -> Column:
+        return F.shiftleft(F.coalesce(_joined_rank(pairs, one, two), F.lit(_RANKS)), _UNION_BITS)
 
-    def joined(tokens: Column, rank: Column, at: Column) -> Column:
-        return F.filter(F.transform(tokens, lambda token, place: (
-            F.when(place == at, with_next(rank, F.get(tokens, at + 2) % _RANKS))
-            .when(place == at - 1, with_next(token % _RANKS, rank))
-            .when(place != at + 1, token))), lambda token: token.isNotNull())
+    def join(tokens: Column, _: Column) -> Column:
+        return _given(F.array_min(tokens), lambda least: F.when(least >= _NO_UNION, tokens).otherwise(
+            _given(F.array_position(tokens, least).cast("int"), lambda at: joined(tokens, least, at))))
+
+    def joined(tokens: Column, least: Column, at: Column) -> Column:
+        rank = F.shiftright(least, _UNION_BITS)
+        place = least.bitwiseAND(F.lit((1 << _UNION_BITS) - _RANKS))
+        new = _given(own_rank(F.get(tokens, at + 1)), lambda following: union(rank, following)) + place + rank
+        before = _given(F.get(tokens, at - 2), lambda token: union(own_rank(token), rank)
+                        + token.bitwiseAND(F.lit((1 << _UNION_BITS) - 1)))
+        rest = F.slice(tokens, at + 2, F.size(tokens))
+        return F.when(at == 1, F.concat(F.array(new), rest)).otherwise(
+            F.concat(F.slice(tokens, F.lit(1), at - 2), F.array(before, new), rest))
 
     letters = F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1")  # one character for each byte
-    single = F.transform(F.split(letters, ""), lambda letter: F.get(byte_ranks, F.ascii(letter)))
-    start = _given(single, lambda single: F.transform(
-        single, lambda token, place: with_next(token, F.get(single, place + 1))))
+    start = _given(F.transform(F.split(letters, ""), F.ascii), lambda codes: F.transform(codes, lambda code, place: (
+        F.get(firsts, code * (_END + 1) + F.coalesce(F.get(codes, place + 1), F.lit(_END)))
+        + F.shiftleft(place.cast("bigint"), _PLACE_BITS))))
     return F.aggregate(F.sequence(F.lit(2), F.octet_length(piece)), start, join,
-                       lambda tokens: F.transform(tokens, lambda token: token % _RANKS))
+                       lambda tokens: F.transform(tokens, lambda token: own_rank(token).cast("int")))
 
 
-def _frequent_pieces(docs: DataFrame, text: str, ranks: dict[bytes, int], most: int) -> tuple[list, list]:
-    """The ``most`` most frequent pieces of all texts and their token ids, each in one of the piece's two slots."""
-    pieces = docs.select(F.explode(F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))).alias("piece"))
+def _fold_all(ranks: dict[bytes, int], pieces: Column) -> Column:
+    """The token ids of each of an array of pieces."""
+    tables = F.struct(_constant(_pair_table(ranks), "array<bigint>").alias("pairs"),
+                      _constant(_first_tokens(ranks), "array<bigint>").alias("firsts"))
+    return _given(tables, lambda tables: F.transform(
+        pieces, lambda piece: _fold(tables["pairs"], tables["firsts"], piece)))
+
+
+def _frequent_pieces(docs: DataFrame, text: str, ranks: dict[bytes, int], most: int) -> dict[str, list[int]]:
+    """The ``most`` most frequent pieces of all texts with their token ids."""
+    # ``(?U)`` makes ``\s`` mean white space of every script.
+    pieces = docs.select(F.explode(F.regexp_extract_all(f"`{text}`", F.lit(f"(?U){SPLIT}"), F.lit(0))).alias("piece"))
     counted = pieces.where(F.octet_length("piece") <= LONGEST).groupBy("piece").count()
-    top = counted.orderBy(F.desc("count"), "piece").limit(most).select("piece", F.xxhash64("piece").alias("hash"))
-    ids = _given(_book({"pairs": _pair_table(ranks), "bytes": _byte_ranks(ranks)}),
-                 lambda book: _join_pairs(book["pairs"], book["bytes"], F.col("piece")))
-    rows = top.repartition("hash").select("hash", "piece", ids.alias("ids")).toArrow().to_pylist()
-    table = two_choice_table([(row["hash"], row["piece"], row["ids"]) for row in rows], 3 * most,
-                             lambda row: (row[0] % (3 * most), (row[0] >> _SHIFT) % (3 * most)))
-    return [row and row[1] for row in table], [row and row[2] for row in table]
+    top = counted.orderBy(F.desc("count"), "piece").limit(most).select("piece").repartition("piece")
+    found = top.select("piece", _fold_all(ranks, F.array("piece"))[0].alias("ids")).toArrow()
+    return dict(zip(found["piece"].to_pylist(), found["ids"].to_pylist()))
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: str = "tokens",
-                 frequent: int = FREQUENT) -> DataFrame:
-    """``docs`` with the column ``tokens`` (array<bigint>): the token ids of each text.
+                 frequent: int = FREQUENT, keep_text: bool = True) -> DataFrame:
+    """``docs`` with the column ``tokens`` (array<int>): the token ids of each text.
 
     Null and empty texts have none.  Rows are handled one by one, so repeated rows and null keys stay, and an empty table
-    gives an empty result.  A column that has the name of the new one is replaced.  A single run of letters or signs takes
-    time that grows with the square of its length.
+    gives an empty result.  A column that has the name of the new one is replaced.  Without ``keep_text`` the text is left
+    out.  A single run of letters or signs takes time that grows with the square of its length.
     """
-    pieces, ids = _frequent_pieces(docs, text, ranks, frequent)
-    book = _book({"pairs": _pair_table(ranks), "bytes": _byte_ranks(ranks), "pieces": pieces, "ids": ids})
-
-    def encode(book: Column, piece: Column) -> Column:
-        def known(slot: Column) -> Column:
-            return _given((F.pmod(slot, F.lit(len(pieces)))).cast("int"), lambda slot: F.when(
-                F.get(book["pieces"], slot) == piece, F.get(book["ids"], slot)))
-
-        return F.coalesce(known(F.xxhash64(piece)), known(F.shiftright(F.xxhash64(piece), _SHIFT)),
-                          _join_pairs(book["pairs"], book["bytes"], piece))
-
-    found = F.regexp_extract_all(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(SPLIT), F.lit(0))
-    return docs.withColumn(tokens, _given(book, lambda book: F.flatten(
-        F.transform(found, lambda piece: encode(book, piece)))))
+    known = docs.sparkSession.sparkContext.broadcast(_frequent_pieces(docs, text, ranks, frequent))
+    runs, others = _free_name(docs, "runs"), _free_name(docs, "others")
+
+    def split(texts: pa.Array) -> dict:
+        """Each text as pieces that aren't known, and before, between and after them the tokens of known ones."""
+        find, look_up = regex.compile(SPLIT).findall, known.value.get
+        every_run, every_other = [], []
+        for whole in texts.to_pylist():
+            found, unknown, run = [], [], []
+            for piece in find(whole or ""):
+                ids = look_up(piece)
+                if ids is None:
+                    found.append(run)
+                    unknown.append(piece)
+                    run = []
+                else:
+                    run += ids
+            every_run.append([*found, run])
+            every_other.append(unknown)
+        return {runs: every_run, others: every_other}
+
+    parts = add_text_columns(docs, text, split, f"`{runs}` array<array<int>>, `{others}` array<string>", keep_text)
+    joined = F.zip_with(runs, _fold_all(ranks, F.col(others)), lambda run, ids: F.concat(
+        run, F.coalesce(ids, F.array().cast("array<int>"))))
+    return parts.withColumn(tokens, F.flatten(joined)).drop(runs, others)
 
 
 def decode_tokens(ranks: dict[bytes, int], tokens: Column) -> Column:
@@ -173,5 +208,5 @@ def decode_tokens(ranks: dict[bytes, int], tokens: Column) -> Column:
     texts = [""] * _RANKS
     for token, rank in ranks.items():
         texts[rank] = token.decode("latin-1")  # one character for each byte
-    return _given(_book({"texts": texts}), lambda book: F.encode(F.array_join(
-        F.transform(tokens, lambda token: F.get(book["texts"], token.cast("int"))), ""), "ISO-8859-1"))
+    return _given(_constant(texts, "array<string>"), lambda texts: F.encode(F.array_join(
+        F.transform(tokens, lambda token: F.get(texts, token)), ""), "ISO-8859-1"))

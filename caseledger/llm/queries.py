@@ -117,7 +117,7 @@ def text_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None)
     ``tokenizers`` is the folder of vocabularies, by default the one that TOKENIZER_DIR names.
     """
     ranks = byte_pairs.read_vocabulary(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode_texts(_documents(spark, folder).select("doc_id", "text"), ranks).select("doc_id", "tokens")
+    encoded = byte_pairs.encode_texts(_documents(spark, folder).select("doc_id", "text"), ranks, keep_text=False)
     return encoded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
