@@ -109,8 +109,8 @@ def fetch_json(urls: DataFrame, url_column: str = "url", max_attempts: int = 3,
 
     Returns ``(url, status, attempts, body, error)``: a body for status 200, an error
     text otherwise.  A 429 is retried after ``wait_seconds`` up to ``max_attempts``
-    tries; any other status fails the URL at once.  A failed URL fails the job, unless
-    ``strict`` is off: then failures stay as rows.
+    tries; any other status fails the URL at once.  A failed URL fails the task that fetches it,
+    whatever columns are read, unless ``strict`` is off: then failures stay as rows.
     """
     send = transport or urllib_transport
 
@@ -118,13 +118,12 @@ def fetch_json(urls: DataFrame, url_column: str = "url", max_attempts: int = 3,
         for batch in batches:
             rows = [fetch_one(u, send, max_attempts, wait_seconds, timeout)
                     for u in batch[url_column]]
+            failed = [row for row in rows if row["error"]]
+            if strict and failed:
+                raise RuntimeError(f"fetching {failed[0]['url']} failed: {failed[0]['error']}")
             yield pd.DataFrame(rows, columns=["url", "status", "attempts", "body", "error"])
 
     source = urls.select(F.col(url_column).alias(url_column))
     if partitions:
         source = source.repartition(partitions)
-    fetched = source.mapInPandas(fetch_partition, FETCH_SCHEMA)
-    if not strict:
-        return fetched
-    failure = F.raise_error(F.concat_ws(" ", F.lit("fetching"), "url", F.lit("failed:"), "error"))
-    return fetched.withColumn("body", F.when(F.col("error").isNotNull(), failure).otherwise(F.col("body")))
+    return source.mapInPandas(fetch_partition, FETCH_SCHEMA)

@@ -116,3 +116,5 @@ def test_failed_fetch_fails_the_job_unless_told_otherwise(spark):
     assert {(row.url, row.status) for row in kept} == {("good", 200), ("gone", 404)}
     with pytest.raises(Exception, match="gone"):
         fetch_json(urls, transport=transport).collect()
+    with pytest.raises(Exception, match="failed"):
+        fetch_json(urls, transport=transport).count()
