@@ -33,6 +33,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A number of several groups, as people write phone and card numbers.
 _NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9]++(?:[().\x20-]{1,2}[0-9]++)*+")
+_GROUP = re.compile("[0-9]++")
 _HAS_CLUE = np.isin(np.arange(256), list(b"0123456789@"))
 
 SIMILAR_DIGITS = 9
@@ -94,16 +95,51 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span.start, span.kind))
 
 
+def _spellings(found: list[Span]) -> set[str]:
+    """The digits of found numbers, also without a country code or with a zero in its place."""
+    known = {span.content for span in found if span.kind in (2, 3)}
+    short = {digits[code:] for digits in known for code in (1, 2, 3) if len(digits) - code > SIMILAR_DIGITS}
+    return known | short | {f"0{digits}" for digits in short}
+
+
+def _numbers(text: str, known: set[str]) -> Iterator[Span]:
+    """Runs of digit groups, cut where a known number begins and ends.
+
+    So a list that repeats a number has a mention for each, and a date before one is a mention of its own.
+    """
+    for run in _NUMBER.finditer(text):
+        groups = [match.span() for match in _GROUP.finditer(text, *run.span())] if known else []
+        start, at = run.start(), 0
+        while at < len(groups):
+            digits, end = "", None
+            for stop in range(at, len(groups)):
+                digits += text[slice(*groups[stop])]
+                if len(digits) > MOST_DIGITS:
+                    break
+                if digits in known:
+                    end = stop
+            if end is None:
+                at += 1
+                continue
+            first = groups[at][0] - (text[groups[at][0] - 1:groups[at][0]] == "(" and groups[at][0] > run.start())
+            if at and start < groups[at - 1][1]:
+                yield Span(NONE, start, groups[at - 1][1], _digits(text[start:groups[at - 1][1]]))
+            yield Span(NONE, first, groups[end][1], _digits(text[first:groups[end][1]]))
+            at = end + 1
+            start = groups[at][0] if at < len(groups) else run.end()
+        if start < run.end():
+            yield Span(NONE, start, run.end(), _digits(text[start:run.end()]))
+
+
 def open_mentions(text: str, found: list[Span]) -> list[Span]:
     """Numbers, and names of found addresses, that no pattern span touches."""
-    mentions = [Span(NONE, *match.span(), _digits(match[0])) for match in _NUMBER.finditer(text)]
+    mentions = list(_numbers(text, _spellings(found)))
     names = {span.content for span in found if span.kind == 0 and len(span.content) >= 5}
     if names:
         # Words are looked up, so that many addresses cost no more than one.
         mentions += [Span(NONE, *match.span(), match[0].lower()) for match in re.finditer(r"[A-Za-z0-9._%+-]+", text)
                      if match[0].lower() in names and not match[0].isdigit()]
-    mentions = sorted(span for span in mentions if len(span.content) >= 5 and len(span.content) <= 2 * MOST_DIGITS
-                      or span.content in names)
+    mentions = [span for span in mentions if len(span.content) >= 5]
     mentions.sort(key=lambda span: span.start)
     free, after, place, taken = [], 0, 0, sorted((span.start, span.end) for span in found)
     reach = 0

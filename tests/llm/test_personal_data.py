@@ -82,6 +82,16 @@ def test_a_number_is_masked_however_often_it_is_repeated(spark):
     assert not any("988" in masked[key] for key, _ in rows)
 
 
+def test_lists_of_one_number_are_masked_and_dates_beside_it_stay(spark):
+    # Made-up numbers, listed after one space each.
+    rows = [(k, f"Call +1 988 555 2485, or{' 988 555 2485' * k} today.", f"Call [phone], or{' [phone]' * k} today.") for k in range(1, 51)]
+    rows += [(60, "Call +1 988 555 2485. On 12 05 2020 988 555 2485 rang.", "Call [phone]. On 12 05 2020 [phone] rang."),
+             (61, "Call +1 988 555 2485! (988) 555 2485 (988) 555 2485", "Call [phone]! [phone] [phone]")]
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    masked = {row.doc_id: row.text for row in mask_personal_data(docs).collect()}
+    assert masked == {key: expected for key, _, expected in rows}
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame(ROWS[:3], "pattern_spans long, text string")
     assert find_personal_data(docs).where("size(pattern_spans) = 1").count() == 3
