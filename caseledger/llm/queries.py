@@ -78,7 +78,7 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by its aliases."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    judged = url_filter.judge_urls(pages, URL_RULES, targets=(url_filter.declared_target(F.col("html")),))
+    judged = url_filter.judge_urls(pages, URL_RULES, targets=url_filter.declared_targets(F.col("html"), F.col("url")))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -7,7 +7,7 @@ import textwrap
 
 from caseledger.llm.components import connected_components
 from caseledger.llm.licences import TEMPLATES, find_licences
-from caseledger.llm.url_filter import declared_target, judge_urls
+from caseledger.llm.url_filter import declared_targets, judge_urls
 from pyspark.sql import functions as F
 
 RULES = [("block", "bad.example/"), ("allow", "good.bad.example/ok"), ("block", "example.org/x/")]
@@ -55,10 +55,10 @@ def test_verdicts_follow_rules_then_aliases(spark):
     ]
     pages = spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string")
     judged = judge_urls(pages.where("page_id < 13").withColumn("rule", F.lit(1)), RULES,
-                        targets=(declared_target(F.col("html")),)).collect()
+                        targets=declared_targets(F.col("html"), F.col("url"))).collect()
     assert (sorted((r.page_id, r.verdict, r.rule or "") for r in judged)
             == sorted((row[0], row[3], row[4] or "") for row in rows[:-2]))
-    joined = judge_urls(pages, RULES, targets=(declared_target(F.col("html")),))
+    joined = judge_urls(pages, RULES, targets=declared_targets(F.col("html"), F.col("url")))
     assert {r.verdict for r in joined.where("page_id > 12").collect()} == {"allow"}
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
@@ -75,10 +75,31 @@ def test_rules_reach_pages_by_targets_outside_the_table(spark):
         (6, "https://four.example/1", names("https://fine.example/1"), "allow"),
     ]
     pages = spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string")
-    judged = judge_urls(pages, RULES, targets=(declared_target(F.col("html")),)).collect()
+    judged = judge_urls(pages, RULES, targets=declared_targets(F.col("html"), F.col("url"))).collect()
     assert sorted((r.page_id, r.verdict) for r in judged) == [(row[0], row[3]) for row in rows]
 
 
+def test_every_form_of_a_declared_address_blocks_its_page(spark):
+    # Made-up tags that all lead to a blocked address.
+    far = "https://bad.example/x?a=1&b=2"
+    tags = [f'<link data-x="{"y" * 5000}" rel="canonical" href="{far}">', "<link rel=canonical href=//bad.example/x>",
+            '<link rel="alternate canonical" href="https://bad.example/x?a=1&amp;b=2">', f"<LINK HREF='{far}' REL='Canonical'/>",
+            '<link rel="canonical" href="https://fine.example/"><meta http-equiv=refresh content="0;url=https://bad.example/x">',
+            """<meta content='3; URL="https://bad.example/x"' http-equiv='refresh'>""",
+            '<meta http-equiv="refresh" content="0; url=\'https://bad.example/x\'">']
+    pages = [(number, f"https://page{number}.example/", tag) for number, tag in enumerate(tags)]
+    # Relative addresses lead to a page of the same host, which is canonical for a blocked one.
+    pages += [(20, "https://own.example/deep/a?q", '<link rel="canonical" href="./b">'),
+              (21, "https://own.example/deep/b", f'<link rel="canonical" href="{far}">'),
+              (22, "https://own.example/other", '<link rel="canonical" href="/deep/b">')]
+    clean = [(30, "https://clean.example/", '<link rel="stylesheet" href="https://bad.example/x"><meta name="refresh" content="url=https://bad.example/x">'),
+             (31, "https://clean2.example/", '<link rel="canonical" href="mailto:a@bad.example">')]
+    frame = spark.createDataFrame(pages + clean, "page_id long, url string, html string")
+    judged = {row.page_id: row.verdict for row in judge_urls(
+        frame, RULES, targets=declared_targets(F.col("html"), F.col("url"))).collect()}
+    assert judged == {page[0]: "block" for page in pages} | {page[0]: "allow" for page in clean}
+
+
 def test_notices_are_found_by_likeness(spark):
     rows = [
         (1, "Some text.\nLicensed under the Apache License, Version 2.0.\nMore text here."),
