@@ -74,9 +74,13 @@ def most_frequent(counted: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
 
 
 class KeyFilter(NamedTuple):
-    """A set of keys as bits, of a fixed size whatever the corpus; a few other keys seem to be in it."""
+    """A set of keys as bits, of a fixed size whatever the corpus; a few other keys seem to be in it.
+
+    ``whole`` tells whether all keys that were counted twice are in it, or only the most frequent ones.
+    """
 
     bits: np.ndarray
+    whole: bool
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key is in the set."""
@@ -104,4 +108,4 @@ def frequent_keys(counted: DataFrame, parts: int) -> KeyFilter:
     bits = np.zeros((parts, FILTER_BYTES // parts + 1), np.uint8)
     for row in counted.select("part", "keys", "n").mapInArrow(mark, "part int, bits binary").collect():
         bits[row.part] = np.frombuffer(row.bits, np.uint8)
-    return KeyFilter(bits)
+    return KeyFilter(bits, least <= 2)

@@ -5,6 +5,8 @@ each, under any order of all tokens.  So documents meet only where their prefixe
 meet under every one of several orders before its sets are compared.
 
 * Texts with equal sets count as one set from the start, so copies cost nothing.
+* Two sets have no more tokens in common than either has that occur elsewhere at all.  Where that is too few, the pair
+  is left out before it is made.
 * Frequent tokens come last in every order; which tokens are frequent is counted over all documents.
 * Sets that share a token are first compared with one of them, then with another.  Alike ones form a
   component, and only sets of different components are compared further.  Large groups of near copies
@@ -66,6 +68,11 @@ def prefix(tokens: np.ndarray, frequent: KeyFilter, order: int, percent: int) ->
     return tokens[np.argpartition(places, length - 1)[:length]] if length < len(tokens) else tokens
 
 
+def shared_tokens(tokens: np.ndarray, frequent: KeyFilter) -> int:
+    """How many tokens of a set other texts may have too; never too low."""
+    return int(frequent.has(tokens >> SHORTENED).sum()) if frequent.whole else len(tokens)
+
+
 def _frequent_tokens(docs: DataFrame, words: int) -> KeyFilter:
     """The shortened hashes of tokens that several documents have, counted over all of them."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
@@ -100,23 +107,23 @@ def _once_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(sets: DataFrame, choose: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """(token, name, size) for the tokens of ``sets`` (name, size, tokens) that another set has too.
+    """(token, name, size, common) for the tokens of ``sets`` (name, size, common, tokens) that another set has too.
 
     ``choose`` picks a set's tokens; without it all count.
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _once_each(batches):
-            names, sizes, tokens = batch.columns
+            names, sizes, common, tokens = batch.columns
             if choose:
                 chosen = [choose(part.values.to_numpy().view(np.uint64)) for part in tokens]
                 lengths = [len(part) for part in chosen]
                 flat = np.concatenate([np.zeros(0, np.uint64), *chosen]).view(np.int64)
             else:
                 lengths, flat = np.diff(tokens.offsets.to_numpy()), tokens.flatten()
-            yield pa.RecordBatch.from_arrays([flat, np.repeat(names.to_numpy(), lengths),
-                                              np.repeat(sizes.to_numpy(), lengths)], names=["token", "name", "size"])
+            repeated = [np.repeat(column.to_numpy(), lengths) for column in (names, sizes, common)]
+            yield pa.RecordBatch.from_arrays([flat, *repeated], names=["token", "name", "size", "common"])
 
-    each = sets.mapInArrow(spread, "token bigint, name bigint, size bigint")
+    each = sets.mapInArrow(spread, "token bigint, name bigint, size bigint, common bigint")
     group = Window.partitionBy("token")
     return (each.withColumns({"low": F.min("name").over(group), "high": F.max("name").over(group)})
             .where("low < high").drop("low", "high").distinct())
@@ -131,24 +138,25 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("both") >= percent * (F.col("all") - F.col("both"))).select("a", "b"))
 
 
-def _close(one: Column, two: Column, percent: int) -> Column:
-    """Whether two sizes are close enough for alike sets."""
-    return (100 * F.least(one, two) >= percent * F.greatest(one, two))
+def _may_be_alike(one: str, two: str, percent: int) -> Column:
+    """Whether two sets, columns with their fields, can reach the similarity with all tokens that they may share."""
+    common = F.least(f"{one}.common", f"{two}.common")
+    return 100 * common >= percent * (F.col(f"{one}.size") + F.col(f"{two}.size") - common)
 
 
 def _placed(postings: DataFrame, components: DataFrame) -> DataFrame:
     """``postings`` with each set's component."""
     return (postings.join(components, F.col("name") == F.col("node"), "left")
-            .select("token", "name", "size", F.coalesce("component", "name").alias("component")))
+            .select("token", "name", "size", "common", F.coalesce("component", "name").alias("component")))
 
 
 def _meetings_with_one(postings: DataFrame, components: DataFrame, step: int, percent: int) -> DataFrame:
     """For each token, the pairs of one of its sets, another at every step, with those of other components."""
-    drawn = F.struct(F.xxhash64(F.lit(step), "name"), "name", "size", "component")
+    drawn = F.struct(F.xxhash64(F.lit(step), "name"), "name", "size", "common", "component")
     one = F.min(drawn).over(Window.partitionBy("token"))
-    return (_placed(postings, components).withColumn("one", one)
-            .where((F.col("one.component") != F.col("component")) & _close(F.col("one.size"), F.col("size"), percent))
-            .select(F.least("one.name", "name").alias("a"), F.greatest("one.name", "name").alias("b")).distinct())
+    return (_placed(postings, components).withColumn("one", one).alias("two")
+            .where((F.col("one.component") != F.col("two.component")) & _may_be_alike("one", "two", percent))
+            .select(F.least("one.name", "two.name").alias("a"), F.greatest("one.name", "two.name").alias("b")).distinct())
 
 
 def _meetings(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -156,11 +164,11 @@ def _meetings(postings: DataFrame, components: DataFrame, percent: int) -> DataF
     placed = _placed(postings, components)
     mixed = (placed.groupBy(F.col("token").alias("_token"))
              .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
-    placed = placed.join(mixed, F.col("token") == F.col("_token")).select("token", "name", "size", "component")
+    placed = placed.join(mixed, F.col("token") == F.col("_token")).drop("_token", "low", "high")
     one, two = placed.alias("one"), placed.alias("two")
     return (one.join(two, (F.col("one.token") == F.col("two.token")) & (F.col("one.name") < F.col("two.name"))
                      & (F.col("one.component") != F.col("two.component"))
-                     & _close(F.col("one.size"), F.col("two.size"), percent))
+                     & _may_be_alike("one", "two", percent))
             .select(F.col("one.name").alias("a"), F.col("two.name").alias("b")).distinct())
 
 
@@ -183,12 +191,13 @@ def _grouped(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
     def describe(texts: pa.Array, whole: bool) -> dict:
         sets = token_sets(texts, words)
         return {"name": [set_name(tokens) for tokens in sets], "size": [len(tokens) for tokens in sets],
+                "common": [shared_tokens(tokens, frequent.value) for tokens in sets],
                 "tokens": [(tokens if whole or not len(tokens) else first_tokens(tokens, 0)).view(np.int64)
                            for tokens in sets]}
 
-    columns = "name bigint, size bigint, tokens array<bigint>"
+    columns = "name bigint, size bigint, common bigint, tokens array<bigint>"
     named = written(add_text_columns(docs, "text", partial(describe, whole=False), columns, keep_text=False), "named")
-    postings = [written(_shared(named.where("size > 0").select("name", "size", "tokens")), "postings0")]
+    postings = [written(_shared(named.where("size > 0").select("name", "size", "common", "tokens")), "postings0")]
     # Only sets that share a token under the first order are read again and held whole.
     wanted = (named.join(postings[0].select(F.col("name").alias("_met")).distinct(), F.col("name") == F.col("_met"))
               .groupBy("name").agg(F.min(F.struct("key", "text_name")).alias("one"))
