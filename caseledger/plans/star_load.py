@@ -38,7 +38,7 @@ def write_star(warehouse: Warehouse, numbered: DataFrame, star: dict, fact: str,
     loads = [partial(warehouse.write_batch, table, project_dimension(numbered, mapping), load_id)
              for table, mapping in star.items()]
     counts = [(table, written["rows"]) for table, written in zip(star, run_together(loads))]
-    written = warehouse.write_batch(fact, project_fact(numbered, fact_keys), load_id, sort_by=["serial_id"])
+    written = warehouse.write_batch(fact, project_fact(numbered, fact_keys), load_id)
     return [*counts, (fact, written["rows"])]
 
 

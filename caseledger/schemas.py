@@ -90,8 +90,11 @@ TABLES: dict[str, T.StructType] = {
                                ("total_deaths", LONG)]),
     "hourly_fetch_status": _fields([("hour_start", T.TimestampType()), ("status", INT),
                                     ("fetches", LONG), ("retries", LONG)]),
-    "daily_report_counts": _fields([("day", T.DateType()), ("reports", LONG),
-                                    ("last_report", T.TimestampNTZType())]),
+    "daily_report_counts": _fields([("day", T.DateType()), ("reports", LONG)]),
+    # Counts as they were when an hour or a day closed.
+    "closed_fetch_hours": _fields([("hour_start", T.TimestampType()), ("status", INT),
+                                   ("fetches", LONG), ("retries", LONG)]),
+    "closed_report_days": _fields([("day", T.DateType()), ("reports", LONG)]),
 }
 
 # The eleven tables of the warehouse proper, in creation order.
@@ -102,6 +105,10 @@ WORLD_DIMENSIONS = ["dim_world_confirmed", "dim_world_active", "dim_world_deaths
                     "dim_world_recovered"]
 US_DIMENSIONS = ["dim_us_confirmed", "dim_us_deaths", "dim_us_hospital"]
 
+# Tables that are joined on one key, which their files are bucketed and sorted by.
+BUCKET_KEY = "serial_id"
+BUCKETED_TABLES = [*WORLD_DIMENSIONS, "fact_world", *US_DIMENSIONS, "fact_us"]
+
 # Declared text widths written into the DDL of the stored tables.
 DDL_WIDTHS = {("stg_world", "country"): 45, ("stg_world", "state"): 45, ("stg_us", "state"): 64,
               ("dim_world_confirmed", "country"): 45, ("dim_world_active", "state"): 45,

@@ -4,15 +4,19 @@ Every job runs with ``availableNow``: it processes what has landed, checkpoints,
 and stops.  Latest states are merged into keyed warehouse tables inside
 ``foreachBatch`` as a max over a total order, and counts are written as a load for
 each batch, so replaying a batch after a failure changes nothing.
+
+Hours and days also close.  A second stream with a watermark holds the counts of those
+that are open and issues each once, when the watermark has passed its end.  What comes
+later can't change the issued count.  It shows as late in the counts of all rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseledger.functions.times import ALL_FORMATS, parse_timestamp, utc_hour
+from caseledger.functions.times import ALL_FORMATS, parse_timestamp, utc_date, utc_hour
 from caseledger.operators.series import PLACE
 from caseledger.plans.warehouse import Warehouse
 from caseledger.sources.api import explode_envelope
@@ -62,27 +66,62 @@ def _merge_greatest(warehouse: Warehouse, table: str, updates: DataFrame, keys:
     warehouse.replace(table, merged)
 
 
+# -- counts of closed windows --------------------------------------------------------------
+
+def _beside_closed(counts: DataFrame, closed: DataFrame, window: str, count: str) -> DataFrame:
+    """``counts`` with ``final``, whether the window is closed, and ``late_<count>``, what came after that."""
+    keys = [name for name in closed.columns if name == window or name == "status"]
+    newest = closed.agg(F.max(window).alias("_newest"))
+    issued = closed.select(*keys, F.lit(0).cast("long").alias(count), F.col(count).alias("_issued"))
+    summed = (counts.select(*keys, count, F.lit(0).cast("long").alias("_issued")).unionByName(issued)
+              .groupBy(*keys).agg(F.sum(count).alias(count), F.sum("_issued").alias("_issued")))
+    final = F.coalesce(F.col(window) <= F.col("_newest"), F.lit(False))
+    # The newest closed window is a single row.
+    return summed.join(F.broadcast(newest)).select(
+        *keys, count, F.when(final, F.col(count) - F.col("_issued")).otherwise(0).alias(f"late_{count}"),
+        final.alias("final"))
+
+
 # -- hourly fetch outcomes ------------------------------------------------------------------
 
-def hourly_fetch_status(warehouse: Warehouse, landing: str, checkpoint: str) -> DataFrame:
+def _fetch_counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("fetches"), F.count_if(F.col("attempt") > 1).alias("retries")]
+
+
+def hourly_fetch_status(warehouse: Warehouse, landing: str, checkpoint: str, lateness: str = "1 hour") -> DataFrame:
     """Fetch outcomes per UTC hour and status, maintained as fetches stream in.
 
     Every batch writes its own counts as one load, which a replay of the batch replaces.
-    An hour is the sum of its loads, so a fetch counts however late it lands.
+    An hour is the sum of its loads, so a fetch counts however late it lands.  An hour
+    closes once a fetch ``lateness`` after its end was seen; see ``closed_fetch_hours``.
     """
-    warehouse.create_tables(["hourly_fetch_status"])
+    warehouse.create_tables(["hourly_fetch_status", "closed_fetch_hours"])
+    hours = (fetch_stream(warehouse.spark, landing).withWatermark("fetched_at", lateness)
+             .groupBy(F.window("fetched_at", "1 hour").alias("hour"), "status").agg(*_fetch_counts())
+             .select(F.col("hour.start").alias("hour_start"), "status", "fetches", "retries"))
+
+    def issue(batch: DataFrame, batch_id: int) -> None:
+        warehouse.write_batch("closed_fetch_hours", batch, f"batch-{batch_id:08d}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.filter(F.col("fetched_at").isNotNull())
-                  .groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"), "status")
-                  .agg(F.count(F.lit(1)).alias("fetches"), F.count_if(F.col("attempt") > 1).alias("retries")))
+                  .groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"), "status").agg(*_fetch_counts()))
         warehouse.write_batch("hourly_fetch_status", counts, f"batch-{batch_id:08d}")
 
-    _run(fetch_stream(warehouse.spark, landing), "hourly_fetch_status", checkpoint, "append", handle)
+    # Closing goes first, so that the counts of all fetches never lack one that was issued.
+    _run(hours, "closed_fetch_hours", f"{checkpoint}/closed", "append", issue)
+    _run(fetch_stream(warehouse.spark, landing), "hourly_fetch_status", f"{checkpoint}/all", "append", handle)
     return (warehouse.read("hourly_fetch_status").groupBy("hour_start", "status")
             .agg(F.sum("fetches").alias("fetches"), F.sum("retries").alias("retries")))
 
 
+def closed_fetch_hours(warehouse: Warehouse) -> DataFrame:
+    """``hour_start, status, fetches, late_fetches`` of the closed hours; ``fetches`` includes the late ones."""
+    hours = _beside_closed(warehouse.read("hourly_fetch_status"), warehouse.read("closed_fetch_hours"),
+                           "hour_start", "fetches")
+    return hours.filter("final").drop("final")
+
+
 # -- latest totals per country ----------------------------------------------------------------
 
 def latest_by_country(warehouse: Warehouse, landing: str, checkpoint: str) -> DataFrame:
@@ -139,25 +178,28 @@ def upsert_place_state(warehouse: Warehouse, landing: str, checkpoint: str) -> D
 
 def daily_report_counts(warehouse: Warehouse, landing: str, checkpoint: str,
                         lateness: str = "3 days") -> DataFrame:
-    """``day, reports, final``: province reports per report day.
+    """``day, reports, late_reports, final``: province reports per report day.
 
-    The watermark trails the greatest report time seen by ``lateness``.  A day is final
-    once the watermark has passed its end.  Reports that come later still are added to
-    their day, which is then issued again, so the counts always sum to all reports.
+    A day is final once a report of a day ``lateness`` after its end was seen.  Reports
+    that come later still are counted in ``late_reports`` and in ``reports``, so the
+    counts always sum to all reports, and ``reports - late_reports`` of a final day stays.
     """
-    warehouse.create_tables(["daily_report_counts"])
-    lines = landed_lines(warehouse.spark, landing)
+    warehouse.create_tables(["daily_report_counts", "closed_report_days"])
+    lines = landed_lines(warehouse.spark, landing).filter(feed_of_path(F.col("path")) == "province")
+    reports = (lines.select(F.to_date(parse_timestamp(F.col("last_update"), ALL_FORMATS)).alias("day"))
+               .filter(F.col("day").isNotNull()))
+    days = (reports.select(F.timestamp_seconds(F.unix_date("day") * F.lit(86400).cast("long")).alias("start"))
+            .withWatermark("start", lateness).groupBy(F.window("start", "1 day").alias("day"))
+            .agg(F.count(F.lit(1)).alias("reports"))
+            .select(utc_date(F.col("day.start")).alias("day"), "reports"))
+
+    def issue(batch: DataFrame, batch_id: int) -> None:
+        warehouse.write_batch("closed_report_days", batch, f"batch-{batch_id:08d}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.withColumn("report_time", parse_timestamp(F.col("last_update"), ALL_FORMATS))
-                  .filter(F.col("report_time").isNotNull())
-                  .groupBy(F.to_date("report_time").alias("day"))
-                  .agg(F.count(F.lit(1)).alias("reports"), F.max("report_time").alias("last_report")))
+        counts = batch.groupBy("day").agg(F.count(F.lit(1)).alias("reports"))
         warehouse.write_batch("daily_report_counts", counts, f"batch-{batch_id:08d}")
 
-    _run(lines.filter(feed_of_path(F.col("path")) == "province"), "daily_report_counts", checkpoint, "append", handle)
-    loads = warehouse.read("daily_report_counts")
-    newest = loads.agg(F.max("last_report")).first()[0]
-    watermark = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}")
-    return (loads.groupBy("day").agg(F.sum("reports").alias("reports"))
-            .withColumn("final", F.date_add("day", 1).cast("timestamp_ntz") <= watermark))
+    _run(days, "closed_report_days", f"{checkpoint}/closed", "append", issue)
+    _run(reports, "daily_report_counts", f"{checkpoint}/all", "append", handle)
+    return _beside_closed(warehouse.read("daily_report_counts"), warehouse.read("closed_report_days"), "day", "reports")
