@@ -120,10 +120,42 @@ def test_notices_within_longer_texts_are_found(spark):
     long = [(name, notice) for name, notice in TEMPLATES if len(notice) > 120]
     rows = [(k, f"{filler}\n{textwrap.fill(notice, 50, initial_indent=' * ', subsequent_indent=' * ')}\n{filler}")
             for k, (_, notice) in enumerate(long)]
-    rows += [(10 + k, f"{filler} {notice} {filler}") for k, (_, notice) in enumerate(TEMPLATES)]
-    rows += [(90, f"{filler} {long[-1][1]} {filler}\n{filler} {TEMPLATES[3][1]} {long[-1][1]}"), (91, filler)]
+    rows += [(100 + k, f"{filler} {notice} {filler}") for k, (_, notice) in enumerate(TEMPLATES)]
+    isc = dict(long)["ISC"]
+    rows += [(90, f"{filler} {isc} {filler}\n{filler} {TEMPLATES[3][1]} {isc}"), (91, filler)]
     found = {r.doc_id: [(n.licence, n.line) for n in r.licences]
              for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == ({k: [(name, 2)] for k, (name, _) in enumerate(long)}
-                     | {10 + k: [(name, 1)] for k, (name, _) in enumerate(TEMPLATES)}
+                     | {100 + k: [(name, 1)] for k, (name, _) in enumerate(TEMPLATES)}
                      | {90: [("ISC", 1), ("MIT", 2), ("ISC", 2)], 91: []})
+
+
+def test_versions_and_kinds_of_a_licence_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public\n"
+           "License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) "
+           "any later version.")
+    conditions = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+                  "that the following conditions are met:\n1. Redistributions of source code must retain the above notice.\n"
+                  "2. Redistributions in binary form must reproduce the above notice.\n")
+    third = ("3. Neither the name of the University nor the names of its contributors\nmay be used to endorse or promote "
+             "products derived from this software\nwithout specific prior written permission.\n")
+    cases = [
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1.", {"LGPL-2.1"}),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.", set()),
+        ("This work is licensed under the GNU General Public License, version 1.", set()),
+        ("Licensed under CC BY 3.0.", set()), ("Licensed under CC BY 4.0.", {"CC-BY-4.0"}),
+        ("Licensed under the BSD 2-Clause License.", set()),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", {"CC-BY-ND-4.0"}),
+        (conditions, {"BSD"}), (conditions + third, {"BSD", "BSD-3-Clause"}),
+        (gnu.format("program", "General", "3"), {"GPL-3.0"}), (gnu.format("program", "General", "2"), {"GPL-2.0"}),
+        (gnu.format("program", "General", "1"), set()), (gnu.format("library", "Library General", "2"), {"LGPL-2.0"}),
+        (gnu.format("library", "Lesser General", "2.1"), {"LGPL-2.1"}),
+        (gnu.format("library", "Lesser General", "3"), {"LGPL-3.0"}),
+        (gnu.format("program", "Affero General", "3"), {"AGPL-3.0"}),
+    ]
+    filler = " ".join(f"word{k}" for k in range(200))
+    rows = [(k, text) for k, (text, _) in enumerate(cases)]
+    rows += [(100 + k, f"{filler}\n{text}\n{filler}") for k, (text, _) in enumerate(cases)]
+    found = {row.doc_id: {notice.licence for notice in row.licences}
+             for row in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {start + k: licences for start in (0, 100) for k, (_, licences) in enumerate(cases)}
