@@ -11,7 +11,8 @@ together:
   size, which may let some more pass but never misses one.
 * Equal pieces are sent once from each batch of documents, with the smallest and the largest key, so a
   passage that many documents share costs no more for each of them.
-* Each part of the groups sorts its suffixes in two stages and compares neighbours.
+* Each part of the groups sorts its suffixes in two stages and compares neighbours.  A group whose pieces are all equal
+  needs no sorting, as they repeat from end to end.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ PART_BYTES = 4 << 20
 _BREAK = np.uint8(0xFF)
 
 
+def _run_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of runs, given as their first and second eight bytes."""
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + mix(second))
+
+
 def _pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes and offsets, and the first and last string start and the group of every piece."""
     data, offsets = text_bytes(texts)
@@ -49,8 +55,7 @@ def _pieces(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     padded = np.concatenate([data, np.zeros(length + RUN, np.uint8)])
     eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     count = len(data)
-    low = mix(eight[:count + length - RUN] * np.uint64(0x9E3779B97F4A7C15)
-              + mix(eight[8:count + length - RUN + 8]))
+    low = _run_hashes(eight[:count + length - RUN], eight[8:count + length - RUN + 8])
     span, width = 1, length - RUN + 1
     while span < width:  # smallest hash among ``span`` runs, then among twice as many
         step = min(span, width - span)
@@ -169,6 +174,40 @@ def _ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _alone(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """For each of some different pieces, whether no other is in its group.  Their first strings name the groups."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    low = _run_hashes(eight[start], eight[start + 8])
+    for step in range(1, length - RUN + 1):
+        np.minimum(low, _run_hashes(eight[start + step], eight[start + step + 8]), out=low)
+    _, group, counts = np.unique(low, return_inverse=True, return_counts=True)
+    return counts[group] == 1
+
+
+def _smallest_keys(data: np.ndarray, start: np.ndarray, sizes: np.ndarray, owner: np.ndarray,
+                   length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of string starts in different pieces: the piece, first and last start, and the smallest key of all that have it."""
+    if not len(start):
+        return *(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64)
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    text = np.full(int((sizes + 1).sum()), _BREAK)  # each piece is followed by a break
+    text[_ranges(begins, sizes)] = data[_ranges(start, sizes)]
+    of = np.repeat(np.arange(len(start)), sizes + 1)
+    whole = np.arange(len(text)) - begins[of] <= sizes[of] - length
+    suffixes = sort_suffixes(text, length)
+    suffixes = suffixes[whole[suffixes]]
+    groups = np.flatnonzero(~shares_prefix(text, suffixes, length))
+    least = np.zeros(len(text), np.uint64)
+    least[suffixes] = np.repeat(np.minimum.reduceat(owner[of[suffixes]], groups),
+                                np.diff(np.append(groups, len(suffixes))))
+    places = np.flatnonzero(whole)
+    cut = np.concatenate([[True], (of[places][1:] != of[places][:-1]) | (least[places][1:] != least[places][:-1])])
+    first = places[cut]
+    last = places[np.append(np.flatnonzero(cut)[1:], len(places)) - 1]
+    return of[first], first - begins[of[first]], last - begins[of[first]], least[first]
+
+
 FOUND = "batch bigint, answer boolean, one binary, two binary, three binary, four binary"
 
 
@@ -193,37 +232,27 @@ def _compare(pieces: pa.Table, length: int) -> pa.Table:
     owner = np.minimum.reduceat(low[order], new)
     kind = np.empty(len(order), np.int64)
     kind[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
-    # The different pieces, each followed by a break.
     one = order[new]
-    begins = np.cumsum(sizes[one] + 1) - sizes[one] - 1
-    text = np.full(int((sizes[one] + 1).sum()), _BREAK)
-    text[_ranges(begins, sizes[one])] = data[_ranges(start[one], sizes[one])]
-    of = np.repeat(np.arange(len(one)), sizes[one] + 1)
-    whole = np.arange(len(text)) - begins[of] <= sizes[one][of] - length
-    suffixes = sort_suffixes(text, length)
-    suffixes = suffixes[whole[suffixes]]
-    groups = np.flatnonzero(~shares_prefix(text, suffixes, length))
-    least = np.zeros(len(text), np.uint64)
-    least[suffixes] = np.repeat(np.minimum.reduceat(owner[of[suffixes]], groups),
-                                np.diff(np.append(groups, len(suffixes))))
-    places = np.flatnonzero(whole)
-    cut = np.concatenate([[True], (of[places][1:] != of[places][:-1]) | (least[places][1:] != least[places][:-1])])
-    first = places[cut]
-    last = places[np.append(np.flatnonzero(cut)[1:], len(places)) - 1]
-    runs = np.searchsorted(of[first], np.arange(len(one) + 1))
+    alone = _alone(data, start[one], length)
+    several, single = np.flatnonzero(~alone), np.flatnonzero(alone)
+    of, first, last, least = _smallest_keys(data, start[one[several]], sizes[one[several]], owner[several], length)
+    of, first, last, least = (np.concatenate(column) for column in (
+        (several[of], single), (first, np.zeros(len(single), np.int64)), (last, sizes[one[single]] - length),
+        (least, owner[single])))
+    by_kind = np.argsort(of, kind="stable")
+    first, last, least = first[by_kind], last[by_kind], least[by_kind]
+    runs = np.searchsorted(of[by_kind], np.arange(len(one) + 1))
     # Every piece takes over the ranges of its kind.
     counts = np.diff(runs)[kind]
     piece, run = np.repeat(np.arange(len(kind)), counts), _ranges(runs[kind], counts)
-    later = least[first[run]] < high[piece]
+    later = least[run] < high[piece]
     piece, run = piece[later], run[later]
     lengths = [unpack(value).size for value in columns["sizes"]]
     number = np.arange(len(kind)) + np.repeat(np.array(columns["first"]) - np.cumsum(lengths) + lengths, lengths)
     bounds = np.searchsorted(piece, np.append(0, np.cumsum(lengths)))
-    begin = begins[of[first[run]]]
     return pa.table({"batch": pa.array(columns["batch"], pa.int64()), "answer": [True] * len(lengths), **{
         name: [pack(values[low:high]) for low, high in zip(bounds[:-1], bounds[1:])]
-        for name, values in (("one", number[piece]), ("two", first[run] - begin), ("three", last[run] - begin),
-                             ("four", least[first[run]]))}})
+        for name, values in (("one", number[piece]), ("two", first[run]), ("three", last[run]), ("four", least[run]))}})
 
 
 def _resolve(found: pa.Table, length: int) -> pa.Table:
