@@ -148,12 +148,6 @@ def quarantine_bad_dates(spark, folder):
     return spark.read.parquet(out)
 
 
-def _routed_feed_lines(feeds: FeedTables) -> DataFrame:
-    objects = listing.routed_objects(feeds.object_listing).select("path", "feed", "modified_at")
-    lines = _dated_lines(feeds)
-    return lines.join(objects, on=["path", "feed"], how="inner")
-
-
 def late_arriving_rows(spark, folder, max_lag_days: int = 7):
     """Objects carrying data days more than ``max_lag_days`` before they were written."""
     feeds = _feeds(spark, folder)

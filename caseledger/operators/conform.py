@@ -36,10 +36,3 @@ def tag_world(candidates: DataFrame) -> DataFrame:
 
 def tag_us(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("reason", rejection_reason(US_WIDTHS, STG_US_COUNTS))
-
-
-def split_tagged(tagged: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows (staging columns) and rejected rows (``reason`` first)."""
-    accepted = tagged.filter(F.col("reason").isNull()).select(*columns)
-    rejected = tagged.filter(F.col("reason").isNotNull())
-    return accepted, rejected

@@ -1,4 +1,4 @@
-"""File sinks: JSON-lines export, one JSON document per key, and object stand-ins."""
+"""JSON-lines files: reading them with a declared schema, and writing one for each object."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_jsonl(df: DataFrame, path: str, keep_nulls: bool = True) -> None:
-    """Write one JSON object per row per line, UTF-8; nulls written as ``null`` if kept."""
-    (df.write.mode("errorifexists")
-     .option("ignoreNullFields", str(not keep_nulls).lower())
-     .option("encoding", "UTF-8")
-     .json(path))
-
-
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str,
                strict: bool = True) -> DataFrame:
     """Read JSON lines at any depth under ``path`` with a declared schema.
@@ -29,12 +21,6 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str,
             .json(path))
 
 
-def write_documents(groups: DataFrame, key: str, document: str, path: str) -> None:
-    """Write one text document per key value, each key in its own folder."""
-    (groups.select(key, document).repartition(key)
-     .write.mode("errorifexists").partitionBy(key).text(path))
-
-
 def write_objects(lines: DataFrame, root: str, object_column: str = "path",
                   order_column: str = "line_no", drop_columns: list[str] | None = None,
                   keep_nulls: bool = False) -> None:

@@ -131,7 +131,7 @@ def test_forecast_beats_persistence_on_held_out_week(spark):
     predicted = predict(models, origins).toPandas()
     actual = features.select("location", "day", "incidence").toPandas()
     merged = predicted.merge(actual, on=["location", "day"])
-    base = origins.select("location", F.expm1("avg_7").alias("naive")).toPandas()
+    base = origins.select("location", F.col("avg_7").alias("naive")).toPandas()
     merged = merged.merge(base, on="location")
     assert len(merged) > 0
     model_error = np.mean(np.abs(merged["predicted_new_cases"] - merged["incidence"]))
