@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from caseledger.llm.similarity_join import drop_near_copies, similar_documents
+import numpy as np
+
+from caseledger.llm.counting import FILTER_BYTES, KeyFilter, _filter_places
+from caseledger.llm.similarity_join import SHORTENED, drop_near_copies, prefix, similar_documents, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -80,3 +83,23 @@ def test_one_document_of_each_group_stays(spark):
     with_words = [key for key, text in found if shingle_set(text)]
     assert len(with_words) == len({lowest for _, _, lowest in components(rows)} - {"900", "901", "902"})
     assert {900, 901, 902} <= {key for key, _ in found} and set(groups) <= set(with_words)
+
+
+def test_sets_without_enough_repeated_tokens_send_none():
+    draw = np.random.default_rng(5)
+    tokens = np.unique(draw.integers(0, 1 << 63, 400, dtype=np.uint64))
+    bits = np.zeros((1, FILTER_BYTES + 1), np.uint8)
+    place = _filter_places(tokens[:300] >> SHORTENED, 1)[1]
+    np.bitwise_or.at(bits[0], place >> 3, (128 >> (place & 7)).astype(np.uint8))
+    assert len(prefix(tokens, KeyFilter(bits), 0, 80)) == 0
+    whole = prefix(tokens[:320], KeyFilter(bits), 0, 80)
+    assert len(whole) == 320 - 256 + 1 - 20 and np.isin(whole, tokens[:300]).all()
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_tokens():
+    draw = np.random.default_rng(6)
+    for changed in (0, 1, 40, 900):
+        one = np.unique(draw.integers(0, 1 << 63, 1000, dtype=np.uint64))
+        two = np.concatenate([one[changed:], draw.integers(0, 1 << 63, changed, dtype=np.uint64)])
+        differ = sum(int(bits).bit_count() for bits in (sketch(one) ^ sketch(two)).view(np.uint64))
+        assert min(changed, 300) <= differ <= 2 * changed
