@@ -157,7 +157,8 @@ def _sketches(sets: DataFrame) -> DataFrame:
 
 def _near(one: str, two: str, percent: int) -> Column:
     """Whether two sets, columns with their fields, can reach the similarity by their sketches."""
-    differ = sum(F.bit_count(F.col(f"{one}.sketch")[at].bitwiseXOR(F.col(f"{two}.sketch")[at])) for at in range(SKETCH))
+    first, second = F.col(f"{one}.sketch"), F.col(f"{two}.sketch")
+    differ = sum(F.bit_count(first[at].bitwiseXOR(second[at])) for at in range(SKETCH))
     return (100 + percent) * differ <= (100 - percent) * (F.col(f"{one}.size") + F.col(f"{two}.size"))
 
 
