@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from caseledger.llm.counting import FILTER_BYTES, KeyFilter, _filter_places
-from caseledger.llm.similarity_join import SHORTENED, drop_near_copies, prefix, similar_documents, sketch
+from caseledger.llm.similarity_join import SHORTENED, drop_near_copies, first_meetings, prefix, similar_documents, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,3 +103,15 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_tokens():
         two = np.concatenate([one[changed:], draw.integers(0, 1 << 63, changed, dtype=np.uint64)])
         differ = sum(int(bits).bit_count() for bits in (sketch(one) ^ sketch(two)).view(np.uint64))
         assert min(changed, 300) <= differ <= 2 * changed
+
+
+def test_a_pair_comes_up_once_however_many_tokens_it_shares(spark):
+    names = range(1, 7)
+    postings = spark.createDataFrame([(name, order, [100 * order + token for token in range(40)]) for name in names for order in (1, 2)],
+                                     "name long, order int, tokens array<long>")
+    sets = spark.createDataFrame([(name, 200, 200, [0] * 16, [0]) for name in names],
+                                 "name long, size long, common long, sketch array<long>, tokens array<long>")
+    components = spark.createDataFrame([(2, 1), (1, 1)], "node long, component long")
+    found = first_meetings(postings, components, sets, 80).collect()
+    assert sorted(map(tuple, found)) == [(one, two, order) for one in names for two in names if one < two and two > 2
+                                         for order in (1, 2)]
