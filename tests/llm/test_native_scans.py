@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import textwrap
 
+from caseledger.llm import components
 from caseledger.llm.components import connected_components
 from caseledger.llm.licences import TEMPLATES, find_licences
 from caseledger.llm.url_filter import declared_targets, judge_urls
@@ -34,6 +35,13 @@ def test_components_equal_a_search(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_that_are_stars_take_one_round(spark, monkeypatch):
+    steps, step = [], components._to_smallest
+    monkeypatch.setattr(components, "_to_smallest", lambda links: steps.append(1) or step(links))
+    found = connected_components(spark.createDataFrame([(1, 2), (1, 3), (5, 4)], "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)] and len(steps) == 2
+
+
 def test_verdicts_follow_rules_then_aliases(spark):
     # Made-up pages.
     page = '<link rel="canonical" href="https://bad.example/a">'
