@@ -13,7 +13,7 @@ size.  A score doesn't depend on which counts are known to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -131,11 +131,25 @@ def _word_counts(keys: np.ndarray, counts: np.ndarray, before: np.ndarray, after
     return found
 
 
-def _merged(parts: list[Pairs]) -> Pairs:
-    """The different pairs in ascending order with their counts added up."""
-    keys, n, partial, before, after = map(np.concatenate, zip(*parts))
-    first = np.unique(keys[keys >= _HASHED], return_index=True)[1]
-    return Pairs(*summed(keys, n, partial), before[first], after[first])
+def merged(column: Callable[[str], list[np.ndarray]]) -> Iterator[np.ndarray]:
+    """The columns of ``Pairs`` in turn: the different pairs in ascending order, with their counts added up.
+
+    ``column`` gives the arrays of a column by its name.  Only one column is held at a time, beside the order of the keys.
+    """
+    keys = np.concatenate(column("keys"))
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    ordered = ordered[first]
+    given = np.cumsum(keys >= _HASHED)[order[first[ordered >= _HASHED]]] - 1
+    del keys
+    yield ordered
+    del ordered
+    for name in ("n", "partial"):
+        yield np.add.reduceat(np.concatenate(column(name), dtype=np.int64, casting="unsafe")[order], first)
+    del order, first
+    for name in ("before", "after"):
+        yield np.concatenate(column(name))[given]
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
@@ -175,11 +189,12 @@ def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
     """
     schema = "part int, keys binary, n binary, partial binary, before binary, after binary"
 
-    def packed(part: int, pairs: Pairs) -> tuple:
-        return part, pack_sorted(pairs.keys), *map(pack, pairs[1:])
+    def packed(part: int, columns: Iterable[np.ndarray]) -> tuple:
+        columns = iter(columns)
+        return part, pack_sorted(next(columns)), *map(pack, columns)
 
     def flush(found: list[Pairs]) -> Iterator[pa.RecordBatch]:
-        pairs = _merged(found)
+        pairs = Pairs(*merged(lambda name: [getattr(part, name) for part in found]))
         near = len(pairs.keys) - len(pairs.before)
         rows = []
         for number, at in by_part(pairs.keys, parts):
@@ -190,12 +205,12 @@ def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in batches:
-            kept = np.asarray(batch.column(1)).astype(np.int64)
+            kept = np.asarray(batch.column(1)).astype(np.int8)
             for first, end in text_slices(batch.column(0)):
                 tokens = _counted_tokens(*[batch.column(at).slice(first, end - first) for at in (0, 2)], words.value)
                 keys = _pair_keys(tokens)
                 hashed = keys >= _HASHED
-                found.append(Pairs(keys, np.ones(len(keys), np.int64), kept[first:end][tokens.row],
+                found.append(Pairs(keys, np.ones(len(keys), np.int8), kept[first:end][tokens.row],
                                    np.roll(tokens.partial, 1)[hashed], tokens.partial[hashed]))
                 size += len(keys)
                 if size >= PART_WORDS:
@@ -205,9 +220,10 @@ def _count_pairs(docs: DataFrame, words, parts: int) -> DataFrame:
             yield from flush(found)
 
     def add(group: pa.Table) -> pa.Table:
-        pairs = _merged([Pairs(unpack_sorted(row["keys"]), *[unpack(row[name]) for name in Pairs._fields[1:]])
-                         for row in group.to_pylist()])
-        return pa.Table.from_batches([typed_batch(schema, *zip(packed(group["part"][0].as_py(), pairs)))])
+        def column(name: str) -> list[np.ndarray]:
+            return [(unpack_sorted if name == "keys" else unpack)(value.as_py()) for value in group[name]]
+
+        return pa.Table.from_batches([typed_batch(schema, *zip(packed(group["part"][0].as_py(), merged(column))))])
 
     return (docs.select("text", F.col("counted").cast("int"), "rare").mapInArrow(run, schema)
             .groupBy("part").applyInArrow(add, schema))

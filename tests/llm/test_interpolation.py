@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -100,3 +101,26 @@ def test_packing_round_trip():
         assert (unpack(pack(values)) == values).all()
         assert (unpack_sorted(pack_sorted(np.sort(values))) == np.sort(values)).all()
     assert len(unpack(pack(np.zeros(0, np.uint64)))) == 0
+
+
+def test_merging_pairs_holds_one_column_at_a_time():
+    draw = np.random.default_rng(4)
+    rows = []
+    for _ in range(10):
+        keys = np.unique(np.concatenate([draw.integers(0, 1 << 20, 20000, dtype=np.uint64),
+                                         draw.integers(1 << 62, (1 << 62) + (1 << 16), 30000, dtype=np.uint64)]))
+        hashed = keys[keys >= 1 << 62]
+        rows.append({"keys": keys, "n": keys % np.uint64(7) + np.uint64(1), "partial": keys % np.uint64(2),
+                     "before": hashed % np.uint64(97), "after": hashed % np.uint64(89)})
+    packed = [{name: (pack_sorted if name == "keys" else pack)(values) for name, values in row.items()} for row in rows]
+    tracemalloc.start()
+    found = [pack(column) for column in interpolation.merged(
+        lambda name: [(unpack_sorted if name == "keys" else unpack)(row[name]) for row in packed])]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60 * sum(len(row["keys"]) for row in rows)
+    keys, times = np.unique(np.concatenate([row["keys"] for row in rows]), return_counts=True)
+    hashed = keys[keys >= 1 << 62]
+    expected = [keys, times * (keys % np.uint64(7) + np.uint64(1)).astype(np.int64),
+                times * (keys % np.uint64(2)).astype(np.int64), hashed % np.uint64(97), hashed % np.uint64(89)]
+    assert all((unpack(one) == two).all() for one, two in zip(found, expected, strict=True))
