@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from caseledger.llm.byte_pairs import decode_tokens, encode_texts, read_vocabulary
+from caseledger.llm.byte_pairs import KnownPieces, decode_tokens, encode_texts, read_vocabulary
 from caseledger.llm.queries import text_tokens
 from tests.conftest import data_folder
 
@@ -56,3 +59,13 @@ def test_digests_of_documents(spark, other, name):
         assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (
             len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
             hashlib.sha256(texts[row.doc_id].encode()).hexdigest())
+
+
+def test_known_pieces_are_sent_in_few_bytes():
+    pieces = [f" w{number}" for number in range(100_000)]
+    sizes = np.arange(len(pieces)) % 4
+    known = KnownPieces(pa.array(pieces), np.cumsum([0, *sizes]), np.repeat(np.arange(len(pieces)) % 50_000, sizes).astype(np.uint16))
+    assert len(pickle.dumps(known)) < 30 * len(pieces)
+    tokens, ends = known.tokens_of(np.array([known.places[" w3"], -1, known.places[" w4"], known.places[" w99999"], -1]))
+    assert tokens.tolist() == [3] * 3 + [49_999] * 3
+    assert ends.tolist() == [3, 3, 3, 6, 6]
