@@ -31,7 +31,7 @@ from caseledger.session import run_folder
 MOST_WORDS = (1 << 20) - 2
 MOST_PAIRS = 1 << 20
 #: Running words whose pairs are counted in one part, and gathered before they are sent.
-PART_WORDS = 1 << 22
+PART_WORDS = 1 << 20
 ROUNDS = 30
 
 #: The end of a text, which is a token and also what comes before its first word.

@@ -124,3 +124,17 @@ def test_merging_pairs_holds_one_column_at_a_time():
     expected = [keys, times * (keys % np.uint64(7) + np.uint64(1)).astype(np.int64),
                 times * (keys % np.uint64(2)).astype(np.int64), hashed % np.uint64(97), hashed % np.uint64(89)]
     assert all((unpack(one) == two).all() for one, two in zip(found, expected, strict=True))
+
+
+def test_merging_a_part_takes_bounded_memory():
+    draw = np.random.default_rng(5)
+    # As many different pairs as a part can have, from several tasks.
+    columns = {name: [draw.integers(0, 1 << 40, interpolation.PART_WORDS // 8, dtype=np.uint64) for _ in range(8)]
+               for name in ("keys", "n", "partial")}
+    nothing = [np.zeros(0, np.uint64)]
+    tracemalloc.start()
+    for _ in interpolation.merged(lambda name: columns.get(name, nothing)):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 64 << 20
