@@ -7,7 +7,9 @@ import re
 
 import numpy as np
 
-from caseledger.llm.counting import FILTER_BYTES, KeyFilter, _filter_places
+from caseledger.llm.counting import (COUNTED, FILTER_BYTES, SENT_BYTES, KeyFilter, _filter_places, filter_bits,
+                                     repeated_keys)
+from caseledger.llm.packing import pack, pack_sorted
 from caseledger.llm.similarity_join import SHORTENED, drop_near_copies, first_meetings, prefix, similar_documents, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -115,3 +117,12 @@ def test_a_pair_comes_up_once_however_many_tokens_it_shares(spark):
     found = first_meetings(postings, components, sets, 80).collect()
     assert sorted(map(tuple, found)) == [(one, two, order) for one in names for two in names if one < two and two > 2
                                          for order in (1, 2)]
+
+
+def test_key_filter_is_sent_in_short_stretches(spark):
+    keys = np.sort(np.random.default_rng(6).integers(0, 1 << 40, 5000, dtype=np.uint64))
+    counted = spark.createDataFrame([(0, pack_sorted(keys), pack(np.full(len(keys), 2)))], COUNTED)
+    assert filter_bits(counted, 1).selectExpr("max(octet_length(bits))").first()[0] <= SENT_BYTES
+    found = repeated_keys(counted, 1)
+    assert found.has(keys).all()
+    assert not found.has(keys + np.uint64(1 << 41)).any()
